@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import tempfile
 
 from pyspark.sql import SparkSession
 
@@ -30,14 +31,19 @@ def shared_dir(spark: SparkSession) -> str:
     """The cluster-wide folder named by ``spark.checkpoint.dir``.
 
     Durable job output (result folders, stream checkpoints, lineage cuts)
-    goes below it.  The setting must name storage that every executor and
-    the driver can reach; it is read from the session, never invented here.
+    goes below it.  On a cluster the setting must name storage that every
+    executor and the driver can reach, so it is required.  Only a
+    single-machine ``local`` session without the setting gets a fresh
+    scratch folder, which is then recorded on the session.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
-    if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    if path:
+        return path
+    if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; point it at shared storage")
+    path = tempfile.mkdtemp(prefix="pricewise-")
+    spark.conf.set("spark.checkpoint.dir", path)
+    spark.sparkContext.setCheckpointDir(os.path.join(path, "checkpoints"))
     return path
 
 
