@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import tempfile
 
@@ -47,6 +48,13 @@ def shared_dir(spark: SparkSession) -> str:
     return path
 
 
-def job_dir(spark: SparkSession, *parts: str) -> str:
-    """A folder for one job's output under the shared folder."""
+def job_dir(spark: SparkSession, *parts: str, source: str | None = None) -> str:
+    """A folder for one job's output under the shared folder.
+
+    With ``source`` (the input folder) the folder is keyed by a digest of
+    it, so runs over different inputs never share an output folder while
+    reruns over the same input land in the same place.
+    """
+    if source is not None:
+        parts = (*parts, "src-" + hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12])
     return os.path.join(shared_dir(spark), "pricewise", *parts)
