@@ -58,3 +58,16 @@ def job_dir(spark: SparkSession, *parts: str, source: str | None = None) -> str:
     if source is not None:
         parts = (*parts, "src-" + hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12])
     return os.path.join(shared_dir(spark), "pricewise", *parts)
+
+
+def cut_lineage(df):
+    """Materialise ``df`` in the shared folder and return it with a short lineage.
+
+    Used where a result is reused by several later steps (or counted before
+    the main plan runs), so that lost executors recompute from the saved
+    copy instead of from the raw tables.
+    """
+    sc = df.sparkSession.sparkContext
+    if not sc.getCheckpointDir():
+        sc.setCheckpointDir(os.path.join(shared_dir(df.sparkSession), "checkpoints"))
+    return df.checkpoint(eager=True)
