@@ -21,7 +21,12 @@ from pricewise.functions.columns import ticker_from_path
 from pricewise.operators.rejections import ticker_rejections
 from pricewise.operators.universe import listed_tickers
 from pricewise.session import job_dir
-from pricewise.sources.tables import read_forecast_docs, read_price_lines, read_ticker_lists
+from pricewise.sources.tables import (
+    read_forecast_docs,
+    read_partitioned_text,
+    read_price_lines,
+    read_ticker_lists,
+)
 
 FORECAST_TABLE_SCHEMA = ("date date, trueprice double, predictprice double, regressionmodel string, "
                          "ticker string")
@@ -137,3 +142,34 @@ def forecast_export_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     written = spark.read.schema(FORECAST_TABLE_SCHEMA).parquet(f"{out}/forecast")
     return (written.join(table.select("ticker").distinct(), "ticker", "left_semi")
             .select("ticker", "date", "trueprice", "predictprice", "regressionmodel"))
+
+
+def per_ticker_forecast_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Write each ticker's linear forecast as its own text output and read it back.
+
+    Each ticker gets folder ``ticker=<ticker>/`` holding a header line
+    ``Date,Trueprice,Predictprice`` and one line per row, oldest date first;
+    numbers are written in their shortest exact form.  A rerun overwrites
+    only the folders of the tickers it writes.  The read-back numbers each
+    line by its position in the file (1 = oldest date).
+    """
+    fc = R.linear_forecast(R.samples(R.regression_bars(read_price_lines(spark, tables_dir))))
+    out = out_dir or job_dir(spark, "forecast_files", source=tables_dir)
+    line = F.concat_ws(",", F.date_format("date", "yyyy-MM-dd"), F.col("trueprice").cast("string"),
+                       F.col("predictprice").cast("string"))
+    # One record per ticker holding the whole file keeps the line order intact.
+    texts = (fc.groupBy("ticker")
+             .agg(F.sort_array(F.collect_list(F.struct("date", line.alias("line")))).alias("rows"))
+             .select("ticker", F.concat(F.lit("Date,Trueprice,Predictprice\n"),
+                                        F.array_join(F.transform("rows", lambda r: r["line"]), "\n"))
+                     .alias("value")))
+    (texts.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy("ticker").text(out))
+    back = read_partitioned_text(spark, out, "ticker")
+    lines = back.select("ticker", F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")))
+    fields = F.split(F.col("col"), ",")
+    return (lines.where(F.col("pos") >= 1)
+            .join(fc.select("ticker").distinct(), "ticker", "left_semi")
+            .select("ticker", F.col("pos").cast("int").alias("line_no"),
+                    F.to_date(fields[0]).alias("date"), fields[1].cast("double").alias("trueprice"),
+                    fields[2].cast("double").alias("predictprice")))

@@ -12,6 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from pricewise.operators import models as M
+from pricewise.operators.backtest import backtest_linear, month_ends
+from pricewise.operators.bars import ranked_bars
 from pricewise.operators import regression as R
 from pricewise.operators.sgd import linear_fit_sgd as _sgd
 from pricewise.sources.tables import read_price_lines
@@ -115,3 +117,10 @@ def forecast_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     return (scored.join(smp.select("ticker", "rn", "date"), ["ticker", "rn"])
             .select("ticker", "rn", "date", F.col("label").alias("trueprice"),
                     F.col("prediction").alias("predictprice"), "model"))
+
+
+def forecast_backtest_monthly(spark: SparkSession, tables_dir: str, first_month: str = "2025-07",
+                              months: int = 12, period: int = P, training: int = T) -> DataFrame:
+    """The linear forecast re-run as of each month end, to see slope and accuracy drift."""
+    bars = ranked_bars(read_price_lines(spark, tables_dir))
+    return backtest_linear(bars, month_ends(first_month, months), period, training)

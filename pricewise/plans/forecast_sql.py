@@ -59,3 +59,39 @@ SELECT sc.ticker, count(*) AS n, sqrt(avg(e * e)) AS rmse, avg(abs(e)) AS mae, a
        any_value(tr.train_rmse) AS train_rmse
 FROM sc JOIN tr USING (ticker) GROUP BY sc.ticker
 """
+
+
+def backtest_monthly_sql(origins: list[str], period: int = 90, training: int = 90) -> str:
+    """The linear fit and its errors as of each origin date (ISO strings)."""
+    depth = period + training + 1
+    values = ", ".join(f"(DATE '{o}')" for o in origins)
+    return NEWEST_BARS_CTE + f"""
+, origins(origin) AS (VALUES {values})
+, as_of_bars AS (
+  SELECT b.ticker, o.origin, b.open, b.close,
+         row_number() OVER (PARTITION BY b.ticker, o.origin ORDER BY b.date DESC) AS r,
+         count(*) OVER (PARTITION BY b.ticker, o.origin) AS n
+  FROM bars b JOIN origins o ON b.date <= o.origin
+), ok AS (
+  SELECT ticker, origin FROM as_of_bars WHERE r <= {depth} GROUP BY ticker, origin
+  HAVING max(n) >= {depth}
+     AND count(*) FILTER (WHERE r BETWEEN 2 AND {depth} AND (open IS NULL OR close IS NULL)) = 0
+), w AS (
+  SELECT a.* FROM as_of_bars a JOIN ok USING (ticker, origin) WHERE a.r BETWEEN 2 AND {depth - 1}
+), fit AS (
+  SELECT ticker, origin, sum(close * (open + close) / 2) FILTER (WHERE r BETWEEN {period + 2} AND {period + training})
+           / sum(close * close) FILTER (WHERE r BETWEEN {period + 2} AND {period + training}) AS slope
+  FROM w GROUP BY ticker, origin
+)
+SELECT w.ticker, w.origin, f.slope,
+       sqrt(avg((f.slope * close - (open + close) / 2) ^ 2) FILTER (WHERE r BETWEEN {period + 2} AND {period + training})) AS train_rmse,
+       sqrt(avg((f.slope * close - (open + close) / 2) ^ 2) FILTER (WHERE r BETWEEN 2 AND {period})) AS score_rmse
+FROM w JOIN fit f USING (ticker, origin) GROUP BY w.ticker, w.origin, f.slope
+"""
+
+
+# Linear forecast rows as written to per-ticker files and read back.
+PER_TICKER_FORECAST_FILES_SQL = samples_cte() + """
+SELECT s.ticker, CAST(91 - s.rn AS INTEGER) AS line_no, s.date, s.label AS trueprice, f.slope * s.x AS predictprice
+FROM smp s JOIN fit f USING (ticker) WHERE s.split = 'score'
+"""

@@ -27,7 +27,12 @@ from pricewise.operators.similarity import (
 )
 from pricewise.operators.universe import listed_tickers
 from pricewise.session import cut_lineage, job_dir
-from pricewise.sources.tables import read_price_lines, read_rec_requests, read_ticker_lists
+from pricewise.sources.tables import (
+    read_partitioned_text,
+    read_price_lines,
+    read_rec_requests,
+    read_ticker_lists,
+)
 
 DEFAULT_TARGET = "QZX"
 TILE_SIZE = 256
@@ -90,9 +95,6 @@ def clean_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.clean_requests(read_rec_requests(spark, tables_dir), files)
 
 
-RECOMMENDATION_FILE_SCHEMA = "value string, target string"
-
-
 def recommendation_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each requested target's list saved as one text file (a ticker per line) and read back.
 
@@ -108,7 +110,7 @@ def recommendation_files(spark: SparkSession, tables_dir: str, out_dir: str | No
              .select("target", F.array_join(F.transform("r", lambda x: x["ticker"]), "\n").alias("value")))
     (lists.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy("target").text(out))
-    back = spark.read.schema(RECOMMENDATION_FILE_SCHEMA).text(out, wholetext=True)
+    back = read_partitioned_text(spark, out, "target")
     lines = back.select("target", F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")))
     written = recs.select("target").distinct()
     return (lines.join(written, "target", "left_semi")

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -92,3 +93,17 @@ def read_rec_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def read_forecast_docs(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "forecast_docs")
+
+
+def read_partitioned_text(spark: SparkSession, path: str, key: str) -> DataFrame:
+    """Whole-file text records of a folder partitioned by ``key``: columns ``value, <key>``.
+
+    The partition value is always read as a string.  A folder that holds no
+    partitions yet (nothing was written) reads as an empty table.
+    """
+    schema = f"value string, {key} string"
+    try:
+        return (spark.read.schema(schema).option("basePath", path)
+                .text(os.path.join(path, f"{key}=*"), wholetext=True))
+    except AnalysisException:
+        return spark.createDataFrame([], schema)

@@ -6,7 +6,18 @@ import pytest
 
 from compare import assert_rows_match, duck, duck_rows, spark_rows
 from conftest import sf_dir
-from pricewise.plans import bars_sql, files, files_sql, forecast, forecast_sql, lookup, lookup_sql, recommend
+from pricewise.operators.backtest import month_ends
+from pricewise.plans import (
+    bars_sql,
+    export,
+    files,
+    files_sql,
+    forecast,
+    forecast_sql,
+    lookup,
+    lookup_sql,
+    recommend,
+)
 
 CASES = {
     "price_bars": (files.price_bars, bars_sql.PRICE_BARS_SQL),
@@ -38,6 +49,9 @@ CASES = {
     "recommendation_files": (lookup.recommendation_files, lookup_sql.RECOMMENDATION_FILES_SQL),
     "clean_requests": (lookup.clean_requests, lookup_sql.CLEAN_REQUESTS_SQL),
     "shared_calendar_report": (lookup.shared_calendar_report, lookup_sql.shared_calendar_sql()),
+    "forecast_backtest_monthly": (forecast.forecast_backtest_monthly, forecast_sql.backtest_monthly_sql(
+        [o.isoformat() for o in month_ends("2025-07", 12)])),
+    "per_ticker_forecast_files": (export.per_ticker_forecast_files, forecast_sql.PER_TICKER_FORECAST_FILES_SQL),
 }
 
 
