@@ -95,3 +95,10 @@ PER_TICKER_FORECAST_FILES_SQL = samples_cte() + """
 SELECT s.ticker, CAST(91 - s.rn AS INTEGER) AS line_no, s.date, s.label AS trueprice, f.slope * s.x AS predictprice
 FROM smp s JOIN fit f USING (ticker) WHERE s.split = 'score'
 """
+
+
+# The refreshed forecast table: linear forecast rows with the newest file they came from.
+INCREMENTAL_REFRESH_SQL = samples_cte() + """
+SELECT s.ticker, s.rn, s.date, s.label AS trueprice, f.slope * s.x AS predictprice, n.file_path AS source_file
+FROM smp s JOIN fit f USING (ticker) JOIN newest n USING (ticker) WHERE s.split = 'score'
+"""
