@@ -16,6 +16,9 @@ NUMBER_FIELDS = ["open", "high", "low", "close", "adj_close"]
 
 ISO_DATE_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}$"
 
+# SQL type of ``line_struct()``: the seven text fields of a line.
+LINE_TYPE = "struct<" + ",".join(f"{c}:string" for c in PRICE_FIELDS) + ">"
+
 
 def _col(c: str | Column) -> Column:
     return F.col(c) if isinstance(c, str) else c

@@ -29,6 +29,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from pricewise.functions.columns import (
+    LINE_TYPE,
     finite_number,
     is_blank_line,
     iso_date,
@@ -90,16 +91,12 @@ def file_profile(dated: DataFrame) -> DataFrame:
             .withColumn("dates_ok", (F.col("n_bad_date") == 0) & (F.col("n_conflicts") == 0)))
 
 
-def ranked_bars(lines: DataFrame, depth: int | None = None) -> DataFrame:
-    """Bars of every usable newest file, numbered by recency.
+def rank_dated(dated: DataFrame, depth: int | None = None) -> DataFrame:
+    """Number the dated lines of each ticker's newest file by recency (see ``ranked_bars``).
 
-    Columns: ``ticker, file_path, date, rn, open, high, low, close, volume,
-    adj_close, n_bars``.  Prices are null unless finite; volume is null unless
-    a whole number.  With ``depth`` only bars ``rn <= depth`` are returned,
-    which lets Spark cut each ticker down to ``depth`` rows before shuffling.
-    Files with a bad or conflicting date give no rows.
+    ``dated`` holds one row per ``(ticker, file_path, d)`` of newest files
+    only, with the ``lo``/``hi`` line contents and ``n_lines``.
     """
-    dated = dated_lines(newest_data_lines(lines))
     profile = file_profile(dated).where("dates_ok").select("ticker", "n_bars")
     by_recency = Window.partitionBy("ticker").orderBy(F.col("d").desc())
     ranked = (dated.where(F.col("d").isNotNull())
@@ -114,6 +111,65 @@ def ranked_bars(lines: DataFrame, depth: int | None = None) -> DataFrame:
                     "n_bars"))
 
 
+def ranked_bars(lines: DataFrame, depth: int | None = None) -> DataFrame:
+    """Bars of every usable newest file, numbered by recency.
+
+    Columns: ``ticker, file_path, date, rn, open, high, low, close, volume,
+    adj_close, n_bars``.  Prices are null unless finite; volume is null unless
+    a whole number.  With ``depth`` only bars ``rn <= depth`` are returned,
+    which lets Spark cut each ticker down to ``depth`` rows before shuffling.
+    Files with a bad or conflicting date give no rows.
+    """
+    return rank_dated(dated_lines(newest_data_lines(lines)), depth)
+
+
+# ---------------------------------------------------------------------------
+# A mergeable summary of lines, for inputs that arrive in pieces (streams).
+# ---------------------------------------------------------------------------
+
+def line_summary(lines: DataFrame) -> DataFrame:
+    """Summarise any set of price lines into rows that merge by min, max and sum.
+
+    One ``is_data = false`` row per file (its modification time and line
+    count) and one ``is_data = true`` row per file and parsed data-line date
+    (``d`` null for unparsable dates) with ``lo``/``hi`` line contents.
+    Summaries of disjoint or overlapping pieces of the same lines merge
+    (``merge_summaries``) to the summary of all of them, because min, max
+    and the per-file line identity make repeats harmless.
+    """
+    line = line_struct()
+    files = (lines.groupBy("file_path")
+             .agg(F.max("file_mtime").alias("file_mtime"))
+             .select("file_path", "file_mtime", F.lit(False).alias("is_data"),
+                     F.lit(None).cast("date").alias("d"),
+                     F.lit(None).cast(LINE_TYPE).alias("lo"),
+                     F.lit(None).cast(LINE_TYPE).alias("hi"),
+                     F.lit(0).cast("bigint").alias("n_lines")))
+    data = (data_lines(lines).groupBy("file_path", "d")
+            .agg(F.max("file_mtime").alias("file_mtime"), F.min(line).alias("lo"),
+                 F.max(line).alias("hi"), F.count(F.lit(1)).alias("n_lines"))
+            .select("file_path", "file_mtime", F.lit(True).alias("is_data"), "d", "lo", "hi", "n_lines"))
+    return files.unionByName(data).withColumn("ticker", ticker_from_path("file_path"))
+
+
+def merge_summaries(summary: DataFrame) -> DataFrame:
+    """Merge summary rows of the same file and date into one."""
+    return (summary.groupBy("ticker", "file_path", "is_data", "d")
+            .agg(F.max("file_mtime").alias("file_mtime"), F.min("lo").alias("lo"),
+                 F.max("hi").alias("hi"), F.sum("n_lines").alias("n_lines")))
+
+
+def ranked_bars_from_summary(summary: DataFrame, depth: int | None = None) -> DataFrame:
+    """``ranked_bars`` computed from a merged line summary instead of raw lines."""
+    order = F.struct("file_mtime", "file_path")
+    newest = (summary.where(~F.col("is_data"))
+              .groupBy("ticker").agg(F.max_by("file_path", order).alias("file_path")))
+    dated = (summary.where(F.col("is_data"))
+             .join(newest, ["ticker", "file_path"], "left_semi")
+             .select("ticker", "file_path", "d", "lo", "hi", "n_lines"))
+    return rank_dated(dated, depth)
+
+
 def price_bars(lines: DataFrame) -> DataFrame:
     """Typed daily bars of every ticker's newest usable file, ``rn = 1`` newest."""
     return ranked_bars(lines).select(
