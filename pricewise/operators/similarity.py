@@ -62,29 +62,30 @@ def similarity_report(curves: DataFrame, candidates: DataFrame, target: str) ->
             .select(*REPORT_COLUMNS))
 
 
-def shortlist(report: DataFrame, number: int = DEFAULT_NUMBER) -> DataFrame:
+def shortlist(report: DataFrame, number: int = DEFAULT_NUMBER, keys: tuple[str, ...] = ()) -> DataFrame:
     """The ``number`` candidates per target with the lowest ``ssd``, ties to the smaller ticker.
 
     Adds ``position`` 1..``number``.  The filter on the rank becomes a
     partial window group limit, so at most ``number`` rows per target leave
     each task even when one target has millions of candidates.
     """
-    order = Window.partitionBy("target").orderBy("ssd", "ticker")
+    order = Window.partitionBy(*keys, "target").orderBy("ssd", "ticker")
     return (report.withColumn("position", F.row_number().over(order))
             .where(F.col("position") <= number))
 
 
-def rerank(short: DataFrame, limit: int = DEFAULT_LIMIT) -> DataFrame:
+def rerank(short: DataFrame, limit: int = DEFAULT_LIMIT, keys: tuple[str, ...] = ()) -> DataFrame:
     """Order a shortlist by price level: ``price_gap, ssd, ticker``; keep ``limit`` as ``rank``."""
-    order = Window.partitionBy("target").orderBy("price_gap", "ssd", "ticker")
+    order = Window.partitionBy(*keys, "target").orderBy("price_gap", "ssd", "ticker")
     return (short.withColumn("rank", F.row_number().over(order))
             .where(F.col("rank") <= limit)
-            .select("target", "rank", "ticker", "ssd", "price_gap"))
+            .select(*keys, "target", "rank", "ticker", "ssd", "price_gap"))
 
 
-def recommend(report: DataFrame, number: int = DEFAULT_NUMBER, limit: int = DEFAULT_LIMIT) -> DataFrame:
+def recommend(report: DataFrame, number: int = DEFAULT_NUMBER, limit: int = DEFAULT_LIMIT,
+              keys: tuple[str, ...] = ()) -> DataFrame:
     """Two-stage ranking of a similarity report: shortlist by ``ssd``, rerank by ``price_gap``."""
-    return rerank(shortlist(report, number), limit)
+    return rerank(shortlist(report, number, keys), limit, keys)
 
 
 # ---------------------------------------------------------------------------
@@ -114,31 +115,33 @@ def block_count(n_rows: int, block_size: int) -> int:
     return max(1, math.ceil(n_rows / max(1, block_size)))
 
 
-def tile_pairs(targets: DataFrame, candidates: DataFrame, blocks: int) -> DataFrame:
+def tile_pairs(targets: DataFrame, candidates: DataFrame, blocks: int,
+               keys: tuple[str, ...] = ()) -> DataFrame:
     """All (target, candidate) pairs of two packed-curve tables, as a tiled equi-join.
 
     Each side is cut into ``blocks`` hash blocks of its ticker and replicated
     once per block of the other side; tile ``(tb, cb)`` pairs target block
     ``tb`` with candidate block ``cb``.  Work per tile is bounded by the block
-    size squared, never by the size of a group in the data.
+    size squared, never by the size of a group in the data.  ``keys`` are
+    extra columns both sides carry; only rows with equal keys are paired.
     """
     b = F.lit(blocks)
     others = F.explode(F.sequence(F.lit(0), b - 1))
-    left = (targets.select(F.col("ticker").alias("target"), F.col("ratios").alias("t_ratios"),
+    left = (targets.select(*keys, F.col("ticker").alias("target"), F.col("ratios").alias("t_ratios"),
                            F.col("norms").alias("t_norms"), F.col("mean_close").alias("t_mean"))
             .withColumn("tb", F.pmod(F.xxhash64("target"), b))
             .withColumn("cb", others))
-    right = (candidates.select("ticker", "ratios", "norms", "mean_close")
+    right = (candidates.select(*keys, "ticker", "ratios", "norms", "mean_close")
              .withColumn("cb", F.pmod(F.xxhash64("ticker"), b))
              .withColumn("tb", others))
-    return (left.join(right, ["tb", "cb"])
+    return (left.join(right, [*keys, "tb", "cb"])
             .where(F.col("target") != F.col("ticker")))
 
 
-def pair_measures(pairs: DataFrame, full: bool = True) -> DataFrame:
+def pair_measures(pairs: DataFrame, full: bool = True, keys: tuple[str, ...] = ()) -> DataFrame:
     """The report measures of tiled pairs (``full=False`` keeps only ``ssd`` and ``price_gap``)."""
     d = _diffs("t_ratios", "ratios")
-    cols = [F.col("target"), F.col("ticker"), round5(_ssd(d)).alias("ssd")]
+    cols = [*[F.col(k) for k in keys], F.col("target"), F.col("ticker"), round5(_ssd(d)).alias("ssd")]
     if full:
         dn = _diffs("t_norms", "norms")
         cols += [round5(_ssd(dn)).alias("ssd_norm"), round5(_var_samp(d)).alias("diff_var"),
@@ -148,7 +151,12 @@ def pair_measures(pairs: DataFrame, full: bool = True) -> DataFrame:
 
 
 def recommend_many(targets: DataFrame, candidates: DataFrame, blocks: int,
-                   number: int = DEFAULT_NUMBER, limit: int = DEFAULT_LIMIT) -> DataFrame:
-    """Recommendations for every target of a packed-curve table against packed candidates."""
-    measures = pair_measures(tile_pairs(targets, candidates, blocks), full=False)
-    return recommend(measures, number, limit)
+                   number: int = DEFAULT_NUMBER, limit: int = DEFAULT_LIMIT,
+                   keys: tuple[str, ...] = ()) -> DataFrame:
+    """Recommendations for every target of a packed-curve table against packed candidates.
+
+    With ``keys``, targets are only compared with candidates of equal keys
+    and the ranking is per key and target.
+    """
+    measures = pair_measures(tile_pairs(targets, candidates, blocks, keys), full=False, keys=keys)
+    return recommend(measures, number, limit, keys)

@@ -13,7 +13,9 @@ from pyspark.sql import functions as F
 
 from pricewise.functions.columns import ticker_from_path
 from pricewise.operators import requests as Q
+from pricewise.operators.bars import ranked_bars
 from pricewise.operators.curves import DEFAULT_LENGTH, pack_curves, return_curves
+from pricewise.operators.point_in_time import curves_as_of, first_ranks, utc_day
 from pricewise.operators.similarity import (
     DEFAULT_LIMIT,
     DEFAULT_NUMBER,
@@ -148,3 +150,22 @@ def curve_alignment(spark: SparkSession, tables_dir: str, target: str = DEFAULT_
         F.lit(target).alias("target"), "ticker", "rn", "target_date", "date", "target_ratio", "ratio",
         (F.col("target_ratio") - F.col("ratio")).alias("diff"), "target_norm", "ratio_norm",
         (F.col("target_norm") - F.col("ratio_norm")).alias("diff_norm"))
+
+
+def point_in_time_recommendations(spark: SparkSession, tables_dir: str, number: int = DEFAULT_NUMBER,
+                                  limit: int = DEFAULT_LIMIT, length: int = DEFAULT_LENGTH) -> DataFrame:
+    """For each request, the recommendation it would have got from the bars dated before its day."""
+    reqs = (Q.distinct_requests(read_rec_requests(spark, tables_dir)).where(F.col("q").isNotNull())
+            .select("request_id", F.col("q").alias("target"), utc_day("requested_at").alias("as_of")))
+    days = cut_lineage(reqs.select(F.col("as_of").alias("day")).distinct())
+    bars = ranked_bars(read_price_lines(spark, tables_dir))
+    firsts = cut_lineage(first_ranks(bars, days))
+    packed = cut_lineage(curves_as_of(bars, firsts, length))
+    day_curves = firsts.join(packed, ["ticker", "first_rn"])
+    candidates = cut_lineage(day_curves.join(_listed(spark, tables_dir), "ticker", "left_semi"))
+    wanted = reqs.select(F.col("target").alias("ticker"), F.col("as_of").alias("day")).distinct()
+    targets = cut_lineage(day_curves.join(wanted, ["ticker", "day"], "left_semi"))
+    widest = candidates.groupBy("day").count().agg(F.max("count")).first()[0] or 0
+    recs = recommend_many(targets, candidates, block_count(widest, TILE_SIZE), number, limit, keys=("day",))
+    return (reqs.join(recs.withColumnRenamed("day", "as_of"), ["target", "as_of"])
+            .select("request_id", "as_of", "target", "rank", "ticker", "ssd", "price_gap"))

@@ -95,3 +95,34 @@ FROM curves c JOIN tgt g USING (rn)
 WHERE c.ticker <> '{t}' AND c.ticker IN (SELECT ticker FROM listed)
 GROUP BY c.ticker
 """
+
+
+# Each request's recommendation from the bars dated before its (UTC) day.
+POINT_IN_TIME_SQL = curves_cte(90).split("\n, chk AS (")[0] + LISTED_CTE + """
+, req AS (SELECT DISTINCT ON (request_id) request_id, q, CAST(requested_at AS DATE) AS as_of
+          FROM rec_requests WHERE q IS NOT NULL)
+, days AS (SELECT DISTINCT as_of AS day FROM req)
+, asof_rows AS (
+  SELECT b.ticker, d.day, b.close, row_number() OVER (PARTITION BY b.ticker, d.day ORDER BY b.date DESC) AS r
+  FROM bars b JOIN days d ON b.date < d.day
+), base AS (
+  SELECT ticker, day, max(CASE WHEN r = 91 THEN close END) AS base FROM asof_rows WHERE r <= 91
+  GROUP BY ticker, day HAVING count(*) = 91 AND count(close) = 91 AND max(CASE WHEN r = 91 THEN close END) <> 0
+), cur AS (
+  SELECT a.ticker, a.day, a.r AS rn, a.close / b.base - 1 AS ratio,
+         avg(a.close) OVER (PARTITION BY a.ticker, a.day) AS mean_close
+  FROM asof_rows a JOIN base b USING (ticker, day) WHERE a.r <= 90
+), tg AS (SELECT DISTINCT q AS ticker, as_of AS day FROM req)
+, rep AS (
+  SELECT t.ticker AS target, t.day, c.ticker, round(sum((t.ratio - c.ratio) ^ 2), 5) AS ssd,
+         abs(any_value(c.mean_close) - any_value(t.mean_close)) AS price_gap
+  FROM cur t JOIN tg USING (ticker, day) JOIN cur c ON c.day = t.day AND c.rn = t.rn AND c.ticker <> t.ticker
+  WHERE c.ticker IN (SELECT ticker FROM listed) GROUP BY t.ticker, t.day, c.ticker
+), recs AS (
+  SELECT target, day, CAST(row_number() OVER (PARTITION BY target, day ORDER BY price_gap, ssd, ticker) AS INTEGER)
+         AS rank, ticker, ssd, price_gap
+  FROM (SELECT *, row_number() OVER (PARTITION BY target, day ORDER BY ssd, ticker) AS p FROM rep) WHERE p <= 6
+)
+SELECT req.request_id, req.as_of, req.q AS target, r.rank, r.ticker, r.ssd, r.price_gap
+FROM req JOIN recs r ON r.target = req.q AND r.day = req.as_of
+"""

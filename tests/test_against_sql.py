@@ -52,6 +52,7 @@ CASES = {
     "forecast_backtest_monthly": (forecast.forecast_backtest_monthly, forecast_sql.backtest_monthly_sql(
         [o.isoformat() for o in month_ends("2025-07", 12)])),
     "per_ticker_forecast_files": (export.per_ticker_forecast_files, forecast_sql.PER_TICKER_FORECAST_FILES_SQL),
+    "point_in_time_recommendations": (lookup.point_in_time_recommendations, lookup_sql.POINT_IN_TIME_SQL),
 }
 
 
