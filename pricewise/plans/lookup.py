@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from pricewise.functions.columns import ticker_from_path
 from pricewise.operators import requests as Q
+from pricewise.operators.approx import approx_top_k
 from pricewise.operators.bars import ranked_bars
 from pricewise.operators.curves import DEFAULT_LENGTH, pack_curves, return_curves
 from pricewise.operators.point_in_time import curves_as_of, first_ranks, utc_day
@@ -169,3 +170,10 @@ def point_in_time_recommendations(spark: SparkSession, tables_dir: str, number:
     recs = recommend_many(targets, candidates, block_count(widest, TILE_SIZE), number, limit, keys=("day",))
     return (reqs.join(recs.withColumnRenamed("day", "as_of"), ["target", "as_of"])
             .select("request_id", "as_of", "target", "rank", "ticker", "ssd", "price_gap"))
+
+
+def approx_similar_tickers(spark: SparkSession, tables_dir: str, number: int = DEFAULT_NUMBER,
+                           probes: int = 5) -> DataFrame:
+    """Approximate top-``number`` most similar listed tickers for every usable listed ticker."""
+    packed = cut_lineage(packed_curves(spark, tables_dir).join(_listed(spark, tables_dir), "ticker", "left_semi"))
+    return approx_top_k(packed, number, probes, tile=TILE_SIZE)
