@@ -60,9 +60,18 @@ def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
     })
 
 
-def tree_predictions(smp: DataFrame) -> DataFrame:
-    """Tree, forest and boosted predictions for every training and scoring sample."""
+def tree_predictions(smp: DataFrame, partitions: int | None = None) -> DataFrame:
+    """Tree, forest and boosted predictions for every training and scoring sample.
+
+    The samples are hash-partitioned by ticker into ``partitions`` tasks
+    (default: ``spark.sql.shuffle.partitions``) before the grouped map.  An
+    explicit partition count keeps adaptive execution from merging the
+    small per-ticker input into a single Python task, so the fitting, which
+    is CPU-bound, uses every core; the grouping reuses this partitioning.
+    """
+    n = partitions or int(smp.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     return (smp.select("ticker", "rn", "split", "label", "features")
+            .repartition(n, "ticker")
             .groupBy("ticker").applyInPandas(_fit_group, TREE_PREDICTIONS_SCHEMA))
 
 

@@ -119,3 +119,25 @@ SELECT target, CAST(rank AS INTEGER) AS rank, ticker, ssd, price_gap FROM (
   SELECT *, row_number() OVER (ORDER BY price_gap, ssd, ticker) AS rank FROM short)
 WHERE rank <= {limit}
 """
+
+
+def shortlist_sql(target: str = "QZX", number: int = 6) -> str:
+    """The ``number`` lowest-ssd candidates for ``target`` with their position."""
+    return similarity_report_sql(target) + f"""
+SELECT target, CAST(position AS INTEGER) AS position, ticker, ssd, price_gap FROM (
+  SELECT *, row_number() OVER (ORDER BY ssd, ticker) AS position FROM report)
+WHERE position <= {number}
+"""
+
+
+def curve_alignment_sql(target: str = "QZX") -> str:
+    """Side-by-side curves of the target and each ticker recommended for it."""
+    t = target.replace("'", "''")
+    return similarity_report_sql(target) + f"""
+, short AS (SELECT * FROM (SELECT *, row_number() OVER (ORDER BY ssd, ticker) AS p FROM report) WHERE p <= 6)
+, side AS (SELECT rn, date AS target_date, ratio AS target_ratio, ratio_norm AS target_norm
+          FROM curves WHERE ticker = '{t}')
+SELECT '{t}' AS target, c.ticker, c.rn, g.target_date, c.date, g.target_ratio, c.ratio,
+       g.target_ratio - c.ratio AS diff, g.target_norm, c.ratio_norm, g.target_norm - c.ratio_norm AS diff_norm
+FROM curves c JOIN side g USING (rn) WHERE c.ticker IN (SELECT ticker FROM short)
+"""

@@ -102,3 +102,41 @@ INCREMENTAL_REFRESH_SQL = samples_cte() + """
 SELECT s.ticker, s.rn, s.date, s.label AS trueprice, f.slope * s.x AS predictprice, n.file_path AS source_file
 FROM smp s JOIN fit f USING (ticker) JOIN newest n USING (ticker) WHERE s.split = 'score'
 """
+
+
+# Linear forecast on open and close without intercept (normal equations, minimum norm if singular).
+TWO_FEATURES_SQL = samples_cte(feature="open") + """
+, g AS (
+  SELECT ticker, sum(o * o) AS saa, sum(o * c) AS sab, sum(c * c) AS sbb, sum(o * label) AS say,
+         sum(c * label) AS sby
+  FROM (SELECT s.ticker, s.label, s.x AS o, b.close AS c FROM smp s JOIN bars b ON b.ticker = s.ticker AND b.rn = s.rn
+        WHERE s.split = 'train') GROUP BY ticker
+), w AS (
+  SELECT ticker,
+         CASE WHEN saa * sbb - sab * sab > 1e-12 * saa * sbb THEN (sbb * say - sab * sby) / (saa * sbb - sab * sab)
+              ELSE coalesce((saa * say + sab * sby) / nullif((saa + sbb) ^ 2, 0), 0) END AS a,
+         CASE WHEN saa * sbb - sab * sab > 1e-12 * saa * sbb THEN (saa * sby - sab * say) / (saa * sbb - sab * sab)
+              ELSE coalesce((sab * say + sbb * sby) / nullif((saa + sbb) ^ 2, 0), 0) END AS b
+  FROM g
+)
+SELECT s.ticker, s.rn, s.date, w.a AS weight_open, w.b AS weight_close, s.label AS trueprice,
+       w.a * s.x + w.b * b.close AS predictprice
+FROM smp s JOIN w USING (ticker) JOIN bars b ON b.ticker = s.ticker AND b.rn = s.rn WHERE s.split = 'score'
+"""
+
+# This run's linear forecast beside the indexed documents for the same ticker and date.
+INDEX_DRIFT_SQL = samples_cte() + r"""
+, fc AS (SELECT s.ticker, s.date, s.label AS trueprice, f.slope * s.x AS predictprice
+         FROM smp s JOIN fit f USING (ticker) WHERE s.split = 'score')
+, old AS (
+  SELECT * FROM (
+    SELECT regexp_replace(doc_type, '\.csv$', '') AS ticker, CAST(try_strptime(source.date, '%Y-%m-%d') AS DATE) AS date,
+           source, row_number() OVER (PARTITION BY regexp_replace(doc_type, '\.csv$', ''),
+             CAST(try_strptime(source.date, '%Y-%m-%d') AS DATE) ORDER BY doc_id DESC) AS k
+    FROM forecast_docs WHERE doc_index = 'predictmodels') WHERE k = 1 AND date IS NOT NULL
+)
+SELECT fc.ticker, fc.date, old.source.trueprice AS old_trueprice, fc.trueprice AS new_trueprice,
+       old.source.predictprice AS old_predictprice, fc.predictprice AS new_predictprice,
+       old.source.regressionmodel AS old_model, fc.trueprice - old.source.trueprice AS price_change
+FROM fc JOIN old USING (ticker, date)
+"""

@@ -53,6 +53,10 @@ CASES = {
         [o.isoformat() for o in month_ends("2025-07", 12)])),
     "per_ticker_forecast_files": (export.per_ticker_forecast_files, forecast_sql.PER_TICKER_FORECAST_FILES_SQL),
     "point_in_time_recommendations": (lookup.point_in_time_recommendations, lookup_sql.POINT_IN_TIME_SQL),
+    "shortlist": (recommend.shortlist, bars_sql.shortlist_sql()),
+    "curve_alignment": (lookup.curve_alignment, bars_sql.curve_alignment_sql()),
+    "forecast_two_features": (forecast.forecast_two_features, forecast_sql.TWO_FEATURES_SQL),
+    "index_forecast_drift": (export.index_forecast_drift, forecast_sql.INDEX_DRIFT_SQL),
 }
 
 
