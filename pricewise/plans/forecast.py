@@ -1,7 +1,7 @@
 """Per-ticker price regression jobs over the delivered tables.
 
 Every function takes a Spark session and the folder that holds the tables
-and returns a lazy DataFrame.  Defaults follow the original job: skip the
+and returns a lazy DataFrame.  Defaults follow the nightly job: skip the
 newest bar, score the next 89 bars (period 90) and train on the 89 bars
 before those (training period 90).
 """
@@ -72,7 +72,7 @@ def forecast_holdout_error(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def linear_fit_sgd(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The linear fit by gradient descent with a shrinking fixed step, as originally trained."""
+    """The linear fit by full-batch gradient descent with a shrinking fixed step."""
     return _sgd(_samples(spark, tables_dir))
 
 
