@@ -6,9 +6,8 @@ word-for-word repeats count once; a file with an unparsable date or with two
 different lines for one date is not usable, because every later step
 addresses bars by their recency rank ``rn`` (``rn = 1`` is the newest date).
 
-Plan shape.  Every step is an aggregate with a map-side partial or a
-rank window whose ``rn <= depth`` filter Spark turns into a partial
-``WindowGroupLimit`` before the shuffle, so a hot file is never moved whole:
+Plan shape.  Line-level work is done by aggregates with map-side partials,
+so repeated lines collapse before any shuffle:
 
 * ``price_files``  – one row per file (partial aggregate on ``file_path``).
 * ``newest_files`` – one row per ticker.
@@ -16,7 +15,9 @@ rank window whose ``rn <= depth`` filter Spark turns into a partial
   contents, which both dedups repeats and detects conflicting lines.
 * ``file_profile`` – one row per ticker: bad dates, conflicts, bar count.
 * ``ranked_bars``  – bars of usable files numbered by recency, optionally
-  only the newest ``depth`` of them.
+  only the newest ``depth`` of them; the file checks and the rank are
+  windows over one shuffle of the dated rows by ticker (a ticker's rows are
+  one file's distinct dates, bounded by the calendar).
 
 The joins between these tables are on ``file_path``/``ticker`` and Spark picks
 broadcast or sort-merge from the runtime size (adaptive execution), so no
@@ -95,20 +96,29 @@ def rank_dated(dated: DataFrame, depth: int | None = None) -> DataFrame:
     """Number the dated lines of each ticker's newest file by recency (see ``ranked_bars``).
 
     ``dated`` holds one row per ``(ticker, file_path, d)`` of newest files
-    only, with the ``lo``/``hi`` line contents and ``n_lines``.
+    only, with the ``lo``/``hi`` line contents and ``n_lines``.  The file
+    checks (bad dates, conflicts, bar count) and the recency rank are window
+    functions over the same ticker partition, so one shuffle of the dated
+    rows serves both and the lines are scanned once.
     """
-    profile = file_profile(dated).where("dates_ok").select("ticker", "n_bars")
-    by_recency = Window.partitionBy("ticker").orderBy(F.col("d").desc())
-    ranked = (dated.where(F.col("d").isNotNull())
-              .withColumn("rn", F.row_number().over(by_recency)))
+    whole = Window.partitionBy("ticker")
+    by_recency = Window.partitionBy("ticker").orderBy(F.col("d").desc_nulls_last())
+    d = F.col("d")
+    conflict = d.isNotNull() & ~F.col("lo").eqNullSafe(F.col("hi"))
+    ranked = (dated
+              .withColumn("n_bad_date", F.sum(F.when(d.isNull(), F.col("n_lines")).otherwise(0)).over(whole))
+              .withColumn("n_conflicts", F.sum(F.when(conflict, 1).otherwise(0)).over(whole))
+              .withColumn("n_bars", F.count("d").over(whole))
+              .withColumn("rn", F.row_number().over(by_recency))
+              .where((F.col("n_bad_date") == 0) & (F.col("n_conflicts") == 0) & d.isNotNull()))
     if depth is not None:
         ranked = ranked.where(F.col("rn") <= depth)
-    return (ranked.join(profile, "ticker")
-            .select("ticker", "file_path", F.col("d").alias("date"), "rn",
-                    *[finite_number(F.col(f"lo.{c}")).alias(c) for c in ("open", "high", "low", "close")],
-                    whole_number(F.col("lo.volume")).alias("volume"),
-                    finite_number(F.col("lo.adj_close")).alias("adj_close"),
-                    "n_bars"))
+    return ranked.select(
+        "ticker", "file_path", F.col("d").alias("date"), "rn",
+        *[finite_number(F.col(f"lo.{c}")).alias(c) for c in ("open", "high", "low", "close")],
+        whole_number(F.col("lo.volume")).alias("volume"),
+        finite_number(F.col("lo.adj_close")).alias("adj_close"),
+        "n_bars")
 
 
 def ranked_bars(lines: DataFrame, depth: int | None = None) -> DataFrame:

@@ -122,7 +122,7 @@ def recommendation_files(spark: SparkSession, tables_dir: str, out_dir: str | No
 
 def shared_calendar_report(spark: SparkSession, tables_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
     """How many of the target's last 90 trading dates each candidate shares, and where."""
-    curves = return_curves(read_price_lines(spark, tables_dir))
+    curves = cut_lineage(return_curves(read_price_lines(spark, tables_dir)))
     tgt = (curves.where(F.col("ticker") == F.lit(target))
            .select("rn", F.col("date").alias("t_date")))
     cand = curves.where(F.col("ticker") != F.lit(target)).join(_listed(spark, tables_dir), "ticker", "left_semi")
@@ -141,7 +141,7 @@ def shared_calendar_report(spark: SparkSession, tables_dir: str, target: str = D
 
 def curve_alignment(spark: SparkSession, tables_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
     """Side-by-side curves of the target and each ticker recommended for it, by ``rn``."""
-    curves = return_curves(read_price_lines(spark, tables_dir))
+    curves = cut_lineage(return_curves(read_price_lines(spark, tables_dir)))
     recs = recommend(similarity_report(curves, _listed(spark, tables_dir), target))
     tgt = curves.where(F.col("ticker") == F.lit(target)).select(
         "rn", F.col("date").alias("target_date"), F.col("ratio").alias("target_ratio"),
