@@ -102,3 +102,12 @@ def best_models(scores: DataFrame, ceiling: float = RMSE_CEILING) -> DataFrame:
     return (eligible.groupBy("ticker")
             .agg(F.min_by(F.struct("model", "rmse"), F.struct("rmse", order)).alias("w"))
             .select("ticker", F.col("w.model").alias("best_model"), F.col("w.rmse").alias("rmse")))
+
+
+def holdout_scores(predictions: DataFrame) -> DataFrame:
+    """Out-of-sample error per ticker and model on the scoring rows: ``ticker, model, rmse, mae, n``."""
+    err = F.col("prediction") - F.col("label")
+    return (predictions.where(F.col("split") == "score")
+            .groupBy("ticker", "model")
+            .agg(F.sqrt(F.avg(err * err)).alias("rmse"), F.avg(F.abs(err)).alias("mae"),
+                 F.count(F.lit(1)).alias("n")))

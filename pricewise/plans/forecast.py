@@ -124,3 +124,16 @@ def forecast_backtest_monthly(spark: SparkSession, tables_dir: str, first_month:
     """The linear forecast re-run as of each month end, to see slope and accuracy drift."""
     bars = ranked_bars(read_price_lines(spark, tables_dir))
     return backtest_linear(bars, month_ends(first_month, months), period, training)
+
+
+def model_holdout_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Scoring-window error of all four regressors beside the training RMSE used to pick the winner.
+
+    Selecting by training RMSE favours the trees, which fit the training
+    window closely but predict a constant outside its price range; this
+    report shows what each choice costs on the bars that follow.
+    """
+    preds = M.all_predictions(_samples(spark, tables_dir))
+    train = M.model_scores(preds).select("ticker", "model", F.col("rmse").alias("train_rmse"))
+    return (M.holdout_scores(preds).join(train, ["ticker", "model"])
+            .select("ticker", "model", "rmse", "mae", "n", "train_rmse"))

@@ -100,3 +100,16 @@ def test_gradient_descent_diverges_on_high_prices():
     x = np.full((1, 89), 300.0)
     w, it = descend(x, x * 1.0)
     assert math.isnan(w[0]) and it[0] == 100_000
+
+
+def test_holdout_scores_agree_with_linear_holdout(spark):
+    tables = sf_dir("sf0.01")
+    scores = {(r.ticker, r.model): r for r in forecast.model_holdout_scores(spark, tables).collect()}
+    linear = {r.ticker: r for r in forecast.forecast_holdout_error(spark, tables).collect()}
+    assert linear and {m for _, m in scores} == {"lrm", "tree", "forest", "gradient"}
+    for t, r in linear.items():
+        s = scores[(t, "lrm")]
+        assert s.n == 89
+        assert math.isclose(s.rmse, r.rmse, rel_tol=1e-12)
+        assert math.isclose(s.mae, r.mae, rel_tol=1e-12)
+        assert math.isclose(s.train_rmse, r.train_rmse, rel_tol=1e-12)
