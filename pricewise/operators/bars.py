@@ -92,33 +92,43 @@ def file_profile(dated: DataFrame) -> DataFrame:
             .withColumn("dates_ok", (F.col("n_bad_date") == 0) & (F.col("n_conflicts") == 0)))
 
 
-def rank_dated(dated: DataFrame, depth: int | None = None) -> DataFrame:
-    """Number the dated lines of each ticker's newest file by recency (see ``ranked_bars``).
+def checked_dated(dated: DataFrame) -> DataFrame:
+    """Dated rows of newest files with their file checks and recency rank.
 
-    ``dated`` holds one row per ``(ticker, file_path, d)`` of newest files
-    only, with the ``lo``/``hi`` line contents and ``n_lines``.  The file
-    checks (bad dates, conflicts, bar count) and the recency rank are window
-    functions over the same ticker partition, so one shuffle of the dated
-    rows serves both and the lines are scanned once.
+    Adds ``n_bad_date``, ``n_conflicts``, ``n_bars`` (per ticker) and ``rn``
+    (newest date first, unparsable dates last).  The checks and the rank are
+    window functions over the same ticker partition, so one shuffle of the
+    dated rows serves both and the lines are scanned once.
     """
     whole = Window.partitionBy("ticker")
     by_recency = Window.partitionBy("ticker").orderBy(F.col("d").desc_nulls_last())
     d = F.col("d")
     conflict = d.isNotNull() & ~F.col("lo").eqNullSafe(F.col("hi"))
-    ranked = (dated
-              .withColumn("n_bad_date", F.sum(F.when(d.isNull(), F.col("n_lines")).otherwise(0)).over(whole))
-              .withColumn("n_conflicts", F.sum(F.when(conflict, 1).otherwise(0)).over(whole))
-              .withColumn("n_bars", F.count("d").over(whole))
-              .withColumn("rn", F.row_number().over(by_recency))
-              .where((F.col("n_bad_date") == 0) & (F.col("n_conflicts") == 0) & d.isNotNull()))
+    return (dated
+            .withColumn("n_bad_date", F.sum(F.when(d.isNull(), F.col("n_lines")).otherwise(0)).over(whole))
+            .withColumn("n_conflicts", F.sum(F.when(conflict, 1).otherwise(0)).over(whole))
+            .withColumn("n_bars", F.count("d").over(whole))
+            .withColumn("rn", F.row_number().over(by_recency)))
+
+
+def typed_bar_columns() -> list:
+    """Typed price columns from the ``lo`` line contents."""
+    return [*[finite_number(F.col(f"lo.{c}")).alias(c) for c in ("open", "high", "low", "close")],
+            whole_number(F.col("lo.volume")).alias("volume"),
+            finite_number(F.col("lo.adj_close")).alias("adj_close")]
+
+
+def rank_dated(dated: DataFrame, depth: int | None = None) -> DataFrame:
+    """Number the dated lines of each ticker's newest file by recency (see ``ranked_bars``).
+
+    ``dated`` holds one row per ``(ticker, file_path, d)`` of newest files
+    only, with the ``lo``/``hi`` line contents and ``n_lines``.
+    """
+    ranked = checked_dated(dated).where((F.col("n_bad_date") == 0) & (F.col("n_conflicts") == 0)
+                                        & F.col("d").isNotNull())
     if depth is not None:
         ranked = ranked.where(F.col("rn") <= depth)
-    return ranked.select(
-        "ticker", "file_path", F.col("d").alias("date"), "rn",
-        *[finite_number(F.col(f"lo.{c}")).alias(c) for c in ("open", "high", "low", "close")],
-        whole_number(F.col("lo.volume")).alias("volume"),
-        finite_number(F.col("lo.adj_close")).alias("adj_close"),
-        "n_bars")
+    return ranked.select("ticker", "file_path", F.col("d").alias("date"), "rn", *typed_bar_columns(), "n_bars")
 
 
 def ranked_bars(lines: DataFrame, depth: int | None = None) -> DataFrame:

@@ -20,7 +20,7 @@ from pricewise.operators import regression as R
 from pricewise.functions.columns import ticker_from_path
 from pricewise.operators.rejections import ticker_rejections
 from pricewise.operators.universe import listed_tickers
-from pricewise.session import job_dir
+from pricewise.session import cut_lineage, job_dir
 from pricewise.sources.tables import (
     read_forecast_docs,
     read_partitioned_text,
@@ -35,8 +35,12 @@ INDEX_STORE_SCHEMA = ("doc_index string, doc_type string, doc_id int, date strin
 
 
 def _forecast_with_winner(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Linear forecast rows, per-ticker winners, and the usable tickers."""
-    smp = R.samples(R.regression_bars(lines))
+    """Linear forecast rows, per-ticker winners, and the usable tickers.
+
+    The samples (a fixed number of rows per ticker) are saved once because
+    the forecast, the model fits and the usable set all read them.
+    """
+    smp = cut_lineage(R.samples(R.regression_bars(lines)))
     fc = R.linear_forecast(smp)
     winners = M.best_models(M.model_scores(M.all_predictions(smp))).select("ticker", "best_model")
     usable = smp.select("ticker").distinct()
