@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
 from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from pricewise.operators import validation as V
 from pricewise.operators.bars import price_bars as _price_bars, price_files
@@ -20,9 +21,12 @@ from pricewise.sources.tables import read_price_lines, read_ticker_lists
 
 PRICE_BARS_SCHEMA = ("date date, rn int, open double, high double, low double, close double, "
                      "volume bigint, adj_close double, ticker string")
-BAR_STORE_SCHEMA = ("date date, open double, high double, low double, close double, volume bigint, "
-                    "adj_close double, source_file string, source_mtime timestamp, conflict boolean, "
-                    "ticker string")
+BAR_STORE_SCHEMA = ("ticker string, date date, open double, high double, low double, close double, "
+                    "volume bigint, adj_close double, source_file string, source_mtime timestamp, "
+                    "conflict boolean, bucket int")
+# Store partitions: tickers are spread over this many hash buckets, so the
+# folder count stays fixed however many tickers there are.
+STORE_BUCKETS = 64
 
 
 def universe_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -81,9 +85,11 @@ def merge_into_store(spark: SparkSession, versions: DataFrame, store: str) -> Da
         merged = V.merge_bars(versions)
     version = 0 if current is None else int(os.path.basename(current).split("=")[1]) + 1
     target = os.path.join(store, f"version={version:06d}")
-    merged.write.mode("overwrite").partitionBy("ticker").parquet(target)
+    bucket = F.pmod(F.xxhash64("ticker"), F.lit(STORE_BUCKETS)).cast("int")
+    (merged.withColumn("bucket", bucket).repartition(STORE_BUCKETS, "bucket")
+     .write.mode("overwrite").partitionBy("bucket").parquet(target))
     _write_marker(spark, store, target)
-    return spark.read.schema(BAR_STORE_SCHEMA).parquet(target)
+    return spark.read.schema(BAR_STORE_SCHEMA).parquet(target).drop("bucket")
 
 
 def _marker(store: str) -> str:
