@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from pricewise.operators import validation as V
 from pricewise.operators.bars import price_bars as _price_bars, price_files
+from pricewise.operators.calendar import calendar_gaps
 from pricewise.operators.universe import universe_tickers as _universe
 from pricewise.session import job_dir
 from pricewise.sources.tables import read_price_lines, read_ticker_lists
@@ -113,3 +114,8 @@ def bars_upsert(spark: SparkSession, tables_dir: str, store: str | None = None)
     lines = read_price_lines(spark, tables_dir)
     out = store or job_dir(spark, "bars_upsert", source=tables_dir)
     return V.visible_bars(merge_into_store(spark, V.bar_versions(lines), out))
+
+
+def trading_calendar_gaps(spark: SparkSession, tables_dir: str, min_share: float = 0.5) -> DataFrame:
+    """Per ticker, trading days missing from its newest file against the calendar implied by all tickers."""
+    return calendar_gaps(_price_bars(read_price_lines(spark, tables_dir)), min_share)

@@ -157,3 +157,23 @@ TICKER_REJECTIONS_SQL = NEWEST_BARS_CTE + LISTED_CTE + """
 )
 SELECT ticker, job, reason FROM reasons WHERE reason IS NOT NULL
 """
+
+
+def calendar_gaps_sql(min_share: float = 0.5) -> str:
+    """Trading days each ticker lacks against the calendar implied by all tickers."""
+    return NEWEST_BARS_CTE + f"""
+, spans AS (SELECT ticker, min(date) AS first_date, max(date) AS last_date, count(*) AS n_bars FROM bars GROUP BY ticker)
+, dates AS (SELECT DISTINCT date FROM bars)
+, cal AS (
+  SELECT d.date,
+         (SELECT count(*) FROM bars b WHERE b.date = d.date) AS n_present,
+         (SELECT count(*) FROM spans s WHERE s.first_date <= d.date AND s.last_date >= d.date) AS n_active
+  FROM dates d
+), trading AS (SELECT date FROM cal WHERE n_present > 0 AND n_present >= {min_share} * n_active)
+SELECT s.ticker, s.first_date, s.last_date, s.n_bars,
+       (SELECT count(*) FROM trading t WHERE t.date BETWEEN s.first_date AND s.last_date) AS n_trading_days,
+       (SELECT count(*) FROM trading t WHERE t.date BETWEEN s.first_date AND s.last_date)
+         - (SELECT count(*) FROM bars b WHERE b.ticker = s.ticker AND b.date IN (SELECT date FROM trading)) AS n_missing,
+       (SELECT count(*) FROM bars b WHERE b.ticker = s.ticker AND b.date NOT IN (SELECT date FROM trading)) AS n_off_calendar
+FROM spans s
+"""

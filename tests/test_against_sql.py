@@ -42,6 +42,7 @@ CASES = {
     "conflicting_bars": (files.conflicting_bars, files_sql.CONFLICTING_BARS_SQL),
     "snapshot_restatements": (files.snapshot_restatements, files_sql.SNAPSHOT_RESTATEMENTS_SQL),
     "bars_upsert": (files.bars_upsert, files_sql.BARS_UPSERT_SQL),
+    "trading_calendar_gaps": (files.trading_calendar_gaps, files_sql.calendar_gaps_sql()),
     "all_pairs_similarity": (lookup.all_pairs_similarity, lookup_sql.ALL_PAIRS_SIMILARITY_SQL),
     "recommend_all_targets": (lookup.recommend_all_targets, lookup_sql.RECOMMEND_ALL_TARGETS_SQL),
     "recommend_requests": (lookup.recommend_requests, lookup_sql.RECOMMEND_REQUESTS_SQL),
