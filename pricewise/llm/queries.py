@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewise.llm import repeated_passages
+from pricewise.llm import fertility, packing, repeated_passages
 from pricewise.llm.storage import text_key
+from pricewise.llm.tokens import vocabulary_path
 
 
 def _table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -20,3 +21,16 @@ def passage_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
         "text_key", "n_words", "n_removed", F.sha2("kept_text", 256).alias("kept_sha256"))
     return (documents.select("doc_id", text_key(F.col("text")).alias("text_key"))
             .join(cut, "text_key").drop("text_key"))
+
+
+def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the simple quality counts, the tokeniser figures and whether it is kept."""
+    judged = fertility.judged(_table(spark, tables_dir, "documents"), vocabulary_path("byte_bpe_50k.tiktoken"),
+                              ["doc_id", "lang"])
+    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
+                         "base_failed", "kept", *fertility.FIGURES)
+
+
+def sequence_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's pieces and their places in training sequences of 1,024 ids."""
+    return packing.packed(_table(spark, tables_dir, "documents"), vocabulary_path("byte_bpe_50k.tiktoken"))
