@@ -33,23 +33,46 @@ def best_pattern(prices: np.ndarray, sizes: np.ndarray, capacity: int) -> np.nda
     return pattern
 
 
+def first_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
+    """One pattern per size to start from: fill bins largest first until one size runs out, then go on without it."""
+    left, open_sizes = demand.astype(float), list(range(len(sizes)))
+    patterns, uses = np.zeros((len(sizes), len(sizes))), np.zeros(len(sizes))
+    while open_sizes:
+        room, pattern = capacity, np.zeros(len(sizes))
+        for i in reversed(open_sizes):
+            pattern[i] = room // sizes[i]
+            room -= int(pattern[i]) * int(sizes[i])
+        used = np.flatnonzero(pattern)
+        ended = int(used[(left[used] / pattern[used]).argmin()])
+        uses[ended], patterns[:, ended] = left[ended] / pattern[ended], pattern
+        left = np.maximum(left - uses[ended] * pattern, 0)
+        open_sizes.remove(ended)
+    return patterns, uses
+
+
 def fractional_plan(sizes: np.ndarray, demand: np.ndarray, capacity: int,
-                    tolerance: float = 1e-4) -> tuple[np.ndarray, np.ndarray]:
-    """Patterns (as columns) and how often to use each, to within ``tolerance`` of the fewest bins."""
-    patterns = np.diag(capacity // sizes).astype(float)
-    inverse = np.diag(1 / (capacity // sizes))
-    uses = inverse @ demand
-    for _ in range(40 * len(sizes)):
+                    tolerance: float = 2e-3) -> tuple[np.ndarray, np.ndarray]:
+    """Patterns (as columns) and how often to use each, to within ``tolerance`` of the fewest bins.
+
+    Stops after ten columns per size at the latest; the plan is then valid, if
+    perhaps a little above that tolerance.
+    """
+    patterns, uses = first_basis(sizes, demand, capacity)
+    inverse = np.linalg.inv(patterns)
+    fewest = float(sizes @ demand) / capacity
+    for _ in range(10 * len(sizes)):
+        if uses.sum() <= fewest * (1 + tolerance):
+            break
         prices = inverse.sum(axis=0)
         entering = best_pattern(np.maximum(prices, 0), sizes, capacity)
         worth = prices @ entering
-        if worth <= 1 + tolerance:  # dividing the prices by this worth gives a lower bound on the bins
-            break
+        fewest = max(fewest, uses.sum() / worth)  # prices divided by this worth give a lower bound on the bins
         step = inverse @ entering
         ratios = np.where(step > 1e-9, uses / np.where(step > 1e-9, step, 1), np.inf)
         out = int(ratios.argmin())
-        uses = np.maximum(uses - ratios[out] * step, 0)
-        uses[out] = ratios[out]
+        used = ratios[out]
+        uses = np.maximum(uses - used * step, 0)
+        uses[out] = used
         patterns[:, out] = entering
         inverse[out] /= step[out]
         step[out] = 0
