@@ -33,10 +33,26 @@ def best_pattern(prices: np.ndarray, sizes: np.ndarray, capacity: int) -> np.nda
     return pattern
 
 
-def first_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """One pattern per size to start from: fill bins largest first until one size runs out, then go on without it."""
+def _coordinates(inverse: np.ndarray, pattern: np.ndarray) -> np.ndarray:
+    """``inverse @ pattern`` without BLAS, whose threads cost more than they save on so small a product."""
+    return (inverse * pattern).sum(axis=1)
+
+
+def _exchange(inverse: np.ndarray, step: np.ndarray, out: int) -> None:
+    """Update the inverse of the basis for a pattern with coordinates ``step`` that replaces column ``out``."""
+    inverse[out] /= step[out]
+    step = np.where(np.arange(len(step)) == out, 0, step)
+    inverse -= np.outer(step, inverse[out])
+
+
+def first_basis(sizes: np.ndarray, demand: np.ndarray,
+                capacity: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """One pattern per size to start from, how often to use each, and the inverse of the patterns.
+
+    Bins are filled largest first until one size runs out, then without it.
+    """
     left, open_sizes = demand.astype(float), list(range(len(sizes)))
-    patterns, uses = np.zeros((len(sizes), len(sizes))), np.zeros(len(sizes))
+    patterns, uses, inverse = np.zeros((len(sizes), len(sizes))), np.zeros(len(sizes)), np.eye(len(sizes))
     while open_sizes:
         room, pattern = capacity, np.zeros(len(sizes))
         for i in reversed(open_sizes):
@@ -47,7 +63,8 @@ def first_basis(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[n
         uses[ended], patterns[:, ended] = left[ended] / pattern[ended], pattern
         left = np.maximum(left - uses[ended] * pattern, 0)
         open_sizes.remove(ended)
-    return patterns, uses
+        _exchange(inverse, _coordinates(inverse, pattern), ended)
+    return patterns, uses, inverse
 
 
 def fractional_plan(sizes: np.ndarray, demand: np.ndarray, capacity: int,
@@ -57,8 +74,7 @@ def fractional_plan(sizes: np.ndarray, demand: np.ndarray, capacity: int,
     Stops after ten columns per size at the latest; the plan is then valid, if
     perhaps a little above that tolerance.
     """
-    patterns, uses = first_basis(sizes, demand, capacity)
-    inverse = np.linalg.inv(patterns)
+    patterns, uses, inverse = first_basis(sizes, demand, capacity)
     fewest = float(sizes @ demand) / capacity
     for _ in range(10 * len(sizes)):
         if uses.sum() <= fewest * (1 + tolerance):
@@ -67,16 +83,14 @@ def fractional_plan(sizes: np.ndarray, demand: np.ndarray, capacity: int,
         entering = best_pattern(np.maximum(prices, 0), sizes, capacity)
         worth = prices @ entering
         fewest = max(fewest, uses.sum() / worth)  # prices divided by this worth give a lower bound on the bins
-        step = inverse @ entering
+        step = _coordinates(inverse, entering)
         ratios = np.where(step > 1e-9, uses / np.where(step > 1e-9, step, 1), np.inf)
         out = int(ratios.argmin())
         used = ratios[out]
         uses = np.maximum(uses - used * step, 0)
         uses[out] = used
         patterns[:, out] = entering
-        inverse[out] /= step[out]
-        step[out] = 0
-        inverse -= np.outer(step, inverse[out])
+        _exchange(inverse, step, out)
     return patterns, uses
 
 
