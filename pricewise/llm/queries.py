@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewise.llm import fertility, packing, repeated_passages
+from pricewise.llm import fertility, near_duplicates, packing, repeated_passages
 from pricewise.llm.storage import text_key
 from pricewise.llm.tokens import vocabulary_path
 
@@ -34,3 +34,8 @@ def quality_rules(spark: SparkSession, tables_dir: str) -> DataFrame:
 def sequence_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's pieces and their places in training sequences of 1,024 ids."""
     return packing.packed(_table(spark, tables_dir, "documents"), vocabulary_path("byte_bpe_50k.tiktoken"))
+
+
+def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document the class of its exact and near copies and how many different texts it is linked to."""
+    return near_duplicates.document_classes(_table(spark, tables_dir, "documents"))
