@@ -33,7 +33,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewise.llm.components import components
-from pricewise.llm.storage import saved, text_key
+from pricewise.llm.storage import saved, small_side, text_key
 from pricewise.llm.words import Words, mixed, slices
 
 SHINGLE = 5
@@ -209,7 +209,7 @@ def text_classes(documents: DataFrame, text: str = "text") -> DataFrame:
     likely = _tiles(bands, "band", signed.select("text_key", "signature"), lambda a, b: likely_pairs(np.array(a), np.array(b)),
                     "signature", np.uint32)
     clusters = saved(components(likely), "clusters").withColumnRenamed("node", "text_key")
-    shingles = (named.join(clusters.select("text_key"), "text_key").dropDuplicates(["text_key"])
+    shingles = (named.join(small_side(clusters.select("text_key")), "text_key").dropDuplicates(["text_key"])
                 .mapInArrow(_shingles, "text_key binary, shingles binary"))
     links = saved(_tiles(clusters, "component", shingles, exact_pairs, "shingles", np.uint64), "similar")
     return (components(links).withColumnsRenamed({"node": "text_key", "component": "class_key"})

@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewise.llm import fertility, near_duplicates, packing, repeated_passages
+from pricewise.llm import decontamination, fertility, near_duplicates, packing, repeated_passages, secrets
 from pricewise.llm.storage import text_key
 from pricewise.llm.tokens import vocabulary_path
 
@@ -39,3 +39,25 @@ def sequence_packing(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per document the class of its exact and near copies and how many different texts it is linked to."""
     return near_duplicates.document_classes(_table(spark, tables_dir, "documents"))
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document how many of its words lie in passages of benchmark items, and which items."""
+    judged = decontamination.judged(_table(spark, tables_dir, "documents"), _table(spark, tables_dir, "benchmark"),
+                                    ["doc_id"])
+    return judged.select("doc_id", "n_words", "n_hit", F.size("items").cast("long").alias("n_items"),
+                         F.sha2(F.concat_ws(",", "items"), 256).alias("items_sha256"), "contaminated")
+
+
+def _listed(spans: Column) -> Column:
+    return F.concat_ws(",", F.transform(spans, lambda s: F.concat_ws(":", s["kind"], s["start"], s["end"])))
+
+
+def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document its credentials, and how many of them look live because only one source has them."""
+    found = secrets.owned_secrets(_table(spark, tables_dir, "documents"), ["doc_id"])
+    count = lambda kind: F.size(F.filter("spans", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in ("assign", "access", "hex")],
+                        F.sha2(_listed(F.filter("spans", lambda s: s["kind"] != "bare")), 256).alias("base_sha256"),
+                        _listed(F.col("spans")).alias("spans"),
+                        F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"))

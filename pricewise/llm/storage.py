@@ -25,3 +25,8 @@ def saved(df: DataFrame, name: str) -> DataFrame:
     path = os.path.join(shared_dir(df.sparkSession), "pricewise", "llm", f"{name}-{uuid.uuid4().hex}")
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def small_side(table: DataFrame, most_rows: int = 1_000_000) -> DataFrame:
+    """Ask for a broadcast of a saved table of keys if it has few rows; a larger one is joined by shuffling."""
+    return F.broadcast(table) if table.count() <= most_rows else table
