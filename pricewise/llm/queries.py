@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewise.llm import decontamination, fertility, near_duplicates, packing, repeated_passages, secrets
+from pricewise.llm import (decontamination, fertility, main_text, near_duplicates, packing, repeated_passages, secrets,
+                           toxicity)
 from pricewise.llm.storage import text_key
 from pricewise.llm.tokens import vocabulary_path
 
@@ -61,3 +62,29 @@ def secret_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
                         F.sha2(_listed(F.filter("spans", lambda s: s["kind"] != "bare")), 256).alias("base_sha256"),
                         _listed(F.col("spans")).alias("spans"),
                         F.size(F.filter("spans", lambda s: s["live"])).cast("long").alias("n_live"))
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    found = main_text.extracted(_table(spark, tables_dir, "pages"), ["page_id", "url"])
+    return found.withColumn("n_chars", F.length("text").cast("long"))
+
+
+def _held_out(id: Column) -> Column:
+    """One document in five is kept from fitting, to measure on."""
+    return F.coalesce(F.crc32(id.cast("string")) % 5 == 0, F.lit(False))
+
+
+def toxicity_lexicon(documents: DataFrame, labels: DataFrame) -> toxicity.Lexicon:
+    """A lexicon fitted to the labelled documents that are not held out."""
+    known = labels.where(~_held_out(F.col("doc_id")) & F.col("toxic").isNotNull()).select("doc_id", "toxic")
+    return toxicity.fit(documents.select("doc_id", "text").join(known, "doc_id"), "doc_id")
+
+
+def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document its toxicity score and label."""
+    documents = _table(spark, tables_dir, "documents")
+    lexicon = toxicity_lexicon(documents, _table(spark, tables_dir, "labels"))
+    return toxicity.scored(documents, lexicon, ["doc_id"]).select(
+        "doc_id", _held_out(F.col("doc_id")).alias("held_out"), "score",
+        (F.col("score") >= 0.5).cast("int").alias("predicted"))
