@@ -29,7 +29,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewise.llm.components import components
@@ -195,13 +195,18 @@ def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["text_key", "shingles"])
 
 
+def _key(text: Column) -> Column:
+    """The text's key; all texts without a word share the key of the empty text."""
+    return text_key(F.when(text.rlike(r"[^\x20\x09-\x0D]"), text))
+
+
 def text_classes(documents: DataFrame, text: str = "text") -> DataFrame:
     """``text_key``, ``class_key`` and ``n_links`` of every text that is linked to a different one.
 
     A class is a connected group of links; ``n_links`` counts the different
     texts that are linked to this one.
     """
-    keyed = documents.select(text_key(F.col(text)).alias("text_key"), text)
+    keyed = documents.select(_key(F.col(text)).alias("text_key"), text)
     named = keyed.withColumnRenamed(text, "text")
     signed = saved(named.mapInArrow(_signatures, "text_key binary, signature binary, bands array<long>")
                    .where("signature IS NOT NULL").dropDuplicates(["text_key"]), "signatures")
@@ -219,7 +224,7 @@ def text_classes(documents: DataFrame, text: str = "text") -> DataFrame:
 def document_classes(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """One row per document: ``id``, ``class_id`` (the smallest id among its exact and near copies) and ``n_links``."""
     classes = text_classes(documents, text)
-    placed = (documents.select(id, text_key(F.col(text)).alias("text_key")).join(classes, "text_key", "left")
+    placed = (documents.select(id, _key(F.col(text)).alias("text_key")).join(classes, "text_key", "left")
               .select(id, F.coalesce("class_key", "text_key").alias("class_key"),
                       F.coalesce("n_links", F.lit(0)).alias("n_links")))
     first = placed.groupBy("class_key").agg(F.min(id).alias("class_id"))
@@ -229,13 +234,12 @@ def document_classes(documents: DataFrame, id: str = "doc_id", text: str = "text
 def first_of_each_class(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``documents`` with one document of each class: the one with the smallest id, null ids last.
 
-    Rows without any words are all kept.  Of rows that repeat an id inside a class one stays.
+    Of rows that repeat an id inside a class one stays.
     """
     classes = text_classes(documents, text).select("text_key", "class_key")
     keyed = documents.select(F.struct(*[documents[c] for c in documents.columns]).alias("row"),
-                             text_key(documents[text]).alias("text_key"))
+                             _key(documents[text]).alias("text_key"))
     order = F.struct(F.col(f"row.`{id}`").isNull(), F.col(f"row.`{id}`"), "text_key")
-    wordless = ~F.coalesce(F.col(f"row.`{text}`"), F.lit("")).rlike(r"[^\x20\x09-\x0D]")
     placed = (keyed.join(classes, "text_key", "left")
-              .withColumn("class_key", F.when(wordless, F.unhex(F.md5(F.uuid()))).otherwise(F.coalesce("class_key", "text_key"))))
+              .withColumn("class_key", F.coalesce("class_key", "text_key")))
     return placed.groupBy("class_key").agg(F.min_by("row", order).alias("row")).select("row.*")

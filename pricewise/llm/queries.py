@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewise.llm import (decontamination, fertility, main_text, near_duplicates, packing, repeated_passages, secrets,
-                           toxicity)
+from pricewise.llm import (decontamination, fertility, line_dedup, main_text, near_duplicates, packing, personal_data,
+                           repeated_passages, secrets, toxicity)
 from pricewise.llm.storage import text_key
 from pricewise.llm.tokens import vocabulary_path
 
@@ -88,3 +88,17 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     return toxicity.scored(documents, lexicon, ["doc_id"]).select(
         "doc_id", _held_out(F.col("doc_id")).alias("held_out"), "score",
         (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def line_dedup_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines that the corpus repeats, exactly or within one edit."""
+    cut = line_dedup.without_repeated_lines(_table(spark, tables_dir, "documents"))
+    return cut.select("doc_id", "lines_removed", "text")
+
+
+def personal_data_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per document its email and network addresses, card and phone numbers, and other personal data."""
+    found = personal_data.personal_spans(_table(spark, tables_dir, "documents"), ["doc_id"])
+    count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
+    return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in personal_data.KINDS],
+                        F.sha2(_listed(F.col("base")), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
