@@ -18,7 +18,7 @@ lines.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
 
 import pyarrow as pa
 import xxhash
@@ -57,10 +57,10 @@ def within(a: str, b: str, distance: int) -> bool:
     return bool(states[distance] >> len(a) - len(b) + distance & 1)
 
 
-def segments(length: int, distance: int) -> list[tuple[int, int]]:
-    """Start and end of ``distance + 1`` even segments of a line."""
+def segments(length: int, distance: int) -> list[tuple[int, int, int, int]]:
+    """Number, length of the line, start and end of its ``distance + 1`` even segments."""
     cuts = [length * i // (distance + 1) for i in range(distance + 2)]
-    return list(zip(cuts, cuts[1:]))
+    return [(i, length, start, end) for i, (start, end) in enumerate(zip(cuts, cuts[1:]))]
 
 
 def probes(length: int, distance: int) -> set[tuple[int, int, int, int]]:
@@ -68,7 +68,7 @@ def probes(length: int, distance: int) -> set[tuple[int, int, int, int]]:
     found = set()
     for other in range(length - distance, length + 1):
         shift = length - other
-        for i, (start, end) in enumerate(segments(other, distance)):
+        for i, _, start, end in segments(other, distance):
             low = max(-i, shift - (distance - i), -start)
             high = min(i, shift + (distance - i), length - end)
             found |= {(i, other, start + move, end + move) for move in range(low, high + 1)}
@@ -88,12 +88,13 @@ def _signed(value: int) -> int:
     return value - (1 << 64) if value >> 63 else value
 
 
-def _segment_keys(distance: int):
+def _segment_keys(distance: int, layout: Callable[[int, int], Iterable[tuple[int, int, int, int]]]):
+    """Hashes of the substrings that ``layout`` names for each distinct line of a batch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        layouts: dict[int, tuple[list, set]] = {}
+        layouts: dict[int, list[tuple[int, int, int]]] = {}
         for batch in batches:
             seen = set()
-            rows: list[tuple[int, int, int, bool]] = []
+            rows: list[tuple[int, int, int]] = []
             for text in batch["text"]:
                 for line in (text.as_py() or "").split("\n"):
                     if len(line) < EDIT_LENGTH or line in seen:
@@ -101,13 +102,10 @@ def _segment_keys(distance: int):
                     seen.add(line)
                     size = len(line)
                     if size not in layouts:
-                        layouts[size] = segments(size, distance), probes(size, distance)
+                        layouts[size] = [(other * 64 + i, start, end) for i, other, start, end in layout(size, distance)]
                     key, bits = _signed(xxhash.xxh64_intdigest(line.encode(), 42)), parity(line)
-                    own, looked_up = layouts[size]
-                    rows += [(_signed(xxhash.xxh64_intdigest(line[a:b].encode(), size * 64 + i)), key, bits, True)
-                             for i, (a, b) in enumerate(own)]
-                    rows += [(_signed(xxhash.xxh64_intdigest(line[a:b].encode(), other * 64 + i)), key, bits, False)
-                             for i, other, a, b in looked_up]
+                    rows += [(_signed(xxhash.xxh64_intdigest(line[start:end].encode(), seed)), key, bits)
+                             for seed, start, end in layouts[size]]
                 if len(rows) > 200_000:
                     yield _key_batch(rows)
                     rows = []
@@ -116,11 +114,9 @@ def _segment_keys(distance: int):
     return run
 
 
-def _key_batch(rows: list[tuple[int, int, int, bool]]) -> pa.RecordBatch:
-    segment, line, bits, indexed = zip(*rows)
-    return pa.RecordBatch.from_arrays([pa.array(segment, pa.int64()), pa.array(line, pa.int64()),
-                                       pa.array(bits, pa.int64()), pa.array(indexed)],
-                                      names=["segment", "line", "bits", "indexed"])
+def _key_batch(rows: list[tuple[int, int, int]]) -> pa.RecordBatch:
+    return pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*rows)],
+                                      names=["segment", "line", "bits"])
 
 
 def _verified(distance: int):
@@ -138,10 +134,10 @@ def _document(documents: DataFrame, id: str, text: str) -> Column:
 def similar_lines(documents: DataFrame, text: str = "text", distance: int = DISTANCE) -> DataFrame:
     """Pairs ``a``, ``b`` of hashes of different lines within ``distance`` edits, each pair once or twice."""
     texts = documents.select(F.col(text).alias("text"))
-    keys = (texts.mapInArrow(_segment_keys(distance), "segment long, line long, bits long, indexed boolean")
-            .repartition("segment").dropDuplicates(["segment", "line", "indexed"]))
-    pairs = saved(keys.where("indexed").alias("a").join(
-        keys.where("NOT indexed").alias("b"),
+    keys = lambda layout: (texts.mapInArrow(_segment_keys(distance, layout), "segment long, line long, bits long")
+                           .repartition("segment").dropDuplicates(["segment", "line"]))
+    pairs = saved(keys(segments).alias("a").join(
+        keys(probes).alias("b"),
         (F.col("a.segment") == F.col("b.segment")) & (F.col("a.line") != F.col("b.line"))
         & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= 2 * distance))
         .select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct(), "line-pairs")
