@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from pricewise.llm.storage import saved
 from pricewise.llm.tokens import tokenizer
-from pricewise.llm.words import Words, mixed, slices
+from pricewise.llm.words import Words, mixed, small_batches
 
 WINDOW = 5
 SYMBOLS = "#*$%&|<>"
@@ -67,22 +67,20 @@ def _measures(vocabulary: str):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokenizer(vocabulary)
         partial = encoder.partial_characters()
-        for batch in batches:
-            column = batch.column(batch.num_columns - 1).to_pylist()
-            for part in slices(column):
-                texts = [text or "" for text in column[part]]
-                words = Words(texts)
-                simple = [np.diff(words.bounds),
-                          [len(t) - sum(map(t.count, SPACES)) for t in texts],
-                          [sum(map(t.count, SYMBOLS)) for t in texts],
-                          [duplicate_lines(t) for t in texts],
-                          repeat_words(words)]
-                figures = zip(*[token_figures(encoder.ids(t), t, partial) for t in texts])
-                kept = batch.slice(part.start, part.stop - part.start).columns[:-1]
-                yield pa.RecordBatch.from_arrays(
-                    [*kept, *[pa.array(c, pa.int64()) for c in simple],
-                     *[pa.array(c, pa.float64() if i else pa.int64()) for i, c in enumerate(figures)]],
-                    names=[str(i) for i in range(len(kept) + 9)])
+        for batch in small_batches(batches, -1):
+            texts = [text or "" for text in batch.column(batch.num_columns - 1).to_pylist()]
+            words = Words(texts)
+            simple = [np.diff(words.bounds),
+                      [len(t) - sum(map(t.count, SPACES)) for t in texts],
+                      [sum(map(t.count, SYMBOLS)) for t in texts],
+                      [duplicate_lines(t) for t in texts],
+                      repeat_words(words)]
+            figures = zip(*[token_figures(encoder.ids(t), t, partial) for t in texts])
+            kept = batch.columns[:-1]
+            yield pa.RecordBatch.from_arrays(
+                [*kept, *[pa.array(c, pa.int64()) for c in simple],
+                 *[pa.array(c, pa.float64() if i else pa.int64()) for i, c in enumerate(figures)]],
+                names=[str(i) for i in range(len(kept) + 9)])
     return run
 
 

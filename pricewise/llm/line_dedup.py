@@ -26,6 +26,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewise.llm.storage import saved, small_side
+from pricewise.llm.words import small_batches
 
 EXACT_LENGTH = 20
 EDIT_LENGTH = 40
@@ -92,7 +93,7 @@ def _segment_keys(distance: int, layout: Callable[[int, int], Iterable[tuple[int
     """Hashes of the substrings that ``layout`` names for each distinct line of a batch."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         layouts: dict[int, list[tuple[int, int, int]]] = {}
-        for batch in batches:
+        for batch in small_batches(batches):
             seen = set()
             rows: list[tuple[int, int, int]] = []
             for text in batch["text"]:

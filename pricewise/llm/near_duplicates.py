@@ -34,7 +34,7 @@ from pyspark.sql import functions as F
 
 from pricewise.llm.components import components
 from pricewise.llm.storage import saved, small_side, text_key
-from pricewise.llm.words import Words, mixed, slices
+from pricewise.llm.words import Words, mixed, small_batches
 
 SHINGLE = 5
 THRESHOLD = 0.8
@@ -171,28 +171,21 @@ def _tiles(members: DataFrame, group: str, value: DataFrame, compare: Callable,
 
 
 def _signatures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = batch["text"].to_pylist()
-        for part in slices(texts):
-            sets = shingle_sets(texts[part])
-            values = [signature(s) if len(s) else None for s in sets]
-            bands = [None if v is None else mixed(
-                (v.reshape(BANDS, ROWS).astype(np.uint64) * _multipliers()[:ROWS]).sum(axis=1)
-                + _multipliers()[:BANDS]).view(np.int64) for v in values]
-            yield pa.RecordBatch.from_arrays(
-                [batch["text_key"].slice(part.start, part.stop - part.start),
-                 pa.array([None if v is None else v.tobytes() for v in values], pa.binary()),
-                 pa.array(bands, pa.list_(pa.int64()))], names=["text_key", "signature", "bands"])
+    for batch in small_batches(batches):
+        values = [signature(s) if len(s) else None for s in shingle_sets(batch["text"].to_pylist())]
+        bands = [None if v is None else mixed(
+            (v.reshape(BANDS, ROWS).astype(np.uint64) * _multipliers()[:ROWS]).sum(axis=1)
+            + _multipliers()[:BANDS]).view(np.int64) for v in values]
+        yield pa.RecordBatch.from_arrays(
+            [batch["text_key"], pa.array([None if v is None else v.tobytes() for v in values], pa.binary()),
+             pa.array(bands, pa.list_(pa.int64()))], names=["text_key", "signature", "bands"])
 
 
 def _shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = batch["text"].to_pylist()
-        for part in slices(texts):
-            yield pa.RecordBatch.from_arrays(
-                [batch["text_key"].slice(part.start, part.stop - part.start),
-                 pa.array([s.tobytes() for s in shingle_sets(texts[part])], pa.binary())],
-                names=["text_key", "shingles"])
+    for batch in small_batches(batches):
+        yield pa.RecordBatch.from_arrays(
+            [batch["text_key"], pa.array([s.tobytes() for s in shingle_sets(batch["text"].to_pylist())], pa.binary())],
+            names=["text_key", "shingles"])
 
 
 def _key(text: Column) -> Column:

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 from pricewise.llm.cutting_stock import cutting_plan
 from pricewise.llm.storage import saved
 from pricewise.llm.tokens import tokenizer
+from pricewise.llm.words import small_batches
 
 GRAIN = 4
 END_ID = 0
@@ -37,7 +38,7 @@ def piece_sums(ids: np.ndarray, size: int) -> list[int]:
 def _tokenised(vocabulary: str, size: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = tokenizer(vocabulary)
-        for batch in batches:
+        for batch in small_batches(batches, -1):
             counts, sums = [], []
             for text in batch.column(batch.num_columns - 1):
                 ids = np.append(encoder.ids(text.as_py() or ""), np.uint32(END_ID)).astype("<u4")

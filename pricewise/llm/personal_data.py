@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewise.llm.storage import saved
+from pricewise.llm.words import small_batches
 
 KINDS = ("email", "ip", "card", "phone")
 EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
@@ -88,7 +89,7 @@ def candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int,
 def _search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     span = pa.list_(pa.struct([("start", pa.int32()), ("rank", pa.int32()), ("kind", pa.string()), ("end", pa.int32())]))
     loose = pa.list_(pa.struct([("start", pa.int32()), ("end", pa.int32()), ("kind", pa.string()), ("votes", pa.int32())]))
-    for batch in batches:
+    for batch in small_batches(batches, -1):
         base, more = [], []
         for value in batch.column(batch.num_columns - 1):
             text = value.as_py() or ""

@@ -30,7 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewise.llm.storage import saved, text_key
-from pricewise.llm.words import Words, mixed, slices
+from pricewise.llm.words import Words, mixed, small_batches
 
 PREFIX = 5
 GROUP_LIMIT = 200_000
@@ -73,43 +73,38 @@ def _signed(values: np.ndarray) -> pa.Array:
 
 def _anchors(length: int):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            texts = batch["text"].to_pylist()
-            for part in slices(texts):
-                words = Words(texts[part])
-                starts, _, anchors, first = _anchored_windows(words, length)
-                if len(starts):
-                    rows = words.texts[starts][first] + part.start
-                    yield pa.RecordBatch.from_arrays(
-                        [batch["text_key"].take(pa.array(rows)), _signed(anchors[first])], names=["text_key", "anchor"])
+        for batch in small_batches(batches):
+            words = Words(batch["text"].to_pylist())
+            starts, _, anchors, first = _anchored_windows(words, length)
+            if len(starts):
+                yield pa.RecordBatch.from_arrays(
+                    [batch["text_key"].take(pa.array(words.texts[starts][first])), _signed(anchors[first])],
+                    names=["text_key", "anchor"])
     return run
 
 
 def _suffixes(length: int):
     """Windows of the texts whose anchors are in ``anchors``, one row per run of equal anchors."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            copies, texts = batch["copies"].to_numpy(), batch["text"].to_pylist()
-            for part in slices(texts):
-                words = Words(texts[part])
-                starts, hashes, anchors, first = _anchored_windows(words, length)
-                if not len(starts):
-                    continue
-                last = np.append(first[1:], len(starts))
-                rows = words.texts[starts][first]
-                wanted = batch["anchors"].slice(part.start, part.stop - part.start)
-                owners = np.repeat(np.arange(len(wanted)), wanted.value_lengths().to_numpy())
-                kept = np.isin(_owned(rows, anchors[first]), _owned(owners, wanted.flatten().to_numpy()))
-                first, last, rows = first[kept], last[kept], rows[kept]
-                sizes = last - first
-                inside = np.repeat(first - np.concatenate([[0], np.cumsum(sizes)[:-1]]), sizes) + np.arange(sizes.sum())
-                yield pa.RecordBatch.from_arrays(
-                    [batch["text_key"].take(pa.array(rows + part.start)), _signed(anchors[first]),
-                     pa.array((starts[first] - words.bounds[rows]).astype(np.int32)),
-                     pa.array(copies[rows + part.start]),
-                     pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)),
-                                              _signed(hashes[inside]))],
-                    names=["text_key", "anchor", "start", "copies", "windows"])
+        for batch in small_batches(batches):
+            words = Words(batch["text"].to_pylist())
+            starts, hashes, anchors, first = _anchored_windows(words, length)
+            if not len(starts):
+                continue
+            last = np.append(first[1:], len(starts))
+            rows = words.texts[starts][first]
+            owners = np.repeat(np.arange(len(batch)), batch["anchors"].value_lengths().to_numpy())
+            kept = np.isin(_owned(rows, anchors[first]), _owned(owners, batch["anchors"].flatten().to_numpy()))
+            first, last, rows = first[kept], last[kept], rows[kept]
+            sizes = last - first
+            inside = np.repeat(first - (np.cumsum(sizes) - sizes), sizes) + np.arange(sizes.sum())
+            yield pa.RecordBatch.from_arrays(
+                [batch["text_key"].take(pa.array(rows)), _signed(anchors[first]),
+                 pa.array((starts[first] - words.bounds[rows]).astype(np.int32)),
+                 batch["copies"].take(pa.array(rows)),
+                 pa.ListArray.from_arrays(pa.array(np.append(0, np.cumsum(sizes)).astype(np.int32)),
+                                          _signed(hashes[inside]))],
+                names=["text_key", "anchor", "start", "copies", "windows"])
     return run
 
 
@@ -139,7 +134,7 @@ def _packed_subtree(group: pa.Table) -> pa.Table:
 def _cut(length: int):
     """Take the words under the repeated windows out of each text."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in small_batches(batches):
             n_words, n_removed, kept_texts = [], [], []
             for text, copies, lists in zip(batch["text"].to_pylist(), batch["copies"].to_pylist(), batch["starts"]):
                 words = text.encode("utf-8", "replace").split()

@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from pricewise.llm.storage import saved
+from pricewise.llm.words import small_batches
 
 BASE_TERMS = ("clown", "disgusting", "idiot", "loser", "moron", "pathetic", "scum", "stupid", "trash", "worthless")
 EXCEPTIONS = ("clown fish", "trash can", "trash bag", "trash bin", "loser bracket")
@@ -86,7 +87,7 @@ def text_terms(text: str) -> set[str]:
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     toxic, clean = Counter(), Counter()
-    for batch in batches:
+    for batch in small_batches(batches):
         for text, label in zip(batch["text"].to_pylist(), batch["label"].to_pylist()):
             (toxic if label else clean).update(text_terms(text))
     terms = list(toxic.keys() | clean.keys())
@@ -98,7 +99,7 @@ def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def _held_terms(wanted: list[str]):
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         numbers = {t: i for i, t in enumerate(wanted)}
-        for batch in batches:
+        for batch in small_batches(batches):
             held = [[numbers[t] for t in text_terms(text) if t in numbers] for text in batch["text"].to_pylist()]
             yield pa.RecordBatch.from_arrays([batch["label"], pa.array(held, pa.list_(pa.int32()))],
                                              names=["label", "held"])
@@ -162,7 +163,7 @@ def _figures(lexicon: Lexicon):
     """Replace the last column, the text, by its two figures."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         machine = lexicon.automaton()
-        for batch in batches:
+        for batch in small_batches(batches):
             values = np.array([figures(t.as_py() or "", machine) for t in batch["text"]]).reshape(-1, 2)
             kept = [i for i, name in enumerate(batch.schema.names) if name != "text"]
             yield pa.RecordBatch.from_arrays([*[batch.column(i) for i in kept], pa.array(values[:, 0]), pa.array(values[:, 1])],

@@ -7,9 +7,11 @@ ones collide with a chance of about 2**-64 per pair.
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _BYTE_BASE = 0x9E3779B97F4A7C15
 _WORD_BASE = 0xD6E8FEB86659FD93
@@ -61,13 +63,14 @@ class Words:
         return starts, _range_hashes(self.hashes, starts, starts + size, _WORD_BASE)
 
 
-def slices(texts: Sequence[str | None], characters: int = 2_000_000) -> Iterator[slice]:
-    """Cut a batch into runs of whole texts of about ``characters`` characters, to bound memory."""
-    start = held = 0
-    for i, text in enumerate(texts):
-        held += len(text or "") + 1
-        if held >= characters:
-            yield slice(start, i + 1)
-            start, held = i + 1, 0
-    if start < len(texts):
-        yield slice(start, len(texts))
+def small_batches(batches: Iterable[pa.RecordBatch], column: int | str = "text",
+                  size: int = 500_000) -> Iterator[pa.RecordBatch]:
+    """Cut batches into runs of whole rows with about ``size`` bytes of text, to bound a worker's memory."""
+    for batch in batches:
+        ends = np.cumsum(pc.binary_length(batch.column(column % batch.num_columns if isinstance(column, int) else column)).fill_null(0).to_numpy(zero_copy_only=False).astype(np.int64))
+        start = 0
+        while start < len(ends):
+            held = int(ends[start - 1]) if start else 0
+            end = max(start + 1, int(np.searchsorted(ends, held + size, side="right")))
+            yield batch.slice(start, end - start)
+            start = end
