@@ -56,7 +56,8 @@ def job_dir(spark: SparkSession, *parts: str, source: str | None = None) -> str:
     reruns over the same input land in the same place.
     """
     if source is not None:
-        parts = (*parts, "src-" + hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12])
+        place = source if "://" in source else os.path.abspath(source)
+        parts = (*parts, "src-" + hashlib.sha1(place.encode()).hexdigest()[:12])
     return os.path.join(shared_dir(spark), "pricewise", *parts)
 
 

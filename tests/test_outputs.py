@@ -7,6 +7,7 @@ import json
 import os
 
 from builders import price_file, write_tables
+from conftest import sf_dir
 from pricewise.operators import documents as D
 from pricewise.plans import export, recommend
 
@@ -78,3 +79,10 @@ def test_bulk_files_are_ndjson_in_id_order(spark, tmp_path):
         assert all(set(s) == {"date", "trueprice", "predictprice", "regressionmodel"} for s in sources)
         ids += [a["index"]["_id"] for a in actions]
     assert sorted(ids) == list(range(1, 90))
+
+
+def test_batch_recommendation_keeps_other_targets(spark, tmp_path):
+    """A run for another target leaves the first list in place; an unusable target has an empty one."""
+    run = lambda target: recommend.recommend_batch_job(spark, sf_dir("sf0.001"), target=target, out_dir=str(tmp_path)).count()
+    assert run("QZX") == run("MVRK") == 6 and run("NO/SUCH") == 0
+    assert spark.read.parquet(str(tmp_path / "recommendations")).where("target = 'QZX'").count() == 6
