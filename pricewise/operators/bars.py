@@ -13,7 +13,6 @@ so repeated lines collapse before any shuffle:
 * ``newest_files`` – one row per ticker.
 * ``dated_lines``  – one row per (ticker, date): min and max of the line
   contents, which both dedups repeats and detects conflicting lines.
-* ``file_profile`` – one row per ticker: bad dates, conflicts, bar count.
 * ``ranked_bars``  – bars of usable files numbered by recency, optionally
   only the newest ``depth`` of them; the file checks and the rank are
   windows over one shuffle of the dated rows by ticker (a ticker's rows are
@@ -81,17 +80,6 @@ def dated_lines(data: DataFrame, keys: tuple[str, ...] = ("ticker", "file_path")
                  F.count(F.lit(1)).alias("n_lines")))
 
 
-def file_profile(dated: DataFrame) -> DataFrame:
-    """Per ticker's newest file: ``n_bad_date`` lines, ``n_conflicts`` dates, ``n_bars``."""
-    conflict = F.col("d").isNotNull() & ~F.col("lo").eqNullSafe(F.col("hi"))
-    return (dated.groupBy("ticker", "file_path")
-            .agg(F.sum(F.when(F.col("d").isNull(), F.col("n_lines")).otherwise(0))
-                 .cast("bigint").alias("n_bad_date"),
-                 F.count_if(conflict).alias("n_conflicts"),
-                 F.count("d").alias("n_bars"))
-            .withColumn("dates_ok", (F.col("n_bad_date") == 0) & (F.col("n_conflicts") == 0)))
-
-
 def checked_dated(dated: DataFrame) -> DataFrame:
     """Dated rows of newest files with their file checks and recency rank.
 

@@ -56,11 +56,10 @@ def bulk_batches(docs: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataF
 
 
 def write_bulk_files(batches: DataFrame, path: str) -> None:
-    """Write each batch body as its own newline-delimited JSON file, one folder per type and batch."""
+    """Write each batch body as its own newline-delimited JSON file in the new folder ``path``."""
     (batches.select("doc_type", "batch", F.regexp_replace("body", "\n$", "").alias("value"))
      .repartition("doc_type", "batch")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("doc_type", "batch").text(path))
+     .write.partitionBy("doc_type", "batch").text(path))
 
 
 def flatten_index(index_docs: DataFrame) -> DataFrame:

@@ -8,9 +8,6 @@ over the same input replace their own output and nothing else.
 
 from __future__ import annotations
 
-import os
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -27,6 +24,7 @@ from pricewise.sources.tables import (
     read_price_lines,
     read_ticker_lists,
 )
+from pricewise.sources.versions import current_folder, make_current, new_folder
 
 FORECAST_TABLE_SCHEMA = ("date date, trueprice double, predictprice double, regressionmodel string, "
                          "ticker string")
@@ -55,44 +53,42 @@ def forecast_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def bulk_export_batches(spark: SparkSession, tables_dir: str, batch_size: int = D.DEFAULT_BATCH_SIZE,
                         out_dir: str | None = None) -> DataFrame:
-    """Documents grouped into bulk requests of at most ``batch_size``, written as NDJSON files."""
-    batches = D.bulk_batches(forecast_documents(spark, tables_dir), batch_size)
-    out = out_dir or job_dir(spark, "bulk_export", source=tables_dir)
-    D.write_bulk_files(batches, out)
+    """Documents grouped into bulk requests of at most ``batch_size``, written as NDJSON files.
+
+    Each run writes a new folder below ``out_dir`` and makes it current.
+    """
+    batches = cut_lineage(D.bulk_batches(forecast_documents(spark, tables_dir), batch_size))
+    _write_bulk(spark, batches, out_dir or job_dir(spark, "bulk_export", source=tables_dir))
     return batches
 
 
-def _read_index(spark: SparkSession, store: str) -> DataFrame | None:
-    try:
-        row = spark.read.text(os.path.join(store, "_CURRENT")).first()
-    except AnalysisException:
-        return None
-    return spark.read.schema(INDEX_STORE_SCHEMA).parquet(row[0]) if row else None
+def _write_bulk(spark: SparkSession, batches: DataFrame, store: str) -> None:
+    folder = new_folder(store)
+    D.write_bulk_files(batches, folder)
+    make_current(spark, folder)
 
 
 def upsert_into_index(spark: SparkSession, docs: DataFrame, seed_index: DataFrame, store: str) -> DataFrame:
     """Merge ``docs`` into the index kept at ``store`` (seeded from ``seed_index`` on first use).
 
-    The merged index is written as a new version folder and ``_CURRENT`` is
-    switched to it only after the write completes, so a stopped run leaves
-    the previous version intact and a rerun converges to the same index.
+    The merged index is written to a new folder, which becomes current once it is
+    complete, so a stopped run leaves the previous index in force.
     """
-    current = _read_index(spark, store)
-    old = current if current is not None else D.flatten_index(seed_index)
-    merged = D.upsert_documents(old, docs)
-    versions = spark.read.text(os.path.join(store, "_CURRENT")).first()[0] if current is not None else None
-    n = 0 if versions is None else int(versions.rsplit("=", 1)[1]) + 1
-    target = os.path.join(store, f"version={n:06d}")
-    merged.write.mode("overwrite").parquet(target)
-    spark.createDataFrame([(target,)], "value string").coalesce(1).write.mode("overwrite").text(
-        os.path.join(store, "_CURRENT"))
+    current = current_folder(spark, store)
+    old = D.flatten_index(seed_index) if current is None else spark.read.schema(INDEX_STORE_SCHEMA).parquet(current)
+    target = new_folder(store)
+    D.upsert_documents(old, docs).write.parquet(target)
+    make_current(spark, target)
     return spark.read.parquet(target)
 
 
 def upsert_forecast_documents(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
-    """Merge this run's documents into the index: same key replaces, all others stay."""
+    """Merge this run's documents into the index: same key replaces, all others stay.
+
+    The index is ``forecast_docs``, or the one kept at ``store`` if that is named.
+    """
     docs = forecast_documents(spark, tables_dir)
-    out = store or job_dir(spark, "forecast_index", source=tables_dir)
+    out = store or new_folder(job_dir(spark, "forecast_index", source=tables_dir))
     return upsert_into_index(spark, docs, read_forecast_docs(spark, tables_dir), out)
 
 
@@ -141,7 +137,7 @@ def forecast_export_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     (table.drop("rn").repartition("ticker").write.mode("overwrite")
      .option("partitionOverwriteMode", "dynamic").partitionBy("ticker").parquet(f"{out}/forecast"))
     docs = D.forecast_documents(table.drop("regressionmodel"), winners)
-    D.write_bulk_files(D.bulk_batches(docs, batch_size), f"{out}/bulk")
+    _write_bulk(spark, D.bulk_batches(docs, batch_size), f"{out}/bulk")
     upsert_into_index(spark, docs, read_forecast_docs(spark, tables_dir), f"{out}/index")
     written = spark.read.schema(FORECAST_TABLE_SCHEMA).parquet(f"{out}/forecast")
     return (written.join(table.select("ticker").distinct(), "ticker", "left_semi")

@@ -7,9 +7,6 @@ Jobs that persist output write below the session's shared folder
 
 from __future__ import annotations
 
-import os
-
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -19,6 +16,7 @@ from pricewise.operators.calendar import calendar_gaps
 from pricewise.operators.universe import universe_tickers as _universe
 from pricewise.session import job_dir
 from pricewise.sources.tables import read_price_lines, read_ticker_lists
+from pricewise.sources.versions import current_folder, make_current, new_folder
 
 PRICE_BARS_SCHEMA = ("date date, rn int, open double, high double, low double, close double, "
                      "volume bigint, adj_close double, ticker string")
@@ -38,15 +36,15 @@ def universe_tickers(spark: SparkSession, tables_dir: str) -> DataFrame:
 def price_bars(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Typed bars of every ticker's newest usable file, written partitioned by ticker.
 
-    Also writes the quarantined lines beside them.  Reruns overwrite only the
-    ticker folders they write (dynamic partition overwrite).  Returns the
-    bar table read back.
+    Also writes the quarantined lines beside them.  Each run writes a new folder
+    below ``out_dir`` and makes it current, so a ticker whose file has gone bad
+    is not served from an earlier run.  Returns the bar table read back.
     """
     lines = read_price_lines(spark, tables_dir)
-    out = out_dir or job_dir(spark, "price_bars", source=tables_dir)
-    (_price_bars(lines).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("ticker").parquet(f"{out}/bars"))
-    V.quarantined_lines(lines).write.mode("overwrite").parquet(f"{out}/quarantine")
+    out = new_folder(out_dir or job_dir(spark, "price_bars", source=tables_dir))
+    _price_bars(lines).write.partitionBy("ticker").parquet(f"{out}/bars")
+    V.quarantined_lines(lines).write.parquet(f"{out}/quarantine")
+    make_current(spark, out)
     return (spark.read.schema(PRICE_BARS_SCHEMA).parquet(f"{out}/bars")
             .select("ticker", "date", "rn", "open", "high", "low", "close", "volume", "adj_close"))
 
@@ -74,41 +72,22 @@ def snapshot_restatements(spark: SparkSession, tables_dir: str) -> DataFrame:
 def merge_into_store(spark: SparkSession, versions: DataFrame, store: str) -> DataFrame:
     """Merge bar versions into the bar store at ``store``, replacing it; returns the store.
 
-    The merge reads the current store, so its result is first written to a
-    new version folder; the store then points at the newest complete
-    version.  An interrupted run leaves the previous version in place.
+    The merge reads the current version and writes a new one, which becomes
+    current once it is complete.  Buckets that outgrow a task are split.
     """
-    current = _current_version(spark, store)
+    current = current_folder(spark, store)
     if current is not None:
         old = spark.read.schema(BAR_STORE_SCHEMA).parquet(current)
         merged = V.merge_bars(old.select(*versions.columns), versions)
     else:
         merged = V.merge_bars(versions)
-    version = 0 if current is None else int(os.path.basename(current).split("=")[1]) + 1
-    target = os.path.join(store, f"version={version:06d}")
+    target = new_folder(store)
     bucket = F.pmod(F.xxhash64("ticker"), F.lit(STORE_BUCKETS)).cast("int")
-    (merged.withColumn("bucket", bucket).repartition(STORE_BUCKETS, "bucket")
-     .write.mode("overwrite").partitionBy("bucket").parquet(target))
-    _write_marker(spark, store, target)
+    merged.withColumn("bucket", bucket).hint("rebalance", "bucket").write.partitionBy("bucket").parquet(target)
+    make_current(spark, target)
     return spark.read.schema(BAR_STORE_SCHEMA).parquet(target).drop("bucket")
 
 
-def _marker(store: str) -> str:
-    return os.path.join(store, "_CURRENT")
-
-
-def _current_version(spark: SparkSession, store: str) -> str | None:
-    try:
-        row = spark.read.text(_marker(store)).first()
-    except AnalysisException:
-        return None
-    return row[0] if row else None
-
-
-def _write_marker(spark: SparkSession, store: str, target: str) -> None:
-    spark.createDataFrame([(target,)], "value string").coalesce(1).write.mode("overwrite").text(_marker(store))
-
-
 def bars_upsert(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:
     """Merge every delivered price file into one bar table; a newer file's bar replaces an older one."""
     lines = read_price_lines(spark, tables_dir)

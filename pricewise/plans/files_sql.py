@@ -134,7 +134,7 @@ SELECT n.ticker, n.n_lines, f.ticker IS NOT NULL AS has_file FROM named n LEFT J
 """
 
 # Listed tickers the similarity or regression job cannot use, with the first reason.
-TICKER_REJECTIONS_SQL = NEWEST_BARS_CTE + LISTED_CTE + """
+TICKER_REJECTIONS_SQL = NEWEST_BARS_CTE + LISTED_CTE + f"""
 , sim AS (
   SELECT ticker, count(*) FILTER (WHERE rn <= 91 AND close IS NULL) AS bad,
          max(CASE WHEN rn = 91 THEN close END) AS base FROM bars GROUP BY ticker
@@ -142,8 +142,8 @@ TICKER_REJECTIONS_SQL = NEWEST_BARS_CTE + LISTED_CTE + """
   SELECT ticker, count(*) FILTER (WHERE rn BETWEEN 2 AND 181 AND (open IS NULL OR close IS NULL)) AS bad
   FROM bars GROUP BY ticker
 ), st AS (
-  SELECT l.ticker, p.ticker IS NOT NULL AS present, p.n_bad_date = 0 AND p.n_conflicts = 0 AS ok,
-         p.n_bars, s.bad AS sbad, s.base, r.bad AS rbad
+  SELECT l.ticker, l.ticker IN (SELECT {_TICKER} FROM price_lines) AS present,
+         p.n_bad_date = 0 AND p.n_conflicts = 0 AS ok, coalesce(p.n_bars, 0) AS n_bars, s.bad AS sbad, s.base, r.bad AS rbad
   FROM listed l LEFT JOIN newest_profile p USING (ticker) LEFT JOIN sim s USING (ticker)
   LEFT JOIN reg r USING (ticker)
 ), reasons AS (

@@ -36,6 +36,7 @@ from pricewise.sources.tables import (
     read_rec_requests,
     read_ticker_lists,
 )
+from pricewise.sources.versions import make_current, new_folder
 
 DEFAULT_TARGET = "QZX"
 TILE_SIZE = 256
@@ -101,23 +102,22 @@ def clean_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recommendation_files(spark: SparkSession, tables_dir: str, out_dir: str | None = None) -> DataFrame:
     """Each requested target's list saved as one text file (a ticker per line) and read back.
 
-    Files go to ``<out>/target=<escaped target>/``: Spark escapes the value,
-    so any target text stays inside the result folder.
+    Each run makes a new folder below ``out_dir`` current.  It holds
+    ``target=<escaped target>/``: Spark escapes the value, so any target text
+    stays inside the folder.
     """
     _, _, recs = _requested(spark, tables_dir)
-    out = out_dir or job_dir(spark, "recommendation_files", source=tables_dir)
+    out = new_folder(out_dir or job_dir(spark, "recommendation_files", source=tables_dir))
     # One record per target holding its whole list keeps the line order
     # inside the file, whatever order the writer sorts records in.
     lists = (recs.groupBy("target")
              .agg(F.sort_array(F.collect_list(F.struct("rank", "ticker"))).alias("r"))
              .select("target", F.array_join(F.transform("r", lambda x: x["ticker"]), "\n").alias("value")))
-    (lists.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy("target").text(out))
+    lists.write.partitionBy("target").text(out)
+    make_current(spark, out)
     back = read_partitioned_text(spark, out, "target")
     lines = back.select("target", F.posexplode(F.split(F.regexp_replace("value", "\n$", ""), "\n")))
-    written = recs.select("target").distinct()
-    return (lines.join(written, "target", "left_semi")
-            .select("target", (F.col("pos") + 1).cast("int").alias("line_no"), F.col("col").alias("ticker")))
+    return lines.select("target", (F.col("pos") + 1).cast("int").alias("line_no"), F.col("col").alias("ticker"))
 
 
 def shared_calendar_report(spark: SparkSession, tables_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:

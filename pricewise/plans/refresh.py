@@ -5,13 +5,12 @@ State, kept in a folder on shared storage:
 * ``runs/run=N/`` – forecast rows computed by run ``N`` (one folder per run,
   never rewritten by a later run);
 * ``manifest/version=N/`` – per ticker the newest file it was computed from,
-  the run holding its rows and whether it was usable;
-* ``_CURRENT`` – the number of the last complete run.
+  the run holding its rows and whether it was usable.
 
 A run compares each ticker's newest file (path and modification time) with
 the manifest, recomputes only new or changed tickers from the lines of
 their newest file, writes their rows to its own run folder, then writes the
-next manifest and only then moves ``_CURRENT``.  A stopped run therefore
+next manifest and only then makes it current.  A stopped run therefore
 leaves the previous state in force, and rerunning it rewrites only its own
 run folder.  The visible table takes each ticker's rows from the run the
 manifest names, so tickers that became unusable or lost their file drop out
@@ -23,7 +22,6 @@ from __future__ import annotations
 
 import os
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +29,7 @@ from pricewise.operators import regression as R
 from pricewise.operators.bars import newest_files
 from pricewise.session import job_dir
 from pricewise.sources.tables import read_price_lines
+from pricewise.sources.versions import current_folder, make_current
 
 RUN_SCHEMA = ("ticker string, rn int, date date, trueprice double, predictprice double, "
               "source_file string, run int")
@@ -38,11 +37,8 @@ MANIFEST_SCHEMA = "ticker string, source_file string, source_mtime timestamp, ru
 
 
 def _current_run(spark: SparkSession, store: str) -> int | None:
-    try:
-        row = spark.read.text(os.path.join(store, "_CURRENT")).first()
-    except AnalysisException:
-        return None
-    return int(row[0]) if row else None
+    manifest = current_folder(spark, os.path.join(store, "manifest"))
+    return None if manifest is None else int(manifest.rsplit("=", 1)[1])
 
 
 def current_table(spark: SparkSession, store: str) -> DataFrame:
@@ -81,10 +77,9 @@ def refresh_forecasts(spark: SparkSession, lines: DataFrame, store: str) -> Data
                           F.coalesce("usable", F.lit(False)).alias("usable")))
     kept = (manifest.join(changed.select("ticker"), "ticker", "left_anti")
             .join(newest.select("ticker"), "ticker", "left_semi"))
-    kept.unionByName(recomputed).write.mode("overwrite").parquet(
-        os.path.join(store, "manifest", f"version={run:06d}"))
-    spark.createDataFrame([(str(run),)], "value string").coalesce(1).write.mode("overwrite").text(
-        os.path.join(store, "_CURRENT"))
+    target = os.path.join(store, "manifest", f"version={run:06d}")
+    kept.unionByName(recomputed).write.mode("overwrite").parquet(target)
+    make_current(spark, target)
     return current_table(spark, store)
 
 

@@ -138,12 +138,12 @@ def test_rejection_reasons(spark):
     old_bad[-1] = (*old_bad[-1][:6], "N/A", *old_bad[-1][7:])
     baddate = price_file("BADD", ok)
     baddate[4] = (baddate[4][0], baddate[4][1], "2026-13-45", *baddate[4][3:])
-    tables = write_tables(spark, lines + bad + old_bad + baddate, ["OK", "ZERO", "SHORT", "BADP", "OLDBAD",
-                                                                   "BADD", "GONE"])
+    tables = write_tables(spark, lines + bad + old_bad + baddate + price_file("BARE", []),
+                          ["OK", "ZERO", "SHORT", "BADP", "OLDBAD", "BADD", "BARE", "GONE"])
     got = {r.ticker: r.reason for r in recommend.ticker_rejections(spark, tables).collect()
            if r.job == "similarity"}
     assert got == {"ZERO": "zero_base", "SHORT": "short_history", "BADP": "bad_price",
-                   "BADD": "bad_date", "GONE": "missing"}
+                   "BADD": "bad_date", "BARE": "short_history", "GONE": "missing"}
 
 
 def test_price_bars_keep_symbols_with_dots_and_carets(spark):
@@ -164,12 +164,13 @@ def test_best_model_ties_go_to_the_earlier_model(spark):
 
 
 def test_upsert_of_same_documents_twice_is_stable(spark, ramp_tables, tmp_path):
-    index = spark.createDataFrame([], "doc_index string, doc_type string, doc_id int, "
+    old = ("predictmodels", "GONE.csv", 1, ("2026-01-05", 1.0, 1.5, "tree"), None)
+    index = spark.createDataFrame([old], "doc_index string, doc_type string, doc_id int, "
                                       "source struct<date:string,trueprice:double,predictprice:double,"
                                       "regressionmodel:string>, indexed_at timestamp")
     docs = export.forecast_documents(spark, ramp_tables)
     store = str(tmp_path / "index")
     first = sorted(map(tuple, export.upsert_into_index(spark, docs, index, store).collect()))
     second = sorted(map(tuple, export.upsert_into_index(spark, docs, index, store).collect()))
-    assert first == second and len(first) == 89
-    assert {r[-1] for r in second} == {"new"}
+    assert first == second and len(first) == 90
+    assert [r[:-1] for r in second if r[-1] == "old"] == [(*old[:3], *old[3])]

@@ -6,10 +6,12 @@ import glob
 import json
 import os
 
+import pytest
 from builders import price_file, write_tables
 from conftest import sf_dir
 from pricewise.operators import documents as D
-from pricewise.plans import export, recommend
+from pricewise.plans import export, files, recommend
+from pricewise.sources.versions import current_folder
 
 
 def _tables(spark):
@@ -86,3 +88,35 @@ def test_batch_recommendation_keeps_other_targets(spark, tmp_path):
     run = lambda target: recommend.recommend_batch_job(spark, sf_dir("sf0.001"), target=target, out_dir=str(tmp_path)).count()
     assert run("QZX") == run("MVRK") == 6 and run("NO/SUCH") == 0
     assert spark.read.parquet(str(tmp_path / "recommendations")).where("target = 'QZX'").count() == 6
+
+
+def test_reruns_return_only_current_results(spark, tmp_path):
+    """A ticker whose file has gone bad, or another batch size, leaves nothing behind."""
+    good, bad = price_file("RAMP", list(range(10, 20))), price_file("WAVE", list(range(20, 30)))
+    broken = [*bad[:-1], (*bad[-1][:2], "2026-13-45", *bad[-1][3:])]
+    out = str(tmp_path / "bars")
+    for lines, tickers in ((good + bad, {"RAMP", "WAVE"}), (good + broken, {"RAMP"})):
+        bars = files.price_bars(spark, write_tables(spark, lines, ["RAMP"]), out_dir=out)
+        assert {r.ticker for r in bars.select("ticker").distinct().collect()} == tickers
+    tables, out = _tables(spark), str(tmp_path / "bulk")
+    for size in (40, 180):
+        export.bulk_export_batches(spark, tables, batch_size=size, out_dir=out)
+    bodies = spark.read.text(current_folder(spark, out)).where("value LIKE '{\"index\"%'")
+    assert bodies.count() == 2 * 89
+
+
+def test_store_survives_a_stop_before_the_switch(spark, tmp_path, monkeypatch):
+    first = write_tables(spark, price_file("RAMP", list(range(10, 20))), ["RAMP"])
+    second = write_tables(spark, price_file("WAVE", list(range(20, 30))), ["RAMP"])
+    store = str(tmp_path / "store")
+    assert files.bars_upsert(spark, first, store=store).count() == 10
+
+    def stop(*_):
+        raise KeyboardInterrupt
+
+    with monkeypatch.context() as patched:
+        patched.setattr(files, "make_current", stop)
+        with pytest.raises(KeyboardInterrupt):
+            files.bars_upsert(spark, second, store=store)
+    assert spark.read.parquet(current_folder(spark, store)).count() == 10
+    assert files.bars_upsert(spark, second, store=store).count() == 20
