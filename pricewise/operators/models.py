@@ -37,32 +37,23 @@ FOREST_TREES = 3
 BOOST_ITER, BOOST_STEP, BOOST_DEPTH, BOOST_BINS = 10, 0.1, 3, 32
 FOREST_SEED = 17
 
-TREE_PREDICTIONS_SCHEMA = ("ticker string, rn int, split string, label double, "
-                           "tree double, forest double, gradient double")
-
-
-def _fit_group(pdf: pd.DataFrame) -> pd.DataFrame:
-    """Fit the three tree models on one ticker's training rows; predict all of its rows."""
-    pdf = pdf.sort_values("rn")
-    X = np.array(pdf["features"].tolist(), dtype=float)
-    train = (pdf["split"] == "train").to_numpy()
-    Xt, yt = X[train], pdf["label"].to_numpy(dtype=float)[train]
-    keys = [f"{pdf['ticker'].iloc[0]}:{rn}" for rn in pdf["rn"].to_numpy()[train]]
-    tree = treelib.fit_tree(Xt, yt, None, TREE_DEPTH, TREE_BINS)
-    forest = treelib.fit_forest(Xt, yt, keys, FOREST_TREES, TREE_DEPTH, TREE_BINS, FOREST_SEED)
-    boosted, weights = treelib.fit_boosted(Xt, yt, BOOST_ITER, BOOST_STEP, BOOST_DEPTH, BOOST_BINS)
-    return pd.DataFrame({
-        "ticker": pdf["ticker"].to_numpy(), "rn": pdf["rn"].to_numpy(),
-        "split": pdf["split"].to_numpy(), "label": pdf["label"].to_numpy(dtype=float),
-        "tree": treelib.predict_tree(tree, X),
-        "forest": treelib.predict_forest(forest, X),
-        "gradient": treelib.predict_boosted(boosted, weights, X),
-    })
-
-
-def tree_predictions(smp: DataFrame, partitions: int | None = None) -> DataFrame:
-    """Tree, forest and boosted predictions for every training and scoring sample.
 
+def _predicted(model: str, X: np.ndarray, Xt: np.ndarray, yt: np.ndarray, keys: list[str]) -> np.ndarray:
+    """Fit one model on training rows ``Xt, yt`` and predict ``X``."""
+    if model == "tree":
+        return treelib.predict_tree(treelib.fit_tree(Xt, yt, None, TREE_DEPTH, TREE_BINS), X)
+    if model == "forest":
+        return treelib.predict_forest(
+            treelib.fit_forest(Xt, yt, keys, FOREST_TREES, TREE_DEPTH, TREE_BINS, FOREST_SEED), X)
+    return treelib.predict_boosted(
+        *treelib.fit_boosted(Xt, yt, BOOST_ITER, BOOST_STEP, BOOST_DEPTH, BOOST_BINS), X)
+
+
+def tree_predictions(smp: DataFrame, models: tuple[str, ...] = ("tree", "forest", "gradient"),
+                     partitions: int | None = None) -> DataFrame:
+    """``smp`` without its features and with a column of predictions for each of ``models``.
+
+    Only the models asked for are fitted, each on one ticker's training rows.
     The samples are hash-partitioned by ticker into ``partitions`` tasks
     (default: ``spark.sql.shuffle.partitions``) before the grouped map.  An
     explicit partition count keeps adaptive execution from merging the
@@ -70,21 +61,32 @@ def tree_predictions(smp: DataFrame, partitions: int | None = None) -> DataFrame
     is CPU-bound, uses every core; the grouping reuses this partitioning.
     """
     n = partitions or int(smp.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return (smp.select("ticker", "rn", "split", "label", "features")
-            .repartition(n, "ticker")
-            .groupBy("ticker").applyInPandas(_fit_group, TREE_PREDICTIONS_SCHEMA))
+
+    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
+        pdf = pdf.sort_values("rn")
+        X = np.array(pdf["features"].tolist(), dtype=float)
+        train = (pdf["split"] == "train").to_numpy()
+        Xt, yt = X[train], pdf["label"].to_numpy(dtype=float)[train]
+        keys = [f"{pdf['ticker'].iloc[0]}:{rn}" for rn in pdf["rn"].to_numpy()[train]]
+        return pdf.drop(columns="features").assign(**{m: _predicted(m, X, Xt, yt, keys) for m in models})
+
+    schema = smp.drop("features").schema
+    for model in models:
+        schema = schema.add(model, "double")
+    return smp.repartition(n, "ticker").groupBy("ticker").applyInPandas(fit, schema)
 
 
 def all_predictions(smp: DataFrame) -> DataFrame:
-    """Long table ``ticker, rn, split, label, model, prediction`` for all four models."""
-    lrm = (with_slope(smp).select("ticker", "rn", "split", "label", F.lit("lrm").alias("model"),
-                                  (F.col("slope") * F.col("x0")).alias("prediction")))
-    trees = tree_predictions(smp).select(
-        "ticker", "rn", "split", "label",
-        F.explode(F.array(*[F.struct(F.lit(m).alias("model"), F.col(m).alias("prediction"))
-                            for m in MODEL_ORDER[1:]])).alias("p"))
-    trees = trees.select("ticker", "rn", "split", "label", "p.model", "p.prediction")
-    return lrm.unionByName(trees)
+    """Long table ``ticker, rn, date, split, label, model, prediction`` for all four models.
+
+    The linear predictions travel through the grouped map of the others, so
+    the samples are derived once.
+    """
+    row = ["ticker", "rn", "date", "split", "label"]
+    wide = tree_predictions(with_slope(smp).select(*row, "features", (F.col("slope") * F.col("x0")).alias("lrm")))
+    return (wide.select(*row, F.explode(F.array(*[F.struct(F.lit(m).alias("model"), F.col(m).alias("prediction"))
+                                                  for m in MODEL_ORDER])).alias("p"))
+            .select(*row, "p.model", "p.prediction"))
 
 
 def model_scores(predictions: DataFrame) -> DataFrame:

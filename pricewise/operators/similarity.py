@@ -17,8 +17,8 @@ Two plan shapes:
 * one target (``similarity_report``): the target's curve is at most ``L``
   rows, a size fixed by the parameter, so it is broadcast and joined on
   ``rn``; the aggregate per candidate reuses the curve partitioning.
-* many targets (``pair_measures``): curves are packed into arrays and tiled
-  into ``blocks x blocks`` tiles keyed by hashed ticker blocks; each tile is
+* many targets (``pair_measures``): curves are packed into arrays and paired in
+  tiles of one target block and one candidate block, by hashed ticker; each tile is
   an equi-join of two bounded blocks and the top-k per target is cut inside
   each tile (partial ``WindowGroupLimit``) before any shuffle by target.
 """
@@ -62,6 +62,33 @@ def similarity_report(curves: DataFrame, candidates: DataFrame, target: str) ->
             .select(*REPORT_COLUMNS))
 
 
+def calendar_aligned_report(curves: DataFrame, candidates: DataFrame, target: str) -> DataFrame:
+    """The report measures beside the same ones with the curves paired by trading day.
+
+    The ``day_`` measures count only dates that both curves hold
+    (``shared_days``); they are null where no date is shared, the variances
+    also where only one is.  Both joins are with the target's ``L`` rows.
+    """
+    tgt = curves.where(F.col("ticker") == F.lit(target))
+    by_rn = tgt.select("rn", F.col("ratio").alias("t_ratio"), F.col("ratio_norm").alias("t_norm"),
+                       F.col("mean_close").alias("t_mean"))
+    by_day = tgt.select("date", F.col("ratio").alias("day_ratio"), F.col("ratio_norm").alias("day_norm"))
+    rows = (curves.where(F.col("ticker") != F.lit(target)).join(candidates, "ticker", "left_semi")
+            .join(F.broadcast(by_rn), "rn").join(F.broadcast(by_day), "date", "left"))
+
+    def measures(prefix: str, ratio: str, norm: str) -> list[Column]:
+        d, dn = F.col(ratio) - F.col("ratio"), F.col(norm) - F.col("ratio_norm")
+        return [round5(F.sum(d * d)).alias(f"{prefix}ssd"), round5(F.sum(dn * dn)).alias(f"{prefix}ssd_norm"),
+                round5(F.var_samp(d)).alias(f"{prefix}diff_var"),
+                round5(F.var_samp(dn)).alias(f"{prefix}diff_var_norm")]
+
+    return (rows.groupBy("ticker")
+            .agg(F.count("day_ratio").cast("int").alias("shared_days"), *measures("day_", "day_ratio", "day_norm"),
+                 *measures("", "t_ratio", "t_norm"),
+                 F.abs(F.first("mean_close") - F.first("t_mean")).alias("price_gap"))
+            .select(F.lit(target).alias("target"), "*"))
+
+
 def shortlist(report: DataFrame, number: int = DEFAULT_NUMBER, keys: tuple[str, ...] = ()) -> DataFrame:
     """The ``number`` candidates per target with the lowest ``ssd``, ties to the smaller ticker.
 
@@ -115,25 +142,24 @@ def block_count(n_rows: int, block_size: int) -> int:
     return max(1, math.ceil(n_rows / max(1, block_size)))
 
 
-def tile_pairs(targets: DataFrame, candidates: DataFrame, blocks: int,
+def tile_pairs(targets: DataFrame, candidates: DataFrame, target_blocks: int, candidate_blocks: int,
                keys: tuple[str, ...] = ()) -> DataFrame:
-    """All (target, candidate) pairs of two packed-curve tables, as a tiled equi-join.
-
-    Each side is cut into ``blocks`` hash blocks of its ticker and replicated
-    once per block of the other side; tile ``(tb, cb)`` pairs target block
-    ``tb`` with candidate block ``cb``.  Work per tile is bounded by the block
-    size squared, never by the size of a group in the data.  ``keys`` are
-    extra columns both sides carry; only rows with equal keys are paired.
+    """All (target, candidate) pairs of two tables with one row per ticker, as a tiled equi-join.
+
+    Each side is cut into hash blocks of its ticker and replicated once per
+    block of the other side; tile ``(tb, cb)`` pairs target block ``tb`` with
+    candidate block ``cb``.  Few targets make one block, and then every
+    candidate appears once.  Work per tile is bounded by the product of the
+    block sizes, never by the size of a group in the data.  ``keys`` are extra
+    columns both sides carry; only rows with equal keys are paired.  The
+    target's other columns get the prefix ``t_``.
     """
-    b = F.lit(blocks)
-    others = F.explode(F.sequence(F.lit(0), b - 1))
-    left = (targets.select(*keys, F.col("ticker").alias("target"), F.col("ratios").alias("t_ratios"),
-                           F.col("norms").alias("t_norms"), F.col("mean_close").alias("t_mean"))
-            .withColumn("tb", F.pmod(F.xxhash64("target"), b))
-            .withColumn("cb", others))
-    right = (candidates.select(*keys, "ticker", "ratios", "norms", "mean_close")
-             .withColumn("cb", F.pmod(F.xxhash64("ticker"), b))
-             .withColumn("tb", others))
+    values = [F.col(c).alias(f"t_{c}") for c in targets.columns if c not in (*keys, "ticker")]
+    left = targets.select(*keys, F.col("ticker").alias("target"), *values,
+                          F.pmod(F.xxhash64("ticker"), F.lit(target_blocks)).alias("tb"),
+                          F.explode(F.sequence(F.lit(0), F.lit(candidate_blocks - 1))).alias("cb"))
+    right = candidates.select("*", F.pmod(F.xxhash64("ticker"), F.lit(candidate_blocks)).alias("cb"),
+                              F.explode(F.sequence(F.lit(0), F.lit(target_blocks - 1))).alias("tb"))
     return (left.join(right, [*keys, "tb", "cb"])
             .where(F.col("target") != F.col("ticker")))
 
@@ -146,11 +172,11 @@ def pair_measures(pairs: DataFrame, full: bool = True, keys: tuple[str, ...] = (
         dn = _diffs("t_norms", "norms")
         cols += [round5(_ssd(dn)).alias("ssd_norm"), round5(_var_samp(d)).alias("diff_var"),
                  round5(_var_samp(dn)).alias("diff_var_norm")]
-    cols.append(F.abs(F.col("mean_close") - F.col("t_mean")).alias("price_gap"))
+    cols.append(F.abs(F.col("mean_close") - F.col("t_mean_close")).alias("price_gap"))
     return pairs.select(*cols)
 
 
-def recommend_many(targets: DataFrame, candidates: DataFrame, blocks: int,
+def recommend_many(targets: DataFrame, candidates: DataFrame, target_blocks: int, candidate_blocks: int,
                    number: int = DEFAULT_NUMBER, limit: int = DEFAULT_LIMIT,
                    keys: tuple[str, ...] = ()) -> DataFrame:
     """Recommendations for every target of a packed-curve table against packed candidates.
@@ -158,5 +184,5 @@ def recommend_many(targets: DataFrame, candidates: DataFrame, blocks: int,
     With ``keys``, targets are only compared with candidates of equal keys
     and the ranking is per key and target.
     """
-    measures = pair_measures(tile_pairs(targets, candidates, blocks, keys), full=False, keys=keys)
+    measures = pair_measures(tile_pairs(targets, candidates, target_blocks, candidate_blocks, keys), full=False, keys=keys)
     return recommend(measures, number, limit, keys)

@@ -16,6 +16,7 @@ from pricewise.operators.backtest import backtest_linear, month_ends
 from pricewise.operators.bars import ranked_bars
 from pricewise.operators import regression as R
 from pricewise.operators.sgd import linear_fit_sgd as _sgd
+from pricewise.session import cut_lineage
 from pricewise.sources.tables import read_price_lines
 
 P, T = R.DEFAULT_PERIOD, R.DEFAULT_TRAINING
@@ -77,9 +78,7 @@ def linear_fit_sgd(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _tree_rows(spark: SparkSession, tables_dir: str, model: str) -> DataFrame:
-    smp = _samples(spark, tables_dir)
-    preds = M.tree_predictions(smp)
-    return (preds.join(smp.select("ticker", "rn", "date"), ["ticker", "rn"])
+    return (M.tree_predictions(_samples(spark, tables_dir), (model,))
             .select("ticker", "rn", "date", "split", "label", F.col(model).alias("prediction")))
 
 
@@ -110,11 +109,9 @@ def best_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forecast_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scoring-window forecasts made by each ticker's winning model."""
-    smp = _samples(spark, tables_dir)
-    preds = M.all_predictions(smp)
+    preds = cut_lineage(M.all_predictions(_samples(spark, tables_dir)))
     best = M.best_models(M.model_scores(preds)).select("ticker", F.col("best_model").alias("model"))
-    scored = preds.where(F.col("split") == "score").join(best, ["ticker", "model"])
-    return (scored.join(smp.select("ticker", "rn", "date"), ["ticker", "rn"])
+    return (preds.where(F.col("split") == "score").join(best, ["ticker", "model"])
             .select("ticker", "rn", "date", F.col("label").alias("trueprice"),
                     F.col("prediction").alias("predictprice"), "model"))
 
@@ -133,7 +130,7 @@ def model_holdout_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     window closely but predict a constant outside its price range; this
     report shows what each choice costs on the bars that follow.
     """
-    preds = M.all_predictions(_samples(spark, tables_dir))
+    preds = cut_lineage(M.all_predictions(_samples(spark, tables_dir)))
     train = M.model_scores(preds).select("ticker", "model", F.col("rmse").alias("train_rmse"))
     return (M.holdout_scores(preds).join(train, ["ticker", "model"])
             .select("ticker", "model", "rmse", "mae", "n", "train_rmse"))

@@ -56,7 +56,7 @@ def all_pairs_similarity(spark: SparkSession, tables_dir: str) -> DataFrame:
     packed = packed_curves(spark, tables_dir).join(_listed(spark, tables_dir), "ticker", "left_semi")
     packed = cut_lineage(packed)
     blocks = block_count(packed.count(), TILE_SIZE)
-    return pair_measures(tile_pairs(packed, packed, blocks)).select(*REPORT_COLUMNS)
+    return pair_measures(tile_pairs(packed, packed, blocks, blocks)).select(*REPORT_COLUMNS)
 
 
 def recommend_all_targets(spark: SparkSession, tables_dir: str, number: int = DEFAULT_NUMBER,
@@ -64,7 +64,7 @@ def recommend_all_targets(spark: SparkSession, tables_dir: str, number: int = DE
     """The recommendation list of every usable listed ticker as target, in one run."""
     packed = cut_lineage(packed_curves(spark, tables_dir).join(_listed(spark, tables_dir), "ticker", "left_semi"))
     blocks = block_count(packed.count(), TILE_SIZE)
-    return recommend_many(packed, packed, blocks, number, limit)
+    return recommend_many(packed, packed, blocks, blocks, number, limit)
 
 
 def _requested(spark: SparkSession, tables_dir: str):
@@ -72,8 +72,8 @@ def _requested(spark: SparkSession, tables_dir: str):
     packed = packed_curves(spark, tables_dir)
     candidates = cut_lineage(packed.join(_listed(spark, tables_dir), "ticker", "left_semi"))
     targets = cut_lineage(packed.join(counts.select(F.col("q").alias("ticker")), "ticker", "left_semi"))
-    blocks = block_count(max(targets.count(), candidates.count()), TILE_SIZE)
-    recs = recommend_many(targets, candidates, blocks)
+    recs = recommend_many(targets, candidates, block_count(targets.count(), TILE_SIZE),
+                          block_count(candidates.count(), TILE_SIZE))
     return counts, packed, recs
 
 
@@ -166,8 +166,9 @@ def point_in_time_recommendations(spark: SparkSession, tables_dir: str, number:
     candidates = cut_lineage(day_curves.join(_listed(spark, tables_dir), "ticker", "left_semi"))
     wanted = reqs.select(F.col("target").alias("ticker"), F.col("as_of").alias("day")).distinct()
     targets = cut_lineage(day_curves.join(wanted, ["ticker", "day"], "left_semi"))
-    widest = candidates.groupBy("day").count().agg(F.max("count")).first()[0] or 0
-    recs = recommend_many(targets, candidates, block_count(widest, TILE_SIZE), number, limit, keys=("day",))
+    widest = [t.groupBy("day").count().agg(F.max("count")).first()[0] or 0 for t in (targets, candidates)]
+    recs = recommend_many(targets, candidates, *[block_count(n, TILE_SIZE) for n in widest], number, limit,
+                          keys=("day",))
     return (reqs.join(recs.withColumnRenamed("day", "as_of"), ["target", "as_of"])
             .select("request_id", "as_of", "target", "rank", "ticker", "ssd", "price_gap"))
 
