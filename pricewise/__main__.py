@@ -2,6 +2,7 @@
 
     python -m pricewise JOB TABLES_DIR [--out PATH] [--show N] [--set NAME=VALUE ...]
     python -m pricewise recommend_batch_job /data/tables --set target=QZX --show 10
+    python -m pricewise import_delivery /data/delivery --set tables_dir=/data/tables --set target=QZX
     spark-submit --py-files pricewise.zip pricewise/__main__.py model_scores hdfs:///data/tables --out hdfs:///out/scores
 
 The result is written as Parquet to ``--out`` (overwriting it), or its
@@ -16,7 +17,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from pricewise.plans import export, files, forecast, lookup, recommend, refresh, streams
+from pricewise.plans import delivery, export, files, forecast, lookup, recommend, refresh, streams
 from pricewise.session import configure
 
 MODULES = (files, recommend, lookup, forecast, export, refresh, streams)
@@ -24,7 +25,7 @@ MODULES = (files, recommend, lookup, forecast, export, refresh, streams)
 
 def available_jobs() -> dict:
     """Every public job function ``(spark, tables_dir, ...)`` of the plan modules, by name."""
-    jobs = {}
+    jobs = {"import_delivery": delivery.import_delivery}  # reads a folder of raw files instead of tables
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)

@@ -124,8 +124,7 @@ def ranked_bars(lines: DataFrame, depth: int | None = None) -> DataFrame:
 
     Columns: ``ticker, file_path, date, rn, open, high, low, close, volume,
     adj_close, n_bars``.  Prices are null unless finite; volume is null unless
-    a whole number.  With ``depth`` only bars ``rn <= depth`` are returned,
-    which lets Spark cut each ticker down to ``depth`` rows before shuffling.
+    a whole number.  With ``depth`` only bars ``rn <= depth`` are returned.
     Files with a bad or conflicting date give no rows.
     """
     return rank_dated(dated_lines(newest_data_lines(lines)), depth)

@@ -10,8 +10,7 @@ before the window).  Its curve holds, for ``rn = 1 .. L``::
     mean_close = mean of the L closes
 
 All per-ticker statistics are window aggregates over ``partitionBy(ticker)``,
-which reuse the partitioning of the recency window, so the whole curve
-builder shuffles only the newest ``L + 1`` bars of each ticker.
+which reuse the partitioning of the recency window and add no shuffle.
 """
 
 from __future__ import annotations

@@ -16,12 +16,15 @@ from pricewise.operators import requests as Q
 from pricewise.operators.approx import approx_top_k
 from pricewise.operators.bars import ranked_bars
 from pricewise.operators.curves import DEFAULT_LENGTH, pack_curves, return_curves
+from pricewise.operators.hindsight import recommendation_backtest as _backtest, window_returns
 from pricewise.operators.point_in_time import curves_as_of, first_ranks, utc_day
+from pricewise.operators.sessions import co_requested_tickers as _co_requested
 from pricewise.operators.similarity import (
     DEFAULT_LIMIT,
     DEFAULT_NUMBER,
     REPORT_COLUMNS,
     block_count,
+    calendar_aligned_report,
     pair_measures,
     recommend,
     recommend_many,
@@ -139,6 +142,26 @@ def shared_calendar_report(spark: SparkSession, tables_dir: str, target: str = D
             .select(F.lit(target).alias("target"), "ticker", "shared_dates", "same_position", "start_gap_days"))
 
 
+def calendar_aligned_similarity(spark: SparkSession, tables_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
+    """The similarity measures of every candidate, with curves paired by trading day and by rank."""
+    curves = cut_lineage(return_curves(read_price_lines(spark, tables_dir)))
+    return calendar_aligned_report(curves, _listed(spark, tables_dir), target)
+
+
+def recommendation_backtest(spark: SparkSession, tables_dir: str, number: int = DEFAULT_NUMBER,
+                            length: int = DEFAULT_LENGTH) -> DataFrame:
+    """How closely the tickers recommended ``length`` bars ago have followed their target since."""
+    bars = ranked_bars(read_price_lines(spark, tables_dir), depth=2 * length + 1)
+    returns = cut_lineage(window_returns(bars.join(_listed(spark, tables_dir), "ticker", "left_semi"), length))
+    return _backtest(returns, block_count(returns.count(), TILE_SIZE), number)
+
+
+def co_requested_tickers(spark: SparkSession, tables_dir: str, number: int = DEFAULT_NUMBER) -> DataFrame:
+    """For each ticker those that visitors look up in the same browser sessions."""
+    files = read_price_lines(spark, tables_dir).select(ticker_from_path("file_path").alias("ticker"))
+    return _co_requested(read_rec_requests(spark, tables_dir), files, number)
+
+
 def curve_alignment(spark: SparkSession, tables_dir: str, target: str = DEFAULT_TARGET) -> DataFrame:
     """Side-by-side curves of the target and each ticker recommended for it, by ``rn``."""
     curves = cut_lineage(return_curves(read_price_lines(spark, tables_dir)))

@@ -1,6 +1,6 @@
 """Reference SQL (DuckDB dialect) for the many-target and request jobs, used by tests."""
 
-from pricewise.plans.bars_sql import LISTED_CTE, curves_cte
+from pricewise.plans.bars_sql import LISTED_CTE, NEWEST_BARS_CTE, curves_cte
 
 _PAIRS = curves_cte(90) + LISTED_CTE + """
 , lc AS (SELECT * FROM curves WHERE ticker IN (SELECT ticker FROM listed))
@@ -126,3 +126,65 @@ POINT_IN_TIME_SQL = curves_cte(90).split("\n, chk AS (")[0] + LISTED_CTE + """
 SELECT req.request_id, req.as_of, req.q AS target, r.rank, r.ticker, r.ssd, r.price_gap
 FROM req JOIN recs r ON r.target = req.q AND r.day = req.as_of
 """
+
+
+def calendar_aligned_sql(target: str = "QZX") -> str:
+    """The similarity measures of one target with curves paired by date, beside those paired by rank."""
+    t = target.replace("'", "''")
+
+    def measures(prefix: str, by: str) -> str:
+        return f"""
+SELECT c.ticker, CAST(count(*) AS INTEGER) AS {prefix}n, round(sum((t.ratio - c.ratio) ^ 2), 5) AS {prefix}ssd,
+       round(sum((t.ratio_norm - c.ratio_norm) ^ 2), 5) AS {prefix}ssd_norm,
+       round(var_samp(t.ratio - c.ratio), 5) AS {prefix}diff_var,
+       round(var_samp(t.ratio_norm - c.ratio_norm), 5) AS {prefix}diff_var_norm,
+       abs(any_value(c.mean_close) - any_value(t.mean_close)) AS {prefix}price_gap
+FROM curves c JOIN tgt t USING ({by}) WHERE c.ticker <> '{t}' AND c.ticker IN (SELECT ticker FROM listed)
+GROUP BY c.ticker"""
+
+    return curves_cte(90) + LISTED_CTE + f"""
+, tgt AS (SELECT * FROM curves WHERE ticker = '{t}')
+, by_rank AS ({measures("", "rn")})
+, by_day AS ({measures("day_", "date")})
+SELECT '{t}' AS target, ticker, coalesce(day_n, 0) AS shared_days, day_ssd, day_ssd_norm, day_diff_var,
+       day_diff_var_norm, ssd, ssd_norm, diff_var, diff_var_norm, price_gap
+FROM by_rank LEFT JOIN by_day USING (ticker)
+"""
+
+
+# How tickers recommended from bars 91 to 180 have followed their target over bars 1 to 90.
+RECOMMENDATION_BACKTEST_SQL = NEWEST_BARS_CTE + LISTED_CTE + """
+, base AS (
+  SELECT ticker, max(CASE WHEN rn = 91 THEN close END) AS next_base, max(CASE WHEN rn = 181 THEN close END) AS past_base
+  FROM bars WHERE rn <= 181 AND ticker IN (SELECT ticker FROM listed) GROUP BY ticker HAVING count(close) = 181
+), ret AS (
+  SELECT ticker, rn, rn > 90 AS past, close / (CASE WHEN rn > 90 THEN past_base ELSE next_base END) - 1 AS ratio
+  FROM bars JOIN base USING (ticker) WHERE rn <= 180 AND next_base <> 0 AND past_base <> 0
+), pairs AS (
+  SELECT t.ticker AS target, c.ticker, round(sum(CASE WHEN t.past THEN (t.ratio - c.ratio) ^ 2 END), 5) AS past_ssd,
+         round(sum(CASE WHEN NOT t.past THEN (t.ratio - c.ratio) ^ 2 END), 5) AS next_ssd
+  FROM ret t JOIN ret c ON t.rn = c.rn AND t.ticker <> c.ticker GROUP BY t.ticker, c.ticker
+)
+SELECT target, ticker, past_ssd, next_ssd, rank() OVER (PARTITION BY target ORDER BY next_ssd) - 1 AS n_closer,
+       count(*) OVER (PARTITION BY target) AS n_candidates
+FROM pairs QUALIFY row_number() OVER (PARTITION BY target ORDER BY past_ssd, ticker) <= 6
+"""
+
+# The tickers whose browser sessions overlap most with those of each ticker.
+CO_REQUESTED_TICKERS_SQL = r"""
+WITH held AS (
+  SELECT DISTINCT session_id, q AS ticker FROM rec_requests
+  WHERE session_id IS NOT NULL AND q IN (
+    SELECT regexp_replace(regexp_extract(file_path, '([^/]*)$', 1), '\.csv$', '') FROM price_lines)
+), sizes AS (SELECT ticker, count(*) AS n FROM held GROUP BY ticker)
+, both_held AS (
+  SELECT t.ticker AS target, c.ticker, count(*) AS n_both
+  FROM held t JOIN held c ON t.session_id = c.session_id AND t.ticker <> c.ticker GROUP BY t.ticker, c.ticker
+), pairs AS (
+  SELECT b.*, t.n AS n_target, c.n AS n_ticker, n_both / (t.n + c.n - n_both) AS overlap
+  FROM both_held b JOIN sizes t ON t.ticker = b.target JOIN sizes c ON c.ticker = b.ticker
+)
+SELECT target, CAST(row_number() OVER (PARTITION BY target ORDER BY overlap DESC, ticker) AS INTEGER) AS rank,
+       ticker, n_both, n_target, n_ticker, overlap
+FROM pairs QUALIFY rank <= 6
+"""

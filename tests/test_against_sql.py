@@ -54,6 +54,9 @@ CASES = {
         [o.isoformat() for o in month_ends("2025-07", 12)])),
     "per_ticker_forecast_files": (export.per_ticker_forecast_files, forecast_sql.PER_TICKER_FORECAST_FILES_SQL),
     "point_in_time_recommendations": (lookup.point_in_time_recommendations, lookup_sql.POINT_IN_TIME_SQL),
+    "calendar_aligned_similarity": (lookup.calendar_aligned_similarity, lookup_sql.calendar_aligned_sql()),
+    "recommendation_backtest": (lookup.recommendation_backtest, lookup_sql.RECOMMENDATION_BACKTEST_SQL),
+    "co_requested_tickers": (lookup.co_requested_tickers, lookup_sql.CO_REQUESTED_TICKERS_SQL),
     "shortlist": (recommend.shortlist, bars_sql.shortlist_sql()),
     "curve_alignment": (lookup.curve_alignment, bars_sql.curve_alignment_sql()),
     "forecast_two_features": (forecast.forecast_two_features, forecast_sql.TWO_FEATURES_SQL),

@@ -7,6 +7,7 @@ import math
 import pytest
 from builders import price_file, write_tables
 from pricewise.operators import documents as D
+from pricewise.operators.similarity import calendar_aligned_report, tile_pairs
 from pricewise.plans import export, files, forecast, recommend
 
 
@@ -174,3 +175,26 @@ def test_upsert_of_same_documents_twice_is_stable(spark, ramp_tables, tmp_path):
     second = sorted(map(tuple, export.upsert_into_index(spark, docs, index, store).collect()))
     assert first == second and len(first) == 90
     assert [r[:-1] for r in second if r[-1] == "old"] == [(*old[:3], *old[3])]
+
+
+def test_curves_paired_by_trading_day_skip_a_missing_day(spark):
+    """A lacks the second day, so by rank its later days meet other days of T; B shares no day."""
+    days = {"T": ("2026-01-07", "2026-01-06", "2026-01-05"), "A": ("2026-01-07", "2026-01-05", "2026-01-02"),
+            "B": ("2025-01-07", "2025-01-06", "2025-01-05")}
+    ratios = {"T": (3.0, 2.0, 1.0), "A": (3.0, 1.0, 5.0), "B": (3.0, 2.0, 1.0)}
+    rows = [(t, i + 1, days[t][i], ratios[t][i], ratios[t][i], 10.0) for t in days for i in range(3)]
+    curves = spark.createDataFrame(rows, "ticker string, rn int, date string, ratio double, ratio_norm double, "
+                                         "mean_close double")
+    got = {r.ticker: r for r in calendar_aligned_report(curves, curves.select("ticker"), "T").collect()}
+    assert set(got) == {"A", "B"}
+    assert (got["A"].shared_days, got["A"].day_ssd, got["A"].day_diff_var, got["A"].ssd) == (2, 0.0, 0.0, 17.0)
+    assert (got["B"].shared_days, got["B"].day_ssd, got["B"].day_diff_var, got["B"].ssd) == (0, None, None, 0.0)
+
+
+@pytest.mark.parametrize("target_blocks,candidate_blocks", [(1, 5), (4, 1), (3, 2)])
+def test_tiles_hold_every_pair_once(spark, target_blocks, candidate_blocks):
+    tickers = [f"T{i}" for i in range(12)]
+    table = spark.createDataFrame([(t, 1.0) for t in tickers], "ticker string, value double")
+    pairs = tile_pairs(table.where("ticker < 'T2'"), table, target_blocks, candidate_blocks).collect()
+    few = [t for t in tickers if t < "T2"]
+    assert sorted((r.target, r.ticker) for r in pairs) == sorted((a, b) for a in few for b in tickers if a != b)
