@@ -198,3 +198,12 @@ def test_tiles_hold_every_pair_once(spark, target_blocks, candidate_blocks):
     pairs = tile_pairs(table.where("ticker < 'T2'"), table, target_blocks, candidate_blocks).collect()
     few = [t for t in tickers if t < "T2"]
     assert sorted((r.target, r.ticker) for r in pairs) == sorted((a, b) for a in few for b in tickers if a != b)
+
+
+def test_best_model_forecast_of_a_ramp_is_the_linear_one(spark, ramp_tables):
+    """Mid price is close - 1 throughout, so the line through the origin beats every stepwise model."""
+    train = range(20, 109)
+    slope = sum(x * (x - 1) for x in train) / sum(x * x for x in train)
+    rows = forecast.forecast_best_model(spark, ramp_tables).collect()
+    assert {r.model for r in rows} == {"lrm"} and len(rows) == 89
+    assert all(math.isclose(r.predictprice, slope * (r.trueprice + 1), rel_tol=1e-12) for r in rows)
