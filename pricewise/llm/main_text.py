@@ -25,8 +25,8 @@ from pricewise.llm.words import small_batches
 TOKEN = re.compile(
     r"<!--.*?(?:-->|\Z)|<(script|style|noscript|template|svg|iframe|object|select|textarea|title)\b.*?(?:</\1\s*>|\Z)"
     r"|<(/?)([a-z][a-z0-9:-]*)((?:[^>\"']|\"[^\"]*\"|'[^']*')*)>|<[!?/][^>]*>", re.I | re.S)
-ATTRIBUTE = re.compile(r"\b(?:class|id|role)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.I)
-HIDDEN = re.compile(r"\bhidden\b|display\s*:\s*none|aria-hidden\s*=\s*[\"']?true", re.I)
+ATTRIBUTE = re.compile(r"([^\s\"'>/=]+)(?:\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+))?")
+NOT_SHOWN = re.compile(r"(?:^|;)\s*display\s*:\s*none\b", re.I)
 WORD = re.compile(r"[a-z]+")
 BLOCK_TAGS = frozenset(
     "address article aside blockquote body button caption center dd details dialog div dl dt fieldset figcaption figure "
@@ -44,40 +44,73 @@ NEIGHBOURS, SIBLINGS = 0.4, 0.3
 
 
 class _Element:
-    """An open element: whether it or one around it speaks for content or for boilerplate."""
+    """An element of the page and what it says, by itself, about the text inside."""
 
-    __slots__ = ("tag", "content", "boilerplate", "link")
+    __slots__ = ("tag", "parent", "content", "boilerplate", "named", "link", "size", "wraps")
 
     def __init__(self, tag: str, attributes: str, parent: _Element | None):
-        names = {n for value in ATTRIBUTE.findall(attributes) for n in WORD.findall(value.lower())} if attributes else ()
+        given = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)} if attributes else {}
+        names = {n for key in ("class", "id", "role") if key in given for n in WORD.findall(given[key].lower())}
         inside = parent is not None and parent.content
-        self.tag = tag
+        self.tag, self.parent = tag, parent
         self.content = inside or tag in ("article", "main") or not CONTENT_NAMES.isdisjoint(names)
-        self.boilerplate = (parent is not None and parent.boilerplate or tag in BOILERPLATE_TAGS
-                            or not BOILERPLATE_NAMES.isdisjoint(names)
-                            or not inside and (tag == "header" or "header" in names)
-                            or bool(attributes) and HIDDEN.search(attributes) is not None)
+        self.boilerplate = (tag in BOILERPLATE_TAGS or not inside and tag == "header" or "hidden" in given
+                            or given.get("aria-hidden", "").strip().lower() == "true"
+                            or NOT_SHOWN.search(given.get("style", "")) is not None)
+        self.named = tag != "body" and (not BOILERPLATE_NAMES.isdisjoint(names) or not inside and "header" in names)
         self.link = tag == "a" or parent is not None and parent.link
+        self.size, self.wraps = 0, False
+
+    def enclosing(self) -> _Element:
+        """The innermost block-level element around this one."""
+        element = self.parent or self
+        while element.tag not in BLOCK_TAGS:
+            element = element.parent
+        return element
+
+
+def _settle(elements: list[_Element]) -> None:
+    """Pass boilerplate on to the elements inside, given all elements in the order of their start tags.
+
+    A layout name such as ``has-sidebar`` says nothing on an element around the
+    page's ``main`` or its longest ``article``.
+    """
+    for element in reversed(elements[1:]):
+        element.parent.size += element.size
+    articles = [e for e in elements if e.tag == "article" and not e.named]
+    for element in [e for e in elements if e.tag == "main"] + sorted(articles, key=lambda e: -e.size)[:1]:
+        while (element := element.parent) is not None and not element.wraps:
+            element.wraps = True
+    for element in elements[1:]:
+        element.boilerplate |= element.parent.boilerplate or element.named and not element.wraps
 
 
 class Block:
     """Text between two block-level tags."""
 
-    __slots__ = ("text", "linked", "parent", "score")
+    __slots__ = ("text", "linked", "element")
 
     def __init__(self, parts: list[str], linked: int, element: _Element):
         self.text = " ".join(html.unescape("".join(parts)).split())
-        self.linked, self.parent = linked, element
-        if self.text:
-            density = min(1.0, linked / len(self.text))
-            self.score = (0.8 * math.log1p(self.text.count(" ") + 1) - 1.5 + 3 * element.content
-                          - 9 * element.boilerplate - 4 * density)
+        self.linked, self.element = linked, element
+        element.size += len(self.text)
+
+    @property
+    def parent(self) -> _Element:
+        """The innermost block-level element around the text."""
+        return self.element if self.element.tag in BLOCK_TAGS else self.element.enclosing()
+
+    @property
+    def score(self) -> float:
+        density = min(1.0, self.linked / len(self.text))
+        return (0.8 * math.log1p(self.text.count(" ") + 1) - 1.5 + 3 * self.element.content
+                - 9 * self.element.boilerplate - 4 * density)
 
 
 def blocks(page: str) -> list[Block]:
     """The non-empty blocks of a page in order."""
     root = _Element("html", "", None)
-    stack, found, parts, linked, at = [root], [], [], 0, 0
+    stack, elements, found, parts, linked, at = [root], [root], [], [], 0, 0
 
     def end_block() -> None:
         nonlocal parts, linked
@@ -113,9 +146,11 @@ def blocks(page: str) -> list[Block]:
                     if stack[i].tag in BLOCK_TAGS:
                         break
             stack.append(_Element(tag, token[4], stack[-1]))
+            elements.append(stack[-1])
     if at < len(page):
         parts.append(page[at:])
     end_block()
+    _settle(elements)
     return found
 
 
@@ -152,17 +187,19 @@ def minimum_cut(scores: list[float], edges: list[tuple[int, int, float]]) -> lis
 def main_text(page: str | None) -> str:
     """The content blocks of a page, one to a line."""
     found = blocks(page or "")
-    if not any(b.score > 0 for b in found):
+    scores = [b.score for b in found]
+    if not any(score > 0 for score in scores):
         return ""
     edges, last = [], {}
     for i, block in enumerate(found):
         if i:
             edges.append((i - 1, i, NEIGHBOURS))
-        if id(block.parent) in last:
-            edges.append((last[id(block.parent)], i, SIBLINGS))
-        last[id(block.parent)] = i
+        parent = id(block.parent)
+        if parent in last:
+            edges.append((last[parent], i, SIBLINGS))
+        last[parent] = i
     # The classifier's costs are -log of its probabilities; their difference is the score itself.
-    labels = minimum_cut([b.score for b in found], edges)
+    labels = minimum_cut(scores, edges)
     return "\n".join(b.text for b, content in zip(found, labels) if content)
 
 

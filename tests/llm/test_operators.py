@@ -110,6 +110,17 @@ def test_main_text():
     assert main_text.main_text(None) == main_text.main_text("") == ""
 
 
+def test_main_text_under_wrappers():
+    text = "This article has enough words to be kept as content."
+    for wrapper in ("div class='overflow-hidden'", "div style='overflow:hidden'", "div aria-hidden=false", "div class=has-sidebar",
+                    "body class='comments-open'"):
+        assert main_text.main_text(f"<{wrapper}><article><p>{text}</p></article>") == text
+    for wrapper in ("div hidden", "div style='color:red; display: none'", "div aria-hidden='true'"):
+        assert main_text.main_text(f"<{wrapper}><article><p>{text}</p></article>") == ""
+    related = "<div class=related><article><p>Another story that you may like</article></div>"
+    assert main_text.main_text(f"<div class=has-sidebar><article><p>{text}</article>{related}</div>") == text
+
+
 def test_toxicity(spark):
     machine = toxicity.Lexicon().automaton()
     hits = lambda text: toxicity.figures(text, machine)[0] > 0
