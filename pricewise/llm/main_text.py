@@ -46,7 +46,7 @@ NEIGHBOURS, SIBLINGS = 0.4, 0.3
 class _Element:
     """An element of the page and what it says, by itself, about the text inside."""
 
-    __slots__ = ("tag", "parent", "content", "boilerplate", "named", "link", "size", "wraps")
+    __slots__ = ("tag", "parent", "content", "boilerplate", "named", "link", "size", "wraps", "divided")
 
     def __init__(self, tag: str, attributes: str, parent: _Element | None):
         given = {name.lower(): value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes)} if attributes else {}
@@ -59,7 +59,7 @@ class _Element:
                             or NOT_SHOWN.search(given.get("style", "")) is not None)
         self.named = tag != "body" and (not BOILERPLATE_NAMES.isdisjoint(names) or not inside and "header" in names)
         self.link = tag == "a" or parent is not None and parent.link
-        self.size, self.wraps = 0, False
+        self.size, self.wraps, self.divided = 0, False, False
 
     def enclosing(self) -> _Element:
         """The innermost block-level element around this one."""
@@ -97,8 +97,8 @@ class Block:
 
     @property
     def parent(self) -> _Element:
-        """The innermost block-level element around the text."""
-        return self.element if self.element.tag in BLOCK_TAGS else self.element.enclosing()
+        """The element whose blocks are this one's siblings."""
+        return self.element if self.element.divided else self.element.enclosing()
 
     @property
     def score(self) -> float:
@@ -147,6 +147,8 @@ def blocks(page: str) -> list[Block]:
                         break
             stack.append(_Element(tag, token[4], stack[-1]))
             elements.append(stack[-1])
+            if tag in BLOCK_TAGS:
+                stack[-1].enclosing().divided = True
     if at < len(page):
         parts.append(page[at:])
     end_block()

@@ -121,6 +121,12 @@ def test_main_text_under_wrappers():
     assert main_text.main_text(f"<div class=has-sidebar><article><p>{text}</article>{related}</div>") == text
 
 
+def test_main_text_joins_siblings():
+    long = " ".join(["A paragraph of the page with quite a number of words in it, all of them content."] * 3)
+    page = f"<nav><a href=x>Home</a></nav><div><h2>How we did it</h2><p>{long}</p><p>Indeed.</p><p>{long}</p></div>"
+    assert main_text.main_text(page) == f"How we did it\n{long}\nIndeed.\n{long}"
+
+
 def test_toxicity(spark):
     machine = toxicity.Lexicon().automaton()
     hits = lambda text: toxicity.figures(text, machine)[0] > 0
