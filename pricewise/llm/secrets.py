@@ -2,11 +2,10 @@
 
 Candidates are found by pattern: assignments to a password-like name, access key
 ids, long hexadecimal runs, and bare tokens that mix digits, capitals and small
-letters.  The hash of each candidate's value is then counted over the corpus by
-distinct owners and distinct repositories.  A value under several owners is a
-copied example, and so is one in more than ``most_repositories`` repositories of
-one owner; the others look live.  Bare tokens are
-reported only if they look live.  All of it is DataFrame expressions.
+letters.  The hash of each candidate's value is then looked up over the whole
+corpus: a value under several owners is a copied example, one under a single
+owner looks live, however many documents or copies of them hold it.  Bare tokens
+are reported only if they look live.  All of it is DataFrame expressions.
 
 Defined cases: a null text is empty; a null owner counts as one owner; repeated
 rows are reported each.
@@ -56,8 +55,7 @@ def candidates(text: Column) -> tuple[Column, Column]:
     return known, _spans(text, BARE, "bare", whole, 24)
 
 
-def owned_secrets(documents: DataFrame, keep: list[str], owner: str = "source", repository: str = "doc_id",
-                  text: str = "text", most_repositories: int = 20) -> DataFrame:
+def owned_secrets(documents: DataFrame, keep: list[str], owner: str = "source", text: str = "text") -> DataFrame:
     """The columns ``keep`` of every document and ``spans``, an array in order of start.
 
     Each span has ``start``, ``end`` (code points, end exclusive), ``kind`` and
@@ -67,17 +65,14 @@ def owned_secrets(documents: DataFrame, keep: list[str], owner: str = "source",
     known, bare = candidates(F.col("text"))
     rows = saved(documents.select(*[documents[c].alias(n) for c, n in zip(keep, names)],
                                   F.coalesce(documents[owner].cast("string"), F.lit("")).alias("owner"),
-                                  F.xxhash64(documents[repository]).alias("repository"),
                                   F.coalesce(documents[text], F.lit("")).alias("text"))
-                 .select(*names, "owner", "repository", known.alias("known"), bare.alias("bare"))
-                 .select(*names, "owner", "repository", F.concat("known", F.filter("bare", lambda b: ~F.exists(
+                 .select(*names, "owner", known.alias("known"), bare.alias("bare"))
+                 .select(*names, "owner", F.concat("known", F.filter("bare", lambda b: ~F.exists(
                      "known", lambda k: (k["start"] < b["end"]) & (b["start"] < k["end"])))).alias("found"))
                  .withColumn("row", F.monotonically_increasing_id()), "secrets")
-    spans = rows.select("row", "owner", "repository", F.explode("found").alias("span"))
-    live = (F.count_if(F.col("repositories") > 0) == 1) & (F.sum("repositories") <= most_repositories)
-    owners = (spans.select(F.col("span.value").alias("value"), "owner", "repository").distinct()
-              .groupBy("value", "owner").agg(F.count(F.lit(1)).alias("repositories"))
-              .groupBy("value").agg(live.alias("live")))
+    spans = rows.select("row", "owner", F.explode("found").alias("span"))
+    owners = (spans.select(F.col("span.value").alias("value"), "owner").distinct()
+              .groupBy("value").agg((F.count(F.lit(1)) == 1).alias("live")))
     judged = (spans.withColumn("value", F.col("span.value")).join(owners, "value")
               .where("span.kind <> 'bare' OR live").groupBy("row")
               .agg(F.array_sort(F.collect_list(F.struct("span.start", "span.rank", "span.kind", "span.end",

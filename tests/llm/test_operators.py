@@ -93,6 +93,14 @@ def test_secrets_by_owner(spark):
     assert [s["live"] for s in found[3]] == [True] and [s["kind"] for s in found[4]] == ["access"] and found[5] == []
 
 
+def test_secrets_in_copies_of_one_document(spark):
+    # The token is made up for this test.
+    text = "use Zx81Qw90Er72Ty63Ui54Op45As"
+    rows = spark.range(30).selectExpr("id AS doc_id", f"'{text}' AS text", "'a' AS source")
+    found = secrets.owned_secrets(rows, ["doc_id"]).collect()
+    assert len(found) == 30 and all([(s["kind"], s["live"]) for s in r["spans"]] == [("bare", True)] for r in found)
+
+
 def test_personal_data():
     text = "mail a.b@c.example or 10.0.0.256 10.0.0.25, card 4111 1111 1111 1111, +1 (212) 555-0100"
     assert [(personal_data.KINDS[k], text[a:b]) for a, k, b in personal_data.patterned(text)] == [
