@@ -6,12 +6,16 @@ characters per token, the share of tokens that are only parts of a character,
 and the entropy of the tokens.  Junk such as word lists, capitals, markup and
 text in a wrong encoding tokenises differently from prose of the same language
 and length.  So each figure has a band per language and length, its median
-plus and minus ``width`` robust standard deviations over all texts there, and a
-text outside one of its bands is rejected.
+plus and minus ``width`` robust standard deviations over the different texts
+there, and a text outside one of its bands is rejected.  No band is narrower than
+``LEAST_REACH``, so texts that agree exactly still show up an outlier.
+
+Where fewer than ``least_texts`` texts share a language and length, the band is
+that of the neighbouring lengths too, else of the language, else of scripts with
+as many bytes a character, and at last of the whole corpus.
 
 Defined cases: a null or empty text has no words and fails the simple rules;
-texts without a language share bands; a language and length with fewer than
-``least_texts`` texts, or without any spread, rejects nothing.
+texts without a language share bands; copies of a text count once.
 """
 
 from __future__ import annotations
@@ -20,7 +24,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewise.llm.storage import saved
@@ -31,6 +35,8 @@ WINDOW = 5
 SYMBOLS = "#*$%&|<>"
 SPACES = " \t\n\v\f\r"
 FIGURES = ("chars_per_token", "partial_share", "entropy")
+CORPUS = 4
+LEAST_REACH = {"chars_per_token": 0.1, "partial_share": 0.02, "entropy": 0.1}
 MEASURES = ("n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, "
             "n_tokens long, chars_per_token double, partial_share double, entropy double")
 
@@ -91,29 +97,46 @@ def measured(documents: DataFrame, vocabulary: str, keep: list[str], text: str =
     return given.mapInArrow(_measures(vocabulary), f"{schema}, {MEASURES}")
 
 
+def _pools(neighbours: tuple[int, ...]) -> Column:
+    """The groups of texts that a text belongs to, from its own language and length up to the corpus."""
+    pool = lambda level, group, size: F.struct(F.lit(level).alias("_level"), group.cast("string").alias("_group"),
+                                               size.cast("int").alias("_size"))
+    language, length, every = F.col("_language"), F.col("_length"), F.lit(-1)
+    return F.array(pool(0, language, length), *[pool(1, language, length + n) for n in neighbours],
+                   pool(2, language, every), pool(3, F.col("_script"), every), pool(CORPUS, F.lit(""), every))
+
+
 def judged(documents: DataFrame, vocabulary: str, keep: list[str], language: str = "lang", text: str = "text",
            width: float = 6.0, least_texts: int = 100) -> DataFrame:
     """``measured`` with ``base_failed`` (the simple rules) and ``kept`` (all rules).
 
     ``keep`` names the columns to return with the measures, ``language`` among them.
     """
-    length = F.floor(F.log2(F.greatest("n_tokens", F.lit(1))))
-    rows = saved(measured(documents, vocabulary, keep, text)
+    length = F.floor(F.log2(F.greatest("n_tokens", F.lit(1)))).cast("int")
+    script = F.coalesce(F.round(F.try_divide(F.octet_length(documents[text]), F.length(documents[text]))), F.lit(1)).cast("int")
+    rows = saved(measured(documents.withColumns({"_text": F.xxhash64(documents[text]), "_script": script}), vocabulary,
+                          [*keep, "_text", "_script"], text)
                  .withColumn("_language", F.coalesce(F.col(language), F.lit(""))).withColumn("_length", length),
                  "fertility")
-    place = ["_language", "_length"]
-    medians = rows.groupBy(*place).agg(
+    place, pool = ["_language", "_length", "_script"], ["_level", "_group", "_size"]
+    different = rows.select("_text", *place, *FIGURES).dropDuplicates(["_text", "_language"])
+    members = different.select(F.inline(_pools(neighbours=(-1, 0, 1))), *FIGURES)
+    medians = members.groupBy(*pool).agg(
         F.count(F.lit(1)).alias("_texts"), *[F.percentile_approx(f, 0.5, 2000).alias(f"_mid_{f}") for f in FIGURES])
-    spreads = rows.join(medians, place).groupBy(*place).agg(
+    spreads = members.join(F.broadcast(medians), pool).groupBy(*pool).agg(
         *[F.percentile_approx(F.abs(F.col(f) - F.col(f"_mid_{f}")), 0.5, 2000).alias(f"_spread_{f}") for f in FIGURES])
-    bands = medians.join(spreads, place)
+    figures = [f"_{kind}_{f}" for kind in ("mid", "spread") for f in FIGURES]
+    bands = (rows.select(*place).distinct().select(*place, F.inline(_pools(neighbours=(0,))))
+             .join(medians.join(spreads, pool), pool)
+             .where((F.col("_texts") >= least_texts) | (F.col("_level") == CORPUS))
+             .groupBy(*place).agg(F.min(F.struct("_level", *figures)).alias("_band")).select(*place, "_band.*"))
     outside = F.lit(False)
     for f in FIGURES:
         # 1.4826 median deviations are one standard deviation of a normal distribution
-        reach = F.col(f"_spread_{f}") * 1.4826 * width
-        outside = outside | ((F.col(f"_spread_{f}") > 0) & (F.abs(F.col(f) - F.col(f"_mid_{f}")) > reach))
+        reach = F.greatest(F.col(f"_spread_{f}") * 1.4826 * width, F.lit(LEAST_REACH[f]))
+        outside = outside | (F.abs(F.col(f) - F.col(f"_mid_{f}")) > reach)
     failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
-    return (rows.join(bands, place, "left")
+    return (rows.join(F.broadcast(bands), place)
             .withColumn("base_failed", failed)
-            .withColumn("kept", ~failed & ~((F.col("_texts") >= least_texts) & outside))
+            .withColumn("kept", ~failed & ~outside)
             .select(*keep, *[c.split()[0] for c in MEASURES.split(", ")], "base_failed", "kept"))

@@ -175,6 +175,28 @@ def test_quality_counts(documents):
         assert r["base_failed"] == (len(found) < 10 or 5 * len(repeated) > len(found)) == (not r["kept"])
 
 
+def prose(seed):
+    known = ("the committee met again on Tuesday and agreed to publish its report before end of month while other members "
+             "asked for more time because several towns had not yet sent any figures about water roads schools or new houses").split()
+    return " ".join(random.Random(seed).choices(known, k=60))
+
+
+# A text made up of characters that the tokeniser cuts into parts.
+ODD_TEXT = " ".join(chr(0x13000 + i) + chr(0x12000 + i) for i in range(40))
+
+
+def test_quality_bands_with_many_copies(spark):
+    rows = [(i, prose(max(0, i - 199)), "en") for i in range(230)] + [(230, ODD_TEXT, "en")]
+    found = fertility.judged(spark.createDataFrame(rows, "doc_id long, text string, lang string"), VOCABULARY, ["doc_id", "lang"])
+    assert [r["doc_id"] for r in found.where("NOT kept AND NOT base_failed").collect()] == [230]
+
+
+def test_quality_judges_rare_languages(spark):
+    rows = [(i, prose(i), "en") for i in range(30)] + [(30, ODD_TEXT, "xx"), (31, prose(31), "yy")]
+    found = fertility.judged(spark.createDataFrame(rows, "doc_id long, text string, lang string"), VOCABULARY, ["doc_id", "lang"])
+    assert [r["doc_id"] for r in found.where("NOT kept AND NOT base_failed").collect()] == [30]
+
+
 def test_empty_tables(spark):
     empty = spark.createDataFrame([], SCHEMA)
     items = spark.createDataFrame([], "item_id long, text string")
