@@ -1,9 +1,9 @@
 """Removal of lines that a corpus repeats, word for word or within a few edits.
 
-Lines of ``EXACT_LENGTH`` characters or more are compared exactly, those of
-``EDIT_LENGTH`` or more also by edit distance.  Of equal lines the first stays,
-in the order of the documents' hashes; of similar lines the one whose first
-place comes first.  Shorter lines are left alone.
+All lines are compared exactly, those of ``EDIT_LENGTH`` characters or more also
+by edit distance.  Of equal lines the first stays, in the order of the documents'
+hashes; of similar lines the one whose first place comes first.  Blank lines are
+left alone.
 
 Similar lines are found by a segment-partition join: a line within ``distance``
 edits of another holds one of its ``distance + 1`` segments unchanged, shifted by
@@ -28,8 +28,7 @@ from pyspark.sql import functions as F
 from pricewise.llm.storage import saved, small_side
 from pricewise.llm.words import small_batches
 
-EXACT_LENGTH = 20
-EDIT_LENGTH = 40
+EDIT_LENGTH = 20
 DISTANCE = 1
 
 
@@ -153,7 +152,7 @@ def similar_lines(documents: DataFrame, text: str = "text", distance: int = DIST
 def repeated_lines(documents: DataFrame, id: str = "doc_id", text: str = "text", distance: int = DISTANCE) -> DataFrame:
     """``document`` (hash of id and text) and ``gone``, the numbers of its lines to remove."""
     places = (documents.select(_document(documents, id, text).alias("document"), F.posexplode(F.split(text, "\n")).alias("i", "text"))
-              .where(F.length("text") >= EXACT_LENGTH).select("document", "i", F.xxhash64("text").alias("line")))
+              .where(F.trim("text") != "").select("document", "i", F.xxhash64("text").alias("line")))
     first = saved(places.groupBy("line").agg(F.min(F.struct("document", "i")).alias("first"), F.count(F.lit(1)).alias("n")),
                   "first-lines")
     pairs = saved(similar_lines(documents, text, distance), "similar-lines")

@@ -73,6 +73,13 @@ def test_edit_distance_and_lines(spark):
     assert [cut[i]["lines_removed"] for i in (3, 4, 5)] == [0, 0, 0] and cut[3]["text"] is None
 
 
+def test_short_lines_are_compared(spark):
+    rows = spark.createDataFrame([(1, "Read more\n\nfirst"), (2, "Read more\n\nsecond"), (3, "Share this page with us"),
+                                  (4, "Share this page with us!")], "doc_id long, text string")
+    cut = {r["doc_id"]: r["lines_removed"] for r in line_dedup.without_repeated_lines(rows).collect()}
+    assert cut[1] + cut[2] == 1 and cut[3] + cut[4] == 1
+
+
 def test_contamination_matches_brute_force(spark):
     item, short = " ".join(words(7, 20)), "Only, Three words"
     texts = [item.upper() + " and more", " ".join(words(8, 300)) + " " + item[:80], "x only three WORDS y", None, "", "clean text"]
