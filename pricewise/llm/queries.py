@@ -5,8 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from pricewise.llm import (decontamination, fertility, line_dedup, main_text, near_duplicates, packing, personal_data,
-                           repeated_passages, secrets, toxicity)
+from pricewise.llm import (decontamination, fertility, line_dedup, main_text, mixing, near_duplicates, packing,
+                           personal_data, repeated_passages, search, secrets, toxicity, whitening)
 from pricewise.llm.storage import text_key
 from pricewise.llm.tokens import vocabulary_path
 
@@ -102,3 +102,20 @@ def personal_data_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
     count = lambda kind: F.size(F.filter("base", lambda s: s["kind"] == kind)).cast("long")
     return found.select("doc_id", *[count(k).alias(f"n_{k}") for k in personal_data.KINDS],
                         F.sha2(_listed(F.col("base")), 256).alias("base_sha256"), _listed(F.col("spans")).alias("spans"))
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four strongest whitened components of every embedding."""
+    return whitening.whitened(_table(spark, tables_dir, "embeddings"), ["vec_id"])
+
+
+def benchmark_search(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 20 documents that match each benchmark item best."""
+    found = search.ranked(search.word_counts(_table(spark, tables_dir, "documents"), "doc_id"),
+                          search.word_counts(_table(spark, tables_dir, "benchmark"), "item_id"))
+    return found.select(F.col("query_id").alias("item_id"), "rank", F.col("id").alias("doc_id"), "score")
+
+
+def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document a mix takes that gives the sources their target shares."""
+    return mixing.mixed(_table(spark, tables_dir, "documents")).drop("source")
