@@ -17,10 +17,10 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from pricewise.plans import delivery, export, files, forecast, lookup, recommend, refresh, streams
+from pricewise.plans import delivery, export, files, forecast, lookup, recommend, refresh, saved_models, streams
 from pricewise.session import configure
 
-MODULES = (files, recommend, lookup, forecast, export, refresh, streams)
+MODULES = (files, recommend, lookup, forecast, export, refresh, saved_models, streams)
 
 
 def available_jobs() -> dict:

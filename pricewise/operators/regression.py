@@ -30,19 +30,31 @@ DEFAULT_PERIOD = 90
 DEFAULT_TRAINING = 90
 
 
-def regression_bars(lines: DataFrame, period: int = DEFAULT_PERIOD,
-                    training: int = DEFAULT_TRAINING) -> DataFrame:
-    """The newest ``p + t + 1`` bars of every ticker usable for regression."""
+def usable_bars(bars: DataFrame, period: int = DEFAULT_PERIOD, training: int = DEFAULT_TRAINING) -> DataFrame:
+    """The newest ``p + t + 1`` of ranked bars, without tickers that have fewer or lack a price among them."""
     depth = period + training + 1
     by_ticker = Window.partitionBy("ticker")
     bad = F.count_if(F.col("rn").between(2, depth)
                      & (F.col("open").isNull() | F.col("close").isNull())).over(by_ticker)
-    return (ranked_bars(lines, depth=depth)
-            .withColumn("n_bad_price", bad)
+    return (bars.where(F.col("rn") <= depth).withColumn("n_bad_price", bad)
             .where((F.col("n_bars") >= depth) & (F.col("n_bad_price") == 0))
             .drop("n_bad_price"))
 
 
+def regression_bars(lines: DataFrame, period: int = DEFAULT_PERIOD,
+                    training: int = DEFAULT_TRAINING) -> DataFrame:
+    """The newest ``p + t + 1`` bars of every ticker usable for regression."""
+    return usable_bars(ranked_bars(lines, depth=period + training + 1), period, training)
+
+
+def bars_until(bars: DataFrame, last_day: str) -> DataFrame:
+    """The bars known at the end of ``last_day`` (``yyyy-mm-dd``), ranked and counted anew."""
+    by_ticker = Window.partitionBy("ticker")
+    return (bars.where(F.col("date") <= F.lit(last_day).cast("date"))
+            .withColumn("rn", F.row_number().over(by_ticker.orderBy(F.desc("date"))))
+            .withColumn("n_bars", F.count(F.lit(1)).over(by_ticker)))
+
+
 def split_of(period: int, training: int) -> Column:
     rn = F.col("rn")
     return (F.when(rn.between(period + 2, period + training), F.lit("train"))

@@ -78,8 +78,8 @@ def linear_fit_sgd(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _tree_rows(spark: SparkSession, tables_dir: str, model: str) -> DataFrame:
-    return (M.tree_predictions(_samples(spark, tables_dir), (model,))
-            .select("ticker", "rn", "date", "split", "label", F.col(model).alias("prediction")))
+    return (M.all_predictions(cut_lineage(_samples(spark, tables_dir)), (model,)).where(F.col("model") == model)
+            .drop("model"))
 
 
 def tree_fits(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -99,7 +99,7 @@ def boosted_fits(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Training RMSE of the four regressors for every usable ticker."""
-    return M.model_scores(M.all_predictions(_samples(spark, tables_dir)))
+    return M.model_scores(M.all_predictions(cut_lineage(_samples(spark, tables_dir))))
 
 
 def best_models(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -109,7 +109,7 @@ def best_models(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def forecast_best_model(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Scoring-window forecasts made by each ticker's winning model."""
-    preds = cut_lineage(M.all_predictions(_samples(spark, tables_dir)))
+    preds = cut_lineage(M.all_predictions(cut_lineage(_samples(spark, tables_dir))))
     best = M.best_models(M.model_scores(preds)).select("ticker", F.col("best_model").alias("model"))
     return (preds.where(F.col("split") == "score").join(best, ["ticker", "model"])
             .select("ticker", "rn", "date", F.col("label").alias("trueprice"),
@@ -130,7 +130,7 @@ def model_holdout_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     window closely but predict a constant outside its price range; this
     report shows what each choice costs on the bars that follow.
     """
-    preds = cut_lineage(M.all_predictions(_samples(spark, tables_dir)))
+    preds = cut_lineage(M.all_predictions(cut_lineage(_samples(spark, tables_dir))))
     train = M.model_scores(preds).select("ticker", "model", F.col("rmse").alias("train_rmse"))
     return (M.holdout_scores(preds).join(train, ["ticker", "model"])
             .select("ticker", "model", "rmse", "mae", "n", "train_rmse"))
