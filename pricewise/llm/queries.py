@@ -78,7 +78,7 @@ def _held_out(id: Column) -> Column:
 def toxicity_lexicon(documents: DataFrame, labels: DataFrame) -> toxicity.Lexicon:
     """A lexicon fitted to the labelled documents that are not held out."""
     known = labels.where(~_held_out(F.col("doc_id")) & F.col("toxic").isNotNull()).select("doc_id", "toxic")
-    return toxicity.fit(documents.select("doc_id", "text").join(known, "doc_id"), "doc_id")
+    return toxicity.fit(documents, known, "doc_id")
 
 
 def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:

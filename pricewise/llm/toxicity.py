@@ -8,16 +8,20 @@ and a logistic curve turns both figures into a score.
 
 The lexicon starts from ``BASE_TERMS`` and is extended from labelled texts: word
 beginnings that occur in toxic texts and hardly in others, chosen one by one by
-how many toxic texts they explain that no chosen term does.  At most
+how many toxic texts they explain that no chosen term does.  A term that ends in
+``+`` only counts where a text repeats it, as toxic texts dwell on words that
+others use in passing.  A term weighs the
+logarithm of how much more often toxic texts hold it than others.  At most
 ``most_texts`` labelled texts of each label are used, the first by hash of their
 key, so fitting costs the same for every corpus; scoring reads all texts whole.
 
 Defined cases: a null or empty text has no hits; without labels of both kinds the
-base terms and default weights are used.
+base terms and default weights are used; a text labelled both ways counts as toxic.
 """
 
 from __future__ import annotations
 
+import heapq
 import re
 from collections import Counter
 from collections.abc import Iterator
@@ -39,12 +43,14 @@ LOOK_ALIKES = str.maketrans("абвеёзіїјкмнопрстухуѕԁɡαε
                             "abbeeeiijkmhonpctyxysdgaeiknoptuxoieastasi")
 PUNCTUATION = str.maketrans(dict.fromkeys("\t\n\v\f\r\"#%&'()*+,-./:;<=>?[\\]^_`{|}~¡¿«»“”„‘’–—…", " "))
 FOLDS = PUNCTUATION | LOOK_ALIKES
+EXCLAMATION = re.compile(r"!+(?!\w)")  # elsewhere the sign stands for a letter
 STEMS = (4, 5, 6, 7)
+REPEATED = 3
 
 
 def folded(text: str) -> str:
-    """Words of look-alike-free small letters between single marks of space, with one at either end."""
-    return f" {text.lower().translate(FOLDS)} "
+    """Words of look-alike-free small letters between marks of space, with one at either end."""
+    return f" {EXCLAMATION.sub(' ', text.lower()).translate(FOLDS)} "
 
 
 @dataclass
@@ -57,10 +63,11 @@ class Lexicon:
 
     def automaton(self) -> ahocorasick.Automaton:
         machine = ahocorasick.Automaton()
-        for term, weight in self.terms.items():
-            machine.add_word(f" {term}", (len(term), weight))
+        for term in {term.removesuffix("+") for term in self.terms}:
+            once = self.terms.get(term, 0.0)
+            machine.add_word(f" {term}", (len(term), term, once, once + self.terms.get(f"{term}+", 0.0)))
         for phrase in self.exceptions:
-            machine.add_word(f" {phrase} ", (len(phrase) + 1, 0.0))
+            machine.add_word(f" {phrase} ", (len(phrase) + 1, "", 0.0, 0.0))
         machine.make_automaton()
         return machine
 
@@ -69,9 +76,10 @@ def figures(text: str, machine: ahocorasick.Automaton) -> tuple[float, float]:
     """Log of the summed weights of a text's hits, and log of that sum per hundred words."""
     text = folded(text)
     hits, excused = [], []
-    for end, (length, weight) in machine.iter(text):
-        (hits if weight else excused).append((end - length, end, weight))
-    total = sum(w for start, end, w in hits if not any(a <= start and end <= b for a, b, _ in excused))
+    for end, (length, *entry) in machine.iter(text):
+        (hits if entry[0] else excused).append((end - length, end, tuple(entry)))
+    counts = Counter(entry for start, end, entry in hits if not any(a <= start and end <= b for a, b, _ in excused))
+    total = sum(n * (often if n >= REPEATED else once) for (_, once, often), n in counts.items())
     return np.log1p(total), np.log1p(100 * total / (text.count(" ") + 1))
 
 
@@ -80,9 +88,12 @@ def score(values: np.ndarray, curve: tuple[float, float, float]) -> np.ndarray:
 
 
 def text_terms(text: str) -> set[str]:
-    """The words of a folded text and their beginnings."""
-    words = set(re.findall(r"[^\W\d_]{3,40}", folded(text)))
-    return words | {w[:n] for w in words for n in STEMS if len(w) > n}
+    """The words of a folded text and their beginnings, those that it repeats also with a ``+``."""
+    counts = Counter()
+    for word, n in Counter(re.findall(r"[^\W\d_]{3,40}", folded(text))).items():
+        for term in {word, *(word[:size] for size in STEMS)}:
+            counts[term] += n
+    return counts.keys() | {f"{term}+" for term, n in counts.items() if n >= REPEATED}
 
 
 def _term_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -106,21 +117,30 @@ def _held_terms(wanted: list[str]):
     return run
 
 
-def chosen_terms(labels: np.ndarray, held: list[list[int]], count: int) -> list[int]:
-    """Greedy cover of the toxic texts by terms that clean texts hardly hold."""
+def chosen_terms(labels: np.ndarray, held: list[list[int]], count: int) -> dict[int, float]:
+    """Greedy cover of the toxic texts by terms that clean texts hardly hold, with the weight of each.
+
+    What a term explains can only shrink as others are chosen, so only the term on top is counted anew.
+    """
     texts = [set() for _ in range(count)]
     for i, terms in enumerate(held):
         for t in terms:
             texts[t].add(i)
     toxic = set(np.flatnonzero(labels).tolist())
     clean = [len(t - toxic) for t in texts]
-    open_texts, chosen, least = set(toxic), [], max(3, len(toxic) // 500)
-    while open_texts:
-        gains = [len(t & open_texts) - 20 * c for t, c in zip(texts, clean)]
-        best = int(np.argmax(gains)) if gains else -1
-        if best < 0 or gains[best] < least:
-            break
-        chosen.append(best)
+    open_texts, chosen, least = set(toxic), {}, max(3, len(toxic) // 500)
+    queue = [(20 * c - len(t & open_texts), i) for i, (t, c) in enumerate(zip(texts, clean))]
+    heapq.heapify(queue)
+    while queue and -queue[0][0] >= least:
+        known, best = queue[0]
+        now = 20 * clean[best] - len(texts[best] & open_texts)
+        if now > known:
+            heapq.heapreplace(queue, (now, best))
+            continue
+        heapq.heappop(queue)
+        share = lambda hits, of: (hits + 0.5) / (of + 1)
+        chosen[best] = float(np.log(share(len(texts[best]) - clean[best], len(toxic))
+                                    / share(clean[best], len(labels) - len(toxic))))
         open_texts -= texts[best]
     return chosen
 
@@ -134,25 +154,30 @@ def fitted_curve(values: np.ndarray, labels: np.ndarray) -> tuple[float, float,
     return tuple(curve.tolist())
 
 
-def fit(labelled: DataFrame, key: str, text: str = "text", label: str = "toxic", most_texts: int = 4000,
-        most_terms: int = 3000) -> Lexicon:
-    """A lexicon from texts labelled 0 or 1.  Work and driver memory are bounded by the two limits."""
-    rows = labelled.where(F.col(label).isin(0, 1)).select(
-        F.col(label).cast("int").alias("label"), F.coalesce(F.col(text), F.lit("")).alias("text"),
-        F.xxhash64(key).alias("place"))
-    sides = [rows.where(F.col("label") == side).orderBy("place").limit(most_texts) for side in (0, 1)]
-    sample = saved(sides[0].union(sides[1]).drop("place").dropDuplicates(["text"]).repartition(8), "toxicity")
+def fit(documents: DataFrame, labels: DataFrame, key: str, text: str = "text", label: str = "toxic",
+        most_texts: int = 4000) -> Lexicon:
+    """A lexicon from documents that ``labels`` marks 0 or 1 under their ``key``.
+
+    Work and driver memory are bounded by ``most_texts``.  The sample is chosen from the keys alone; only its own texts are
+    read and shuffled.
+    """
+    rows = (labels.where(F.col(label).isin(0, 1)).select(F.col(key).alias("key"), F.col(label).cast("int").alias("label"))
+            .join(documents.select(F.col(key).alias("key")), "key", "left_semi"))
+    sides = [rows.where(F.col("label") == side).orderBy(F.xxhash64("key"), "key").limit(most_texts) for side in (0, 1)]
+    chosen = saved(sides[0].union(sides[1]), "toxicity-sample")
+    sample = saved(documents.select(F.col(key).alias("key"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+                   .join(F.broadcast(chosen), "key").groupBy("text").agg(F.max("label").alias("label")).repartition(8), "toxicity")
     counts = sample.mapInArrow(_term_counts, "term string, toxic long, clean long").groupBy("term").agg(
         F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
     wanted = [r["term"] for r in counts.where("toxic >= 3 AND toxic > 20 * clean")
-              .orderBy(F.desc("toxic"), F.desc(F.length("term")), "term").limit(most_terms).collect()]
+              .orderBy(F.desc("toxic"), F.desc(F.length("term")), "term").collect()]
     held = sample.mapInArrow(_held_terms(wanted), "label int, held array<int>").collect()
     labels = np.array([r["label"] for r in held])
     lexicon = Lexicon()
     if not len(labels) or labels.min() == labels.max():
         return lexicon
-    for i in chosen_terms(labels, [r["held"] for r in held], len(wanted)):
-        lexicon.terms.setdefault(wanted[i], 4.0)
+    for i, weight in chosen_terms(labels, [r["held"] for r in held], len(wanted)).items():
+        lexicon.terms[wanted[i]] = weight
     hits = sample.mapInArrow(_figures(lexicon), "label int, hits double, density double").collect()
     values = np.array([(r["hits"], r["density"]) for r in hits])
     lexicon.curve = fitted_curve(values, np.array([r["label"] for r in hits]))
