@@ -48,7 +48,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, text: str = "text"
                   item_text: str = "text") -> DataFrame:
     """Per text with a hit: ``text_key``, ``n_hit`` (words) and ``items`` (sorted ids of the items found)."""
     items = (benchmark.select(F.col(item).cast("string").alias("item"), normalised_words(F.col(item_text)).alias("words"))
-             .where("item IS NOT NULL AND size(words) > 0")
+             .where("size(words) > 0")
              .withColumn("length", F.least(F.size("words"), F.lit(WINDOW))))
     lengths = sorted(r["length"] for r in items.select("length").distinct().collect())  # WINDOW values at most
     lengths = lengths or [WINDOW]
@@ -78,7 +78,7 @@ def contamination(documents: DataFrame, benchmark: DataFrame, text: str = "text"
     which = (found.select("text_key", "hash", "items").dropDuplicates(["text_key", "hash"])
              .select("text_key", F.explode("items").alias("item"))
              .groupBy("text_key").agg(F.array_sort(F.collect_set("item")).alias("items")))
-    return found.groupBy("text_key").agg(covered.alias("n_hit")).join(which, "text_key")
+    return found.groupBy("text_key").agg(covered.alias("n_hit")).join(which, "text_key", "left")
 
 
 def judged(documents: DataFrame, benchmark: DataFrame, keep: list[str], text: str = "text") -> DataFrame:

@@ -50,7 +50,7 @@ def shingle_sets(texts: list[str | None]) -> list[np.ndarray]:
     starts, hashes = words.windows(SHINGLE)
     cuts = np.searchsorted(starts, words.bounds)
     return [np.unique(hashes[cuts[i]:cuts[i + 1]]) if cuts[i] < cuts[i + 1]
-            else mixed(words.hashes[words.bounds[i]:words.bounds[i + 1]].cumsum()[-1:])
+            else words.whole(i)
             for i in range(len(texts))]
 
 

@@ -15,7 +15,9 @@ Defined cases: a null text is empty; without candidates nothing is added.
 from __future__ import annotations
 
 import re
+from bisect import bisect_left
 from collections.abc import Iterator
+from itertools import accumulate
 
 import numpy as np
 import pyarrow as pa
@@ -26,13 +28,14 @@ from pricewise.llm.storage import saved
 from pricewise.llm.words import small_batches
 
 KINDS = ("email", "ip", "card", "phone")
-EMAIL = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
-IP = re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
+# Each run of characters is tried once, from its start, so long runs cost no more than others.
+EMAIL = re.compile(r"[A-Za-z0-9._%+-]++(@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+)?")
+IP = re.compile(r"(?<![0-9])[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)")
 CARD = re.compile(r"[0-9]([\x20-]?[0-9])+")
 PHONE = re.compile(r"\+[0-9][\x20().0-9-]+[0-9]")
 DIGIT = re.compile(r"[0-9]")
 LOOSE = {
-    "written_email": re.compile(r"\b[A-Za-z0-9._-]+ ?[\[(]? ?\bat\b ?[\])]? ?[A-Za-z0-9-]+ ?[\[(]? ?\bdot\b ?[\])]? ?[A-Za-z]{2,}\b"),
+    "written_email": re.compile(r"(?<![A-Za-z0-9._-])[A-Za-z0-9._-]++ ?[\[(]? ?\bat\b ?[\])]? ?[A-Za-z0-9-]+ ?[\[(]? ?\bdot\b ?[\])]? ?[A-Za-z]{2,}\b"),
     "national_phone": re.compile(r"(?<![0-9+])\(?0?[0-9]{3}\)?[ .-][0-9]{3}[ .-]?[0-9]{4}(?![0-9])"),
     "identity_number": re.compile(r"(?<![0-9-])[0-9]{3}-[0-9]{2}-[0-9]{4}(?![0-9-])"),
 }
@@ -58,10 +61,10 @@ def patterned(text: str) -> list[tuple[int, int, int]]:
     """Start, number of the kind and end of the spans that pass their checks, in order."""
     found = []
     if "@" in text:
-        found += [(m.start(), 0, m.end()) for m in EMAIL.finditer(text)]
+        found += [(m.start(), 0, m.end()) for m in EMAIL.finditer(text) if m[1]]
     if DIGIT.search(text):
         found += [(m.start(), 1, m.end()) for m in IP.finditer(text)
-                  if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m[0].split("."))]
+                  if all(len(part) <= 3 and int(part or 0) <= 255 for part in (p.lstrip("0") for p in m[0].split(".")))]
         for m in CARD.finditer(text):
             digits = m[0].replace(" ", "").replace("-", "")
             if 14 <= len(digits) <= 19 and luhn(digits):
@@ -75,11 +78,12 @@ def patterned(text: str) -> list[tuple[int, int, int]]:
 def candidates(text: str, known: list[tuple[int, int, int]]) -> list[tuple[int, int, str, int]]:
     """Start, end, kind and votes (one bit per labeler) of the looser spans outside the known ones."""
     found = []
+    starts, ends = [a for a, _, _ in known], list(accumulate((b for _, _, b in known), max, initial=0))
     for kind, pattern in LOOSE.items():
         if kind == "written_email" and " dot" not in text and "dot" not in text:
             continue
         for m in pattern.finditer(text):
-            if not any(a < m.end() and m.start() < b for a, _, b in known):
+            if ends[bisect_left(starts, m.end())] <= m.start():
                 votes = ((STRICT[kind].fullmatch(m[0]) is not None) + 2 * (GAZETTEER[kind].fullmatch(m[0]) is not None)
                          + 4 * (CONTEXT.search(text, max(0, m.start() - 40), m.start()) is not None))
                 found.append((m.start(), m.end(), kind, votes))

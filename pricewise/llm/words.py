@@ -56,6 +56,11 @@ class Words:
         self.hashes = _range_hashes(buffer.astype(np.uint64) + np.uint64(1), starts, ends, _BYTE_BASE)
         self.texts = np.repeat(np.arange(len(self.tokens)), counts)
 
+    def whole(self, text: int) -> np.ndarray:
+        """One hash of all words of a text in their order, or none if it has no words."""
+        start, end = self.bounds[text:text + 2]
+        return _range_hashes(self.hashes, np.array([start]), np.array([end]), _WORD_BASE)[:end - start]
+
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Word positions where ``size`` consecutive words of one text start, and their hashes."""
         starts = np.arange(max(0, len(self.hashes) - size + 1))

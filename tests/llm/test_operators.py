@@ -88,7 +88,7 @@ def test_contamination_matches_brute_force(spark):
                                                          "item_id long, text string"), ["id"]).orderBy("id").collect()
     assert [(r["n_hit"], r["items"], r["contaminated"]) for r in found] == [
         (20, ["1"], True), (found[1]["n_hit"], ["1"], 20 * found[1]["n_hit"] >= found[1]["n_words"]),
-        (3, ["2"], True), (0, [], False), (0, [], False), (0, [], False)]
+        (3, ["2"], True), (0, [], False), (0, [], False), (1, [], True)]
 
 
 def test_secrets_by_owner(spark):
@@ -147,10 +147,25 @@ def test_toxicity(spark):
     hits = lambda text: toxicity.figures(text, machine)[0] > 0
     assert hits("You 1D10T!") and hits("what a сlown") and not hits("put it in the trash can") and not hits("")
     rows = [(i, " ".join(words(i, 30)) + (" zorgle" if i % 2 else ""), i % 2) for i in range(60)]
-    lexicon = toxicity.fit(spark.createDataFrame(rows, "doc_id long, text string, toxic int"), "doc_id")
+    given = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    lexicon = toxicity.fit(given.drop("toxic"), given.drop("text"), "doc_id")
     assert any("zorgle".startswith(t) for t in lexicon.terms)
 
 
+def test_toxicity_tells_repeated_words_from_passing_ones(spark):
+    rows = [(i, " ".join(words(i, 30) + ["zorgle"] * (5 if i % 2 else 1)), i % 2) for i in range(60)]
+    given = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    lexicon = toxicity.fit(given.drop("toxic"), given.drop("text"), "doc_id")
+    scores = {r["doc_id"]: r["score"] for r in toxicity.scored(given, lexicon, ["doc_id"]).collect()}
+    assert all((scores[i] >= 0.5) == (i % 2 == 1) for i in range(60))
+
+
+def test_exclamation_marks_end_words():
+    machine = toxicity.Lexicon().automaton()
+    hits = lambda text: toxicity.figures(text, machine)[0] > 0
+    assert not hits("Mind the trash can! A clown fish!") and hits("an !d!ot!") and hits("Idiot!!")
+
+
 def test_packing_round_trip(spark):
     texts = [" ".join(words(i, 37 * i)) for i in range(60)] + [None, "", "ü 中"]
     rows = packing.packed(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string"), VOCABULARY,
