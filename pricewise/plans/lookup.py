@@ -17,6 +17,7 @@ from pricewise.operators.approx import approx_top_k
 from pricewise.operators.bars import ranked_bars
 from pricewise.operators.curves import DEFAULT_LENGTH, pack_curves, return_curves
 from pricewise.operators.hindsight import recommendation_backtest as _backtest, window_returns
+from pricewise.operators.pivots import compared_pairs, recommend_near
 from pricewise.operators.point_in_time import curves_as_of, first_ranks, utc_day
 from pricewise.operators.sessions import co_requested_tickers as _co_requested
 from pricewise.operators.similarity import (
@@ -66,8 +67,24 @@ def recommend_all_targets(spark: SparkSession, tables_dir: str, number: int = DE
                           limit: int = DEFAULT_LIMIT) -> DataFrame:
     """The recommendation list of every usable listed ticker as target, in one run."""
     packed = cut_lineage(packed_curves(spark, tables_dir).join(_listed(spark, tables_dir), "ticker", "left_semi"))
-    blocks = block_count(packed.count(), TILE_SIZE)
-    return recommend_many(packed, packed, blocks, blocks, number, limit)
+    return _recommended(packed, packed, number, limit)
+
+
+def _recommended(targets: DataFrame, candidates: DataFrame, number: int = DEFAULT_NUMBER,
+                 limit: int = DEFAULT_LIMIT) -> DataFrame:
+    """Recommendations for saved tables of packed curves; with more than a tile of candidates most pairs are skipped."""
+    blocks = block_count(candidates.count(), TILE_SIZE)
+    if blocks > 1:
+        return recommend_near(targets, candidates, blocks, number, limit)
+    return recommend_many(targets, candidates, block_count(targets.count(), TILE_SIZE), blocks, number, limit)
+
+
+def comparison_effort(spark: SparkSession, tables_dir: str, number: int = DEFAULT_NUMBER, block_size: int = 32) -> DataFrame:
+    """How many candidates the exact search compares with each target, out of all: ``target, n_compared, n_candidates``."""
+    packed = cut_lineage(packed_curves(spark, tables_dir).join(_listed(spark, tables_dir), "ticker", "left_semi"))
+    total = packed.count()
+    return (compared_pairs(packed, packed, block_count(total, block_size), number)
+            .withColumn("n_candidates", F.lit(total - 1).cast("long")))
 
 
 def _requested(spark: SparkSession, tables_dir: str):
@@ -75,9 +92,7 @@ def _requested(spark: SparkSession, tables_dir: str):
     packed = packed_curves(spark, tables_dir)
     candidates = cut_lineage(packed.join(_listed(spark, tables_dir), "ticker", "left_semi"))
     targets = cut_lineage(packed.join(counts.select(F.col("q").alias("ticker")), "ticker", "left_semi"))
-    recs = recommend_many(targets, candidates, block_count(targets.count(), TILE_SIZE),
-                          block_count(candidates.count(), TILE_SIZE))
-    return counts, packed, recs
+    return counts, packed, _recommended(targets, candidates)
 
 
 def recommend_requests(spark: SparkSession, tables_dir: str) -> DataFrame:
