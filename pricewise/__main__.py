@@ -17,7 +17,7 @@ import inspect
 
 from pyspark.sql import SparkSession
 
-from pricewise.plans import delivery, export, files, forecast, lookup, recommend, refresh, saved_models, streams
+from pricewise.plans import delivery, export, files, forecast, imports, lookup, recommend, refresh, saved_models, streams
 from pricewise.session import configure
 
 MODULES = (files, recommend, lookup, forecast, export, refresh, saved_models, streams)
@@ -25,7 +25,8 @@ MODULES = (files, recommend, lookup, forecast, export, refresh, saved_models, st
 
 def available_jobs() -> dict:
     """Every public job function ``(spark, tables_dir, ...)`` of the plan modules, by name."""
-    jobs = {"import_delivery": delivery.import_delivery}  # reads a folder of raw files instead of tables
+    # These read a folder of raw files instead of tables.
+    jobs = {"import_delivery": delivery.import_delivery, "import_new_files": imports.import_new_files}
     for module in MODULES:
         for name, fn in inspect.getmembers(module, inspect.isfunction):
             params = list(inspect.signature(fn).parameters)
