@@ -55,11 +55,14 @@ def bulk_batches(docs: DataFrame, batch_size: int = DEFAULT_BATCH_SIZE) -> DataF
                     F.array_join(F.transform("parts", lambda p: p["text"]), "").alias("body")))
 
 
-def write_bulk_files(batches: DataFrame, path: str) -> None:
-    """Write each batch body as its own newline-delimited JSON file in the new folder ``path``."""
-    (batches.select("doc_type", "batch", F.regexp_replace("body", "\n$", "").alias("value"))
-     .repartition("doc_type", "batch")
-     .write.partitionBy("doc_type", "batch").text(path))
+def write_bulk_files(batches: DataFrame, path: str, batches_per_file: int = 500) -> None:
+    """Write the bodies as newline-delimited JSON files to the new folder ``path``, in order of type and batch.
+
+    A file holds whole batches, at most ``batches_per_file``, so the number of files follows the amount of data.
+    """
+    (batches.repartitionByRange("doc_type", "batch").sortWithinPartitions("doc_type", "batch")
+     .select(F.regexp_replace("body", "\n$", "").alias("value"))
+     .write.option("maxRecordsPerFile", batches_per_file).text(path))
 
 
 def flatten_index(index_docs: DataFrame) -> DataFrame:

@@ -8,6 +8,8 @@ over the same input replace their own output and nothing else.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,8 @@ FORECAST_TABLE_SCHEMA = ("date date, trueprice double, predictprice double, regr
                          "ticker string")
 INDEX_STORE_SCHEMA = ("doc_index string, doc_type string, doc_id int, date string, trueprice double, "
                       "predictprice double, regressionmodel string")
+INDEX_MANIFEST_SCHEMA = "bucket int, folder string"
+INDEX_BUCKETS = 64
 
 
 def _forecast_with_winner(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
@@ -71,15 +75,34 @@ def _write_bulk(spark: SparkSession, batches: DataFrame, store: str) -> None:
 def upsert_into_index(spark: SparkSession, docs: DataFrame, seed_index: DataFrame, store: str) -> DataFrame:
     """Merge ``docs`` into the index kept at ``store`` (seeded from ``seed_index`` on first use).
 
-    The merged index is written to a new folder, which becomes current once it is
-    complete, so a stopped run leaves the previous index in force.
+    The index is kept in buckets of document types.  A run writes only the buckets that its documents fall into, to a new
+    folder, with a manifest that names the folder of every bucket.  The folder becomes current once it is complete, so a
+    stopped run leaves the previous index in force.
     """
-    current = current_folder(spark, store)
-    old = D.flatten_index(seed_index) if current is None else spark.read.schema(INDEX_STORE_SCHEMA).parquet(current)
-    target = new_folder(store)
-    D.upsert_documents(old, docs).write.parquet(target)
+    bucket = F.pmod(F.xxhash64("doc_type"), F.lit(INDEX_BUCKETS)).cast("int")
+    docs = cut_lineage(docs.withColumn("bucket", bucket))
+    touched = [r["bucket"] for r in docs.select("bucket").distinct().collect()]  # INDEX_BUCKETS at most
+    current, target = current_folder(spark, store), new_folder(store)
+    if current is None:
+        places, old = {}, D.flatten_index(seed_index)
+    else:
+        places = {r["bucket"]: r["folder"] for r in spark.read.schema(INDEX_MANIFEST_SCHEMA).parquet(f"{current}/manifest").collect()}
+        old = _index_buckets(spark, store, {b: places.pop(b) for b in touched if b in places})
+    (D.upsert_documents(old, docs).withColumn("bucket", bucket).repartition("bucket")
+     .write.partitionBy("bucket").parquet(f"{target}/documents"))
+    written = spark.read.schema(f"{INDEX_STORE_SCHEMA}, origin string, bucket int").parquet(f"{target}/documents")
+    fresh = dict.fromkeys((r["bucket"] for r in written.select("bucket").distinct().collect()), os.path.basename(target))
+    spark.createDataFrame(list((places | fresh).items()), INDEX_MANIFEST_SCHEMA).coalesce(1).write.parquet(f"{target}/manifest")
     make_current(spark, target)
-    return spark.read.parquet(target)
+    return written.drop("bucket").unionByName(_index_buckets(spark, store, places).withColumn("origin", F.lit("old")))
+
+
+def _index_buckets(spark: SparkSession, store: str, places: dict[int, str]) -> DataFrame:
+    """The documents of some buckets, given the folder that holds each."""
+    if not places:
+        return spark.createDataFrame([], INDEX_STORE_SCHEMA)
+    paths = [f"{store}/{folder}/documents/bucket={b}" for b, folder in places.items()]
+    return spark.read.schema(INDEX_STORE_SCHEMA).parquet(*paths)
 
 
 def upsert_forecast_documents(spark: SparkSession, tables_dir: str, store: str | None = None) -> DataFrame:

@@ -69,18 +69,34 @@ def test_rerun_overwrites_only_written_tickers(spark, tmp_path):
 
 def test_bulk_files_are_ndjson_in_id_order(spark, tmp_path):
     tables = _tables(spark)
-    out = str(tmp_path / "bulk")
-    D.write_bulk_files(D.bulk_batches(export.forecast_documents(spark, tables), 40), out)
-    files = sorted(f for f in glob.glob(os.path.join(out, "doc_type=RAMP.csv", "batch=*", "*"))
-                   if not os.path.basename(f).startswith((".", "_")))
-    assert len(files) == 3
-    ids = []
-    for f in files:
-        lines = [json.loads(x) for x in open(f).read().splitlines()]
-        actions, sources = lines[0::2], lines[1::2]
-        assert all(set(s) == {"date", "trueprice", "predictprice", "regressionmodel"} for s in sources)
-        ids += [a["index"]["_id"] for a in actions]
-    assert sorted(ids) == list(range(1, 90))
+    batches = D.bulk_batches(export.forecast_documents(spark, tables), 40).cache()
+    for per_file in (500, 1):
+        out = str(tmp_path / f"bulk{per_file}")
+        D.write_bulk_files(batches, out, per_file)
+        files = sorted(glob.glob(os.path.join(out, "part-*")))
+        assert len(files) <= 2 if per_file == 500 else len(files) == 6
+        ids = {"RAMP.csv": [], "WAVE.csv": []}
+        for f in files:
+            lines = [json.loads(x) for x in open(f).read().splitlines()]
+            actions, sources = lines[0::2], lines[1::2]
+            assert all(set(s) == {"date", "trueprice", "predictprice", "regressionmodel"} for s in sources)
+            for a in actions:
+                ids[a["index"]["_type"]].append(a["index"]["_id"])
+        assert ids == dict.fromkeys(ids, list(range(1, 90)))
+
+
+def test_an_upsert_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    schema = "doc_index string, doc_type string, doc_id int, date string, trueprice double, predictprice double, regressionmodel string"
+    row = lambda name, price: ("predictmodels", name, 1, "2026-01-05", price, price, "lrm")
+    seed = spark.createDataFrame([], "doc_index string, doc_type string, doc_id int, source struct<date:string,trueprice:double,"
+                                     "predictprice:double,regressionmodel:string>")
+    store = str(tmp_path)
+    export.upsert_into_index(spark, spark.createDataFrame([row(f"T{i}.csv", 1.0) for i in range(40)], schema), seed, store)
+    index = export.upsert_into_index(spark, spark.createDataFrame([row("T7.csv", 2.0)], schema), seed, store)
+    assert len(glob.glob(os.path.join(current_folder(spark, store), "documents", "bucket=*"))) == 1
+    for result in (index, export.upsert_into_index(spark, spark.createDataFrame([row("T7.csv", 2.0)], schema), seed, store)):
+        found = {r.doc_type: (r.trueprice, r.origin) for r in result.collect()}
+        assert len(found) == 40 and found.pop("T7.csv") == (2.0, "new") and set(found.values()) == {(1.0, "old")}
 
 
 def test_batch_recommendation_keeps_other_targets(spark, tmp_path):
