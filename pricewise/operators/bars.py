@@ -106,17 +106,29 @@ def typed_bar_columns() -> list:
             finite_number(F.col("lo.adj_close")).alias("adj_close")]
 
 
+def newest_dates(lines: DataFrame, depth: int) -> DataFrame:
+    """The newest ``depth`` dated rows of every ticker, usable or not, with the checks of its whole file.
+
+    A job that needs both the bars and the reasons why others are missing saves this table (``depth`` rows per ticker) and
+    derives both from it, instead of reading all lines twice.
+    """
+    return checked_dated(dated_lines(newest_data_lines(lines))).where(F.col("rn") <= depth).drop("hi", "n_lines")
+
+
 def rank_dated(dated: DataFrame, depth: int | None = None) -> DataFrame:
     """Number the dated lines of each ticker's newest file by recency (see ``ranked_bars``).
 
     ``dated`` holds one row per ``(ticker, file_path, d)`` of newest files
     only, with the ``lo``/``hi`` line contents and ``n_lines``.
     """
-    ranked = checked_dated(dated).where((F.col("n_bad_date") == 0) & (F.col("n_conflicts") == 0)
-                                        & F.col("d").isNotNull())
-    if depth is not None:
-        ranked = ranked.where(F.col("rn") <= depth)
-    return ranked.select("ticker", "file_path", F.col("d").alias("date"), "rn", *typed_bar_columns(), "n_bars")
+    checked = checked_dated(dated)
+    return sound_bars(checked if depth is None else checked.where(F.col("rn") <= depth))
+
+
+def sound_bars(checked: DataFrame) -> DataFrame:
+    """The typed bars among checked dated rows, without files that have a bad or conflicting date."""
+    sound = checked.where((F.col("n_bad_date") == 0) & (F.col("n_conflicts") == 0) & F.col("d").isNotNull())
+    return sound.select("ticker", "file_path", F.col("d").alias("date"), "rn", *typed_bar_columns(), "n_bars")
 
 
 def ranked_bars(lines: DataFrame, depth: int | None = None) -> DataFrame:

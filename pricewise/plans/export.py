@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from pricewise.operators import documents as D
 from pricewise.operators import models as M
 from pricewise.operators import regression as R
-from pricewise.functions.columns import ticker_from_path
+from pricewise.operators.bars import newest_dates, sound_bars
 from pricewise.operators.rejections import ticker_rejections
 from pricewise.operators.universe import listed_tickers
 from pricewise.session import cut_lineage, job_dir
@@ -36,13 +36,13 @@ INDEX_MANIFEST_SCHEMA = "bucket int, folder string"
 INDEX_BUCKETS = 64
 
 
-def _forecast_with_winner(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Linear forecast rows, per-ticker winners, and the usable tickers.
+def _forecast_with_winner(bars: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Linear forecast rows, per-ticker winners, and the usable tickers, from the bars of ``regression_bars``.
 
     The samples (a fixed number of rows per ticker) are saved once because
     the forecast, the model fits and the usable set all read them.
     """
-    smp = cut_lineage(R.samples(R.regression_bars(lines)))
+    smp = cut_lineage(R.samples(bars))
     fc = R.linear_forecast(smp)
     winners = M.best_models(M.model_scores(M.all_predictions(smp))).select("ticker", "best_model")
     usable = smp.select("ticker").distinct()
@@ -51,7 +51,7 @@ def _forecast_with_winner(lines: DataFrame) -> tuple[DataFrame, DataFrame, DataF
 
 def forecast_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each forecast row of a ticker with a winning model, shaped as an index document."""
-    fc, winners, _ = _forecast_with_winner(read_price_lines(spark, tables_dir))
+    fc, winners, _ = _forecast_with_winner(R.regression_bars(read_price_lines(spark, tables_dir)))
     return D.forecast_documents(fc, winners)
 
 
@@ -119,7 +119,7 @@ def stale_index_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Index documents whose ticker this run does not forecast, with the reason."""
     lines = read_price_lines(spark, tables_dir)
     listed = listed_tickers(read_ticker_lists(spark, tables_dir))
-    _, winners, usable = _forecast_with_winner(lines)
+    _, winners, usable = _forecast_with_winner(R.regression_bars(lines))
     current = (winners.select("ticker").join(usable, "ticker").join(listed, "ticker", "left_semi"))
     return D.stale_documents(read_forecast_docs(spark, tables_dir), current, listed, usable)
 
@@ -144,17 +144,15 @@ def forecast_export_job(spark: SparkSession, tables_dir: str, out_dir: str | Non
     lists = read_ticker_lists(spark, tables_dir)
     out = out_dir or job_dir(spark, "forecast_export", source=tables_dir)
     listed = listed_tickers(lists)
-    listed_lines = (lines.withColumn("listed_ticker", ticker_from_path("file_path"))
-                    .join(listed.withColumnRenamed("ticker", "listed_ticker"), "listed_ticker", "left_semi")
-                    .drop("listed_ticker"))
-    fc, winners, usable = _forecast_with_winner(listed_lines)
+    dates = cut_lineage(newest_dates(lines, R.DEFAULT_PERIOD + R.DEFAULT_TRAINING + 1))
+    fc, winners, usable = _forecast_with_winner(R.usable_bars(sound_bars(dates).join(listed, "ticker", "left_semi")))
     # Materialise the model winners and the forecast once; every write below reuses them.
     winners = winners.checkpoint()
     table = (fc.join(winners, "ticker")
              .select("ticker", "rn", "date", "trueprice", "predictprice",
                      F.col("best_model").alias("regressionmodel"))
              .checkpoint())
-    rejected = ticker_rejections(lines, lists).where(F.col("job") == "regression").select("ticker", "reason")
+    rejected = ticker_rejections(lines, lists, dates=dates).where(F.col("job") == "regression").select("ticker", "reason")
     no_model = (usable.join(winners, "ticker", "left_anti").withColumn("reason", F.lit("no_model")))
     rejected.unionByName(no_model).write.mode("overwrite").parquet(f"{out}/rejected")
     (table.drop("rn").repartition("ticker").write.mode("overwrite")

@@ -5,7 +5,9 @@ from __future__ import annotations
 import pytest
 
 from conftest import sf_dir
+from pricewise.operators import models, regression
 from pricewise.plans import export, files, forecast, lookup, recommend
+from pricewise.sources.tables import read_price_lines
 
 FORBIDDEN = ("CartesianProduct", "BroadcastNestedLoopJoin", "BatchEvalPython", "ArrowEvalPython")
 
@@ -35,8 +37,8 @@ def test_curve_ranking_scans_lines_once_per_use(spark):
     assert plan.count("price_lines.parquet") <= 2
 
 
-def test_python_runs_only_in_the_grouped_model_map(spark):
-    plan = _plan(forecast.model_scores(spark, sf_dir("sf0.001")))
-    assert plan.count("FlatMapGroupsInPandas") == 1
-    for op in FORBIDDEN:
-        assert op not in plan
+def test_models_are_fitted_without_python(spark):
+    samples = regression.samples(regression.regression_bars(read_price_lines(spark, sf_dir("sf0.001"))))
+    plan = _plan(models.fitted_models(samples))
+    assert "Pandas" not in plan and "Python" not in plan and "Arrow" not in plan
+    assert "CartesianProduct" not in plan and "BroadcastNestedLoopJoin" not in plan
\ No newline at end of file
