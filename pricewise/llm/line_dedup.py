@@ -1,16 +1,20 @@
 """Removal of lines that a corpus repeats, word for word or within a few edits.
 
-All lines are compared exactly, those of ``EDIT_LENGTH`` characters or more also
-by edit distance.  Of equal lines the first stays, in the order of the documents'
-hashes; of similar lines the one whose first place comes first.  Blank lines are
-left alone.
-
-Similar lines are found by a segment-partition join: a line within ``distance``
-edits of another holds one of its ``distance + 1`` segments unchanged, shifted by
-no more than the edits allow.  Each line is indexed by its segments and probes
-with its own substrings at those places, for each length that the other line can
-have.  Pairs whose letters differ too much in parity are dropped inside the join,
-the others are verified by banded bit-parallel edit distance.
+Equal lines are found exactly.  Of equal lines the first stays, in the order of
+the documents' hashes; of similar lines the one whose first place comes first.
+Blank lines are left alone.
+
+Lines of five or more words are similar if at most ``1 + words // 20`` words are
+inserted, removed or replaced, lines of up to five words if at most a tenth of
+their characters are (lines of five words by either).  The shorter line of a pair
+sets the number of edits.
+
+Similar lines are found by a segment-partition join: a line within ``edits`` edits
+of another holds one of its ``edits + 1`` segments unchanged, shifted by no more
+than the edits allow.  Each line is indexed by its segments and probes with its
+own substrings at those places, for each length that the other line can have.
+Pairs whose words (or characters) differ too much in parity are dropped inside the
+join, the others are verified by banded bit-parallel edit distance.
 
 Defined cases: a null text stays null; rows with equal id and text lose the same
 lines.
@@ -18,144 +22,203 @@ lines.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator, Sequence
+from functools import lru_cache
 
+import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from pricewise.llm.storage import saved, small_side
-from pricewise.llm.words import small_batches
+from pricewise.llm.words import Words, mixed, range_hashes, small_batches
 
-EDIT_LENGTH = 20
-DISTANCE = 1
+FEW_WORDS = 5
+GROUPS = 31
+LONG = 5_000
+SEGMENT_BASE = 0xA0761D6478BD642F
+Layout = tuple[np.ndarray, np.ndarray, np.ndarray]
 
 
-def within(a: str, b: str, distance: int) -> bool:
+def allowed_edits(length: int, by_words: bool) -> int:
+    """How many edits a line of ``length`` words or characters may be from a similar one."""
+    return 1 + length // 20 if by_words else length // 10
+
+
+def within(a: Sequence, b: Sequence, distance: int) -> bool:
     """Whether ``b`` is at most ``distance`` edits from ``a``.
 
-    State e holds, as bits, which prefixes of ``a`` match the part of ``b`` read
-    so far with e edits; only the ``2 * distance + 1`` prefixes near the diagonal
-    are kept.
+    Only the ``2 * distance + 1`` cells around the diagonal of the table of edit
+    distances are kept, as bits that say where a cell is one more or one less than
+    the cell above it.
     """
-    if abs(len(a) - len(b)) > distance:
+    if len(a) < len(b):
+        a, b = b, a
+    if len(a) - len(b) > distance:
         return False
-    places: dict[str, int] = {}
-    for i, letter in enumerate(a):
-        places[letter] = places.get(letter, 0) | 1 << i + distance
-    band = (1 << 2 * distance + 1) - 1
-    states = [(1 << e + 1) - 1 << distance & band for e in range(distance + 1)]
-    for j, letter in enumerate(b):
-        equal = places.get(letter, 0) >> j
-        before, states[0] = states[0], states[0] & equal
-        for e in range(1, distance + 1):
-            moved = states[e] & equal | before | before >> 1 | states[e - 1] << 1
-            before, states[e] = states[e], moved & band
-        if not any(states):
-            return False
-    return bool(states[distance] >> len(a) - len(b) + distance & 1)
-
-
-def segments(length: int, distance: int) -> list[tuple[int, int, int, int]]:
-    """Number, length of the line, start and end of its ``distance + 1`` even segments."""
-    cuts = [length * i // (distance + 1) for i in range(distance + 2)]
-    return [(i, length, start, end) for i, (start, end) in enumerate(zip(cuts, cuts[1:]))]
-
-
-def probes(length: int, distance: int) -> set[tuple[int, int, int, int]]:
-    """Number of segment, length of the indexed line, start and end of each substring to look up."""
-    found = set()
-    for other in range(length - distance, length + 1):
-        shift = length - other
-        for i, _, start, end in segments(other, distance):
-            low = max(-i, shift - (distance - i), -start)
-            high = min(i, shift + (distance - i), length - end)
-            found |= {(i, other, start + move, end + move) for move in range(low, high + 1)}
-    return found
-
-
-def parity(line: str) -> int:
-    """One bit for each of 63 groups of characters: whether the line holds an odd number of them."""
-    bits = 0
-    for letter in set(line):
-        if line.count(letter) & 1:
-            bits ^= 1 << ord(letter) % 63
-    return bits
-
-
-def _signed(value: int) -> int:
-    return value - (1 << 64) if value >> 63 else value
-
-
-def _segment_keys(distance: int, layout: Callable[[int, int], Iterable[tuple[int, int, int, int]]]):
-    """Hashes of the substrings that ``layout`` names for each distinct line of a batch."""
+    if len(a) <= distance or a == b:
+        return True
+    width = 2 * distance + 1
+    full, last = (1 << width) - 1, 1 << width - 1
+    seen = {}  # per symbol of a: its places in the band, and the column they were noted at
+    for i in range(distance):
+        seen[a[i]] = (seen.get(a[i], (0, 0))[0] | 1 << i + distance + 1, 0)
+    more, less, score = full >> distance << distance, 0, distance
+    corner = len(a) - distance
+    most = 2 * distance + len(b) - len(a)
+    for j, symbol in enumerate(b, 1):
+        if j <= corner:
+            places, at = seen.get(a[j + distance - 1], (0, j))
+            seen[a[j + distance - 1]] = (places >> j - at | last, j)
+        places, at = seen.get(symbol, (0, j))
+        equal = places >> j - at
+        free = ((equal & more) + more ^ more | equal | less) & full
+        right_more, right_less = less | full ^ (free | more), free & more
+        if j <= corner:
+            score += not free & last
+            if score > most:
+                return False
+        else:
+            row = last >> j - corner
+            score += bool(right_more & row) - bool(right_less & row)
+        more, less = right_less | full ^ (free >> 1 | right_more), free >> 1 & right_more
+    return score <= distance
+
+
+def similar(a: str, b: str) -> bool:
+    """Whether two lines are within the edits that their lengths allow."""
+    a_words, b_words = a.encode("utf-8", "replace").split(), b.encode("utf-8", "replace").split()
+    fewest = min(len(a_words), len(b_words))
+    return (fewest >= FEW_WORDS and within(a_words, b_words, allowed_edits(fewest, True))
+            or max(len(a_words), len(b_words)) <= FEW_WORDS
+            and within(a, b, allowed_edits(min(len(a), len(b)), False)))
+
+
+def _seed(length: int, edits: int) -> int:
+    """Tells the short, common segments of lines of different lengths apart."""
+    return length if edits <= 2 else 0
+
+
+@lru_cache(4096)
+def segments(length: int, by_words: bool) -> Layout:
+    """Starts, ends and seeds of the even segments by which a line is indexed."""
+    edits = allowed_edits(length, by_words)
+    cuts = length * np.arange(edits + 2) // (edits + 1)
+    return cuts[:-1], cuts[1:], np.full(edits + 1, _seed(length, edits))
+
+
+@lru_cache(4096)
+def probes(length: int, by_words: bool) -> Layout:
+    """Starts, ends and seeds of the substrings to look up for lines that are as long or shorter.
+
+    Lines longer than ``LONG`` look up every place, as nearly all are needed.
+    """
+    shortest = length
+    while shortest > 1 and shortest - 1 + allowed_edits(shortest - 1, by_words) >= length:
+        shortest -= 1
+    if length > LONG:
+        sizes = {other // (allowed_edits(other, by_words) + 1) + more for other in range(shortest, length + 1) for more in (0, 1)}
+        found = [(0, size, np.arange(length - size + 1)) for size in sizes]
+    else:
+        changes: dict[tuple[int, int], np.ndarray] = {}
+        for other in range(shortest, length + 1):
+            starts, ends, seeds = segments(other, by_words)
+            i, shift = np.arange(len(starts)), length - other
+            after, sizes = len(starts) - 1 - i, ends - starts
+            low = np.maximum(starts + np.maximum(-i, shift - after), 0)
+            high = np.minimum(starts + np.minimum(i, shift + after), length - sizes)
+            for size in np.unique(sizes):
+                some = (sizes == size) & (low <= high)
+                change = changes.setdefault((int(seeds[0]), int(size)), np.zeros(length + 2, np.int64))
+                np.add.at(change, low[some], 1)
+                np.add.at(change, high[some] + 1, -1)
+        found = [(seed, size, np.flatnonzero(np.cumsum(change) > 0)) for (seed, size), change in changes.items()]
+    return (np.concatenate([starts for *_, starts in found]), np.concatenate([starts + size for _, size, starts in found]),
+            np.concatenate([np.full(len(starts), seed) for seed, _, starts in found]))
+
+
+def _keys(lines: list[int], units: np.ndarray, bounds: np.ndarray, chosen: np.ndarray, by_words: bool,
+          layout: Callable[[int, bool], Layout]) -> Iterator[pa.RecordBatch]:
+    """Hashes of the substrings that ``layout`` names for the ``chosen`` lines, given the hashes of all their units."""
+    parity = np.append(np.uint64(0), np.bitwise_xor.accumulate(np.uint64(1) << units % np.uint64(GROUPS)))
+    parts: list[tuple[np.ndarray, ...]] = []
+    held = 0
+    for n, i in enumerate(chosen):
+        starts, ends, seeds = layout(int(bounds[i + 1] - bounds[i]), by_words)
+        parts.append((starts + bounds[i], ends + bounds[i], seeds, np.full(len(starts), i)))
+        held += len(starts)
+        if held > 500_000 or n == len(chosen) - 1:
+            starts, ends, seeds, which = map(np.concatenate, zip(*parts))
+            hashes = mixed(range_hashes(units, starts, ends, SEGMENT_BASE) + seeds.astype(np.uint64))
+            bits = (parity[bounds[which + 1]] ^ parity[bounds[which]]).astype(np.int32)
+            edits = allowed_edits(bounds[which + 1] - bounds[which], by_words)
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(hashes.view(np.int64)), pa.array(np.array(lines, np.uint64).view(np.int64)[which]),
+                 pa.array(bits), pa.array(edits, pa.int64())], names=["segment", "line", "bits", "edits"])
+            parts, held = [], 0
+
+
+def _segment_keys(layout: Callable[[int, bool], Layout]):
+    """``_keys`` of the different lines of some texts; a line that comes again much later may be given again."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        layouts: dict[int, list[tuple[int, int, int]]] = {}
+        seen: set[int] = set()
         for batch in small_batches(batches):
-            seen = set()
-            rows: list[tuple[int, int, int]] = []
+            fresh: dict[int, str] = {}
             for text in batch["text"]:
                 for line in (text.as_py() or "").split("\n"):
-                    if len(line) < EDIT_LENGTH or line in seen:
-                        continue
-                    seen.add(line)
-                    size = len(line)
-                    if size not in layouts:
-                        layouts[size] = [(other * 64 + i, start, end) for i, other, start, end in layout(size, distance)]
-                    key, bits = _signed(xxhash.xxh64_intdigest(line.encode(), 42)), parity(line)
-                    rows += [(_signed(xxhash.xxh64_intdigest(line[start:end].encode(), seed)), key, bits)
-                             for seed, start, end in layouts[size]]
-                if len(rows) > 200_000:
-                    yield _key_batch(rows)
-                    rows = []
-            if rows:
-                yield _key_batch(rows)
+                    key = xxhash.xxh64_intdigest(line.encode("utf-8", "replace"), 42)
+                    if key not in seen:
+                        seen.add(key)
+                        fresh[key] = line
+            if len(seen) > 1_000_000:
+                seen.clear()
+            words = Words(list(fresh.values()))
+            counts = np.diff(words.bounds)
+            yield from _keys(list(fresh), words.hashes, words.bounds, np.flatnonzero(counts >= FEW_WORDS), True, layout)
+            short = [(key, line) for (key, line), n in zip(fresh.items(), counts)
+                     if 0 < n <= FEW_WORDS and allowed_edits(len(line), False)]
+            letters = np.frombuffer("".join(line for _, line in short).encode("utf-32-le", "replace"), np.uint32)
+            bounds = np.concatenate([[0], np.cumsum([len(line) for _, line in short])]).astype(np.int64)
+            yield from _keys([key for key, _ in short], mixed(letters.astype(np.uint64) + np.uint64(1)), bounds,
+                             np.arange(len(short)), False, layout)
     return run
 
 
-def _key_batch(rows: list[tuple[int, int, int]]) -> pa.RecordBatch:
-    return pa.RecordBatch.from_arrays([pa.array(column, pa.int64()) for column in zip(*rows)],
-                                      names=["segment", "line", "bits"])
-
-
-def _verified(distance: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            near = [within(a, b, distance) for a, b in zip(batch["a_text"].to_pylist(), batch["b_text"].to_pylist())]
-            yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
-    return run
+def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        near = [similar(a.as_py(), b.as_py()) for a, b in zip(batch["a_text"], batch["b_text"])]
+        yield batch.select(["a", "b"]).filter(pa.array(near, pa.bool_()))
 
 
 def _document(documents: DataFrame, id: str, text: str) -> Column:
     return F.xxhash64(documents[id], documents[text])
 
 
-def similar_lines(documents: DataFrame, text: str = "text", distance: int = DISTANCE) -> DataFrame:
-    """Pairs ``a``, ``b`` of hashes of different lines within ``distance`` edits, each pair once or twice."""
+def similar_lines(documents: DataFrame, text: str = "text") -> DataFrame:
+    """Pairs ``a``, ``b`` of hashes of different similar lines, each pair once or twice."""
     texts = documents.select(F.col(text).alias("text"))
-    keys = lambda layout: (texts.mapInArrow(_segment_keys(distance, layout), "segment long, line long, bits long")
-                           .repartition("segment").dropDuplicates(["segment", "line"]))
-    pairs = saved(keys(segments).alias("a").join(
-        keys(probes).alias("b"),
-        (F.col("a.segment") == F.col("b.segment")) & (F.col("a.line") != F.col("b.line"))
-        & (F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits"))) <= 2 * distance))
+    keys = lambda layout: texts.mapInArrow(_segment_keys(layout), "segment long, line long, bits int, edits long")
+    apart = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
+    pairs = saved(keys(segments).distinct().alias("a").join(
+        keys(probes).alias("b"), (F.col("a.segment") == F.col("b.segment")) & (F.col("a.line") != F.col("b.line"))
+        & (apart <= 2 * F.col("a.edits")))
         .select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct(), "line-pairs")
     wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "lines")
     lines = saved(texts.select(F.explode(F.split("text", "\n")).alias("text")).withColumn("line", F.xxhash64("text"))
                   .join(small_side(wanted), "line", "left_semi").dropDuplicates(["line"]), "line-texts")
     return (pairs.join(lines.select(F.col("line").alias("a"), F.col("text").alias("a_text")), "a")
             .join(lines.select(F.col("line").alias("b"), F.col("text").alias("b_text")), "b")
-            .mapInArrow(_verified(distance), "a long, b long"))
+            .mapInArrow(_verified, "a long, b long"))
 
 
-def repeated_lines(documents: DataFrame, id: str = "doc_id", text: str = "text", distance: int = DISTANCE) -> DataFrame:
+def repeated_lines(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``document`` (hash of id and text) and ``gone``, the numbers of its lines to remove."""
     places = (documents.select(_document(documents, id, text).alias("document"), F.posexplode(F.split(text, "\n")).alias("i", "text"))
               .where(F.trim("text") != "").select("document", "i", F.xxhash64("text").alias("line")))
     first = saved(places.groupBy("line").agg(F.min(F.struct("document", "i")).alias("first"), F.count(F.lit(1)).alias("n")),
                   "first-lines")
-    pairs = saved(similar_lines(documents, text, distance), "similar-lines")
+    pairs = saved(similar_lines(documents, text), "similar-lines")
     both = pairs.union(pairs.select("b", "a")).distinct()
     of = lambda side: first.select(F.col("line").alias(side), F.col("first").alias(f"{side}_first"))
     later = (both.join(of("a"), "a").join(of("b"), "b").where("a_first > b_first")
@@ -166,10 +229,9 @@ def repeated_lines(documents: DataFrame, id: str = "doc_id", text: str = "text",
             .groupBy("document").agg(F.collect_set("i").alias("gone")))
 
 
-def without_repeated_lines(documents: DataFrame, id: str = "doc_id", text: str = "text",
-                           distance: int = DISTANCE) -> DataFrame:
+def without_repeated_lines(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``documents`` without repeated lines in ``text``, and one more column ``lines_removed``."""
-    gone = repeated_lines(documents, id, text, distance).withColumnsRenamed({"document": "_document", "gone": "_gone"})
+    gone = repeated_lines(documents, id, text).withColumnsRenamed({"document": "_document", "gone": "_gone"})
     joined = documents.join(gone, _document(documents, id, text) == gone["_document"], "left")
     kept = F.concat_ws("\n", F.filter(F.split(documents[text], "\n"), lambda line, i: ~F.array_contains(gone["_gone"], i)))
     return joined.select(*[F.when(gone["_gone"].isNull(), documents[c]).otherwise(kept).alias(c) if c == text else documents[c]

@@ -91,7 +91,7 @@ def toxic_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def line_dedup_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every document without the lines that the corpus repeats, exactly or within one edit."""
+    """Every document without the lines that the corpus repeats, exactly or within the edits that a line's length allows."""
     cut = line_dedup.without_repeated_lines(_table(spark, tables_dir, "documents"))
     return cut.select("doc_id", "lines_removed", "text")
 

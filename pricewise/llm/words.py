@@ -34,7 +34,7 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return values ^ (values >> np.uint64(31))
 
 
-def _range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
+def range_hashes(values: np.ndarray, starts: np.ndarray, ends: np.ndarray, base: int) -> np.ndarray:
     """Polynomial hash of ``values[start:end]`` for each pair, from one running sum."""
     sums = np.zeros(len(values) + 1, np.uint64)
     np.cumsum(values * _power_table(base, len(values) + 1)[:len(values)], out=sums[1:])
@@ -53,19 +53,19 @@ class Words:
                                np.uint8)
         ends = np.flatnonzero(buffer == 32)
         starts = np.concatenate([[0], ends[:-1] + 1]).astype(np.int64) if len(ends) else ends
-        self.hashes = _range_hashes(buffer.astype(np.uint64) + np.uint64(1), starts, ends, _BYTE_BASE)
+        self.hashes = range_hashes(buffer.astype(np.uint64) + np.uint64(1), starts, ends, _BYTE_BASE)
         self.texts = np.repeat(np.arange(len(self.tokens)), counts)
 
     def whole(self, text: int) -> np.ndarray:
         """One hash of all words of a text in their order, or none if it has no words."""
         start, end = self.bounds[text:text + 2]
-        return _range_hashes(self.hashes, np.array([start]), np.array([end]), _WORD_BASE)[:end - start]
+        return range_hashes(self.hashes, np.array([start]), np.array([end]), _WORD_BASE)[:end - start]
 
     def windows(self, size: int) -> tuple[np.ndarray, np.ndarray]:
         """Word positions where ``size`` consecutive words of one text start, and their hashes."""
         starts = np.arange(max(0, len(self.hashes) - size + 1))
         starts = starts[starts + size <= self.bounds[1:][self.texts[starts]]]
-        return starts, _range_hashes(self.hashes, starts, starts + size, _WORD_BASE)
+        return starts, range_hashes(self.hashes, starts, starts + size, _WORD_BASE)
 
 
 def small_batches(batches: Iterable[pa.RecordBatch], column: int | str = "text",

@@ -66,7 +66,7 @@ def test_edit_distance_and_lines(spark):
     assert line_dedup.within("kitten", "sitten", 1) and not line_dedup.within("kitten", "sittin", 1)
     assert line_dedup.within("", "ab", 2) and line_dedup.within("abcd", "bcda", 2)
     line = "a line that many pages carry at their end, word for word"
-    rows = spark.createDataFrame([(1, "own\n" + line), (2, line + "!"), (3, None), (4, ""), (5, line[:9] + "ZZZ" + line[9:])],
+    rows = spark.createDataFrame([(1, "own\n" + line), (2, line + "!"), (3, None), (4, ""), (5, "yet another line that few pages carry near their start")],
                                  "doc_id long, text string")
     cut = {r["doc_id"]: r for r in line_dedup.without_repeated_lines(rows).collect()}
     assert cut[1]["lines_removed"] + cut[2]["lines_removed"] == 1
@@ -80,6 +80,67 @@ def test_short_lines_are_compared(spark):
     assert cut[1] + cut[2] == 1 and cut[3] + cut[4] == 1
 
 
+def edits(a, b):
+    """Edit distance by the full table."""
+    row = list(range(len(b) + 1))
+    for i, x in enumerate(a, 1):
+        before, row[0] = row[0], i
+        for j, y in enumerate(b, 1):
+            before, row[j] = row[j], min(row[j] + 1, row[j - 1] + 1, before + (x != y))
+    return row[-1]
+
+
+def test_banded_edit_distance_matches_full_table():
+    draw = random.Random(7)
+    for _ in range(4000):
+        a = [draw.choice("abc") for _ in range(draw.randint(0, 14))]
+        b = [draw.choice("abc") for _ in range(draw.randint(0, 14))]
+        most = draw.randint(0, 6)
+        assert line_dedup.within(a, b, most) == (edits(a, b) <= most), (a, b, most)
+
+
+def changed(draw, units, count, fresh):
+    """``units`` after ``count`` random insertions, removals and replacements."""
+    units = list(units)
+    for _ in range(count):
+        i = draw.randrange(len(units) + 1)
+        units[i:i + draw.choice([0, 1, 1])] = draw.choice([[], [fresh()], [fresh()]])
+    return units
+
+
+def test_similar_lines_match_all_pairs(spark):
+    draw = random.Random(11)
+    word = lambda: "".join(draw.choice("abcdefgh") for _ in range(draw.randint(2, 7)))
+    lines = {"", " ", "x", "a b", "a c"}
+    for length in (2, 4, 5, 6, 19, 20, 39, 45, 100, 130):
+        for _ in range(4):
+            base = [word() for _ in range(length)]
+            lines.add(" ".join(base))
+            for count in (1, 2, 3, 5, 7, 9):
+                lines.add(" ".join(changed(draw, base, count, word)))
+                lines.add("".join(changed(draw, " ".join(base), count, lambda: draw.choice("abc "))))
+    lines = sorted(lines)
+    few = lambda line: len(line.split()) <= 5
+    expected = set()
+    for i, a in enumerate(lines):
+        for b in lines[:i]:
+            fewest = min(len(a.split()), len(b.split()))
+            if (fewest >= 5 and edits(a.split(), b.split()) <= 1 + fewest // 20
+                    or few(a) and few(b) and a.strip() and b.strip() and edits(a, b) <= min(len(a), len(b)) // 10):
+                expected.add((b, a))
+    rows = spark.createDataFrame([(line,) for line in lines], "text string").repartition(3)
+    names = {r["line"]: r["text"] for r in rows.selectExpr("text", "xxhash64(text) AS line").collect()}
+    found = {tuple(sorted((names[r["a"]], names[r["b"]]))) for r in line_dedup.similar_lines(rows).collect()}
+    assert len(expected) > 200
+    assert found == expected
+
+
+def test_lines_that_differ_in_one_word(spark):
+    rows = spark.createDataFrame([(i, f"Posted in {month} by the editor\nown {i}") for i, month in
+                                  enumerate(["January", "May", "September"])], "doc_id long, text string")
+    assert sorted(r["lines_removed"] for r in line_dedup.without_repeated_lines(rows).collect()) == [0, 1, 1]
+
+
 def test_contamination_matches_brute_force(spark):
     item, short = " ".join(words(7, 20)), "Only, Three words"
     texts = [item.upper() + " and more", " ".join(words(8, 300)) + " " + item[:80], "x only three WORDS y", None, "", "clean text"]
