@@ -1,8 +1,8 @@
 """Removal of lines that a corpus repeats, word for word or within a few edits.
 
 Equal lines are found exactly.  Of equal lines the first stays, in the order of
-the documents' hashes; of similar lines the one whose first place comes first.
-Blank lines are left alone.
+the documents' hashes.  A line goes wherever it stands if it is similar to a more
+frequent one, or to one as frequent with a smaller hash.  Blank lines are left alone.
 
 Lines of five or more words are similar if at most ``1 + words // 20`` words are
 inserted, removed or replaced, lines of up to five words if at most a tenth of
@@ -138,25 +138,35 @@ def probes(length: int, by_words: bool) -> Layout:
             np.concatenate([np.full(len(starts), seed) for seed, _, starts in found]))
 
 
+def _among_segments(starts: np.ndarray, ends: np.ndarray, seeds: np.ndarray, length: int, by_words: bool) -> np.ndarray:
+    """Which of a line's substrings are segments by which it is indexed itself."""
+    first, last, seed = segments(length, by_words)
+    return np.isin(starts * (length + 1) + ends, first * (length + 1) + last) & (seeds == seed[0])
+
+
 def _keys(lines: list[int], units: np.ndarray, bounds: np.ndarray, chosen: np.ndarray, by_words: bool,
           layout: Callable[[int, bool], Layout]) -> Iterator[pa.RecordBatch]:
     """Hashes of the substrings that ``layout`` names for the ``chosen`` lines, given the hashes of all their units."""
     parity = np.append(np.uint64(0), np.bitwise_xor.accumulate(np.uint64(1) << units % np.uint64(GROUPS)))
     parts: list[tuple[np.ndarray, ...]] = []
+    own: list[np.ndarray] = []
     held = 0
     for n, i in enumerate(chosen):
         starts, ends, seeds = layout(int(bounds[i + 1] - bounds[i]), by_words)
         parts.append((starts + bounds[i], ends + bounds[i], seeds, np.full(len(starts), i)))
+        own.append(_among_segments(starts, ends, seeds, int(bounds[i + 1] - bounds[i]), by_words))
         held += len(starts)
         if held > 500_000 or n == len(chosen) - 1:
             starts, ends, seeds, which = map(np.concatenate, zip(*parts))
             hashes = mixed(range_hashes(units, starts, ends, SEGMENT_BASE) + seeds.astype(np.uint64))
             bits = (parity[bounds[which + 1]] ^ parity[bounds[which]]).astype(np.int32)
             edits = allowed_edits(bounds[which + 1] - bounds[which], by_words)
+            indexed = np.concatenate(own)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(hashes.view(np.int64)), pa.array(np.array(lines, np.uint64).view(np.int64)[which]),
-                 pa.array(bits), pa.array(edits, pa.int64())], names=["segment", "line", "bits", "edits"])
-            parts, held = [], 0
+                 pa.array(bits), pa.array(edits.astype(np.int32)), pa.array(indexed)],
+                names=["segment", "line", "bits", "edits", "indexed"])
+            parts, own, held = [], [], 0
 
 
 def _segment_keys(layout: Callable[[int, bool], Layout]):
@@ -195,15 +205,9 @@ def _document(documents: DataFrame, id: str, text: str) -> Column:
     return F.xxhash64(documents[id], documents[text])
 
 
-def similar_lines(documents: DataFrame, text: str = "text") -> DataFrame:
-    """Pairs ``a``, ``b`` of hashes of different similar lines, each pair once or twice."""
-    texts = documents.select(F.col(text).alias("text"))
-    keys = lambda layout: texts.mapInArrow(_segment_keys(layout), "segment long, line long, bits int, edits long")
-    apart = F.bit_count(F.col("a.bits").bitwiseXOR(F.col("b.bits")))
-    pairs = saved(keys(segments).distinct().alias("a").join(
-        keys(probes).alias("b"), (F.col("a.segment") == F.col("b.segment")) & (F.col("a.line") != F.col("b.line"))
-        & (apart <= 2 * F.col("a.edits")))
-        .select(F.col("a.line").alias("a"), F.col("b.line").alias("b")).distinct(), "line-pairs")
+def _verified_pairs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
+    """Those of the ``pairs`` ``a``, ``b`` of hashes of lines that are similar."""
+    pairs = saved(pairs.distinct(), "line-pairs")
     wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "lines")
     lines = saved(texts.select(F.explode(F.split("text", "\n")).alias("text")).withColumn("line", F.xxhash64("text"))
                   .join(small_side(wanted), "line", "left_semi").dropDuplicates(["line"]), "line-texts")
@@ -212,17 +216,43 @@ def similar_lines(documents: DataFrame, text: str = "text") -> DataFrame:
             .mapInArrow(_verified, "a long, b long"))
 
 
+def lines_with_similar(documents: DataFrame, counts: DataFrame, text: str = "text") -> DataFrame:
+    """``line``, the hash of every line that is similar to a more frequent one (or as frequent, with a smaller hash).
+
+    ``counts`` says how often (``n``) each ``line`` occurs.  Every line is first
+    compared with the most frequent line of each segment that they share.  This
+    settles nearly all lines of a large group of similar ones; only those left are
+    compared with the segment's other lines.
+    """
+    texts = documents.select(F.col(text).alias("text"))
+    often = saved(counts.where("n > 1").select("line", "n"), "frequent-lines")
+    ranked = lambda rows: (rows.join(small_side(often), "line", "left")
+                           .withColumn("rank", F.struct((-F.coalesce("n", F.lit(1))).alias("n"), "line")).drop("n"))
+    keys = lambda layout: texts.mapInArrow(_segment_keys(layout), "segment long, line long, bits int, edits int, indexed boolean")
+    near = lambda a, b: F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits"))) <= 2 * F.least(f"{a}.edits", f"{b}.edits")
+    leaders = ranked(keys(segments)).groupBy("segment").agg(
+        F.min(F.struct("rank", "bits", "edits")).alias("leader"), (F.min("line") != F.max("line")).alias("shared"))
+    found = saved(ranked(keys(probes).join(leaders, "segment").where("shared OR line <> leader.rank.line"))
+                  .select("segment", F.struct("rank", "bits", "edits").alias("own"), "indexed", "leader", "shared"), "line-matches")
+    with_leader = found.where((F.col("own.rank") != F.col("leader.rank")) & near("own", "leader")).select(
+        F.least("own.rank", "leader.rank")["line"].alias("a"), F.greatest("own.rank", "leader.rank")["line"].alias("b"))
+    settled = saved(_verified_pairs(texts, with_leader).select(F.col("b").alias("line")).distinct(), "similar-lines")
+    shared = found.where("shared").select("segment", "own", "indexed", "leader", F.col("own.rank.line").alias("line"))
+    left = shared.join(small_side(settled), "line", "left_anti").select("segment", F.col("own").alias("later"), "indexed", "leader")
+    joined = lambda a, b: a.select("segment", "later", "leader").join(b.select("segment", "own"), "segment")
+    others = joined(left, shared.where("indexed")).union(joined(left.where("indexed"), shared.where("NOT indexed"))).where(
+        (F.col("own.rank") < F.col("later.rank")) & (F.col("own.rank") != F.col("leader.rank")) & near("own", "later"))
+    more = _verified_pairs(texts, others.select(F.col("own.rank.line").alias("a"), F.col("later.rank.line").alias("b")))
+    return settled.union(more.select("b")).distinct()
+
+
 def repeated_lines(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``document`` (hash of id and text) and ``gone``, the numbers of its lines to remove."""
     places = (documents.select(_document(documents, id, text).alias("document"), F.posexplode(F.split(text, "\n")).alias("i", "text"))
               .where(F.trim("text") != "").select("document", "i", F.xxhash64("text").alias("line")))
     first = saved(places.groupBy("line").agg(F.min(F.struct("document", "i")).alias("first"), F.count(F.lit(1)).alias("n")),
                   "first-lines")
-    pairs = saved(similar_lines(documents, text), "similar-lines")
-    both = pairs.union(pairs.select("b", "a")).distinct()
-    of = lambda side: first.select(F.col("line").alias(side), F.col("first").alias(f"{side}_first"))
-    later = (both.join(of("a"), "a").join(of("b"), "b").where("a_first > b_first")
-             .select(F.col("a").alias("line"), F.lit(True).alias("later")).distinct())
+    later = lines_with_similar(documents, first, text).withColumn("later", F.lit(True))
     doubtful = saved(first.join(later, "line", "left").where("n > 1 OR later").select("line", "first", "later"), "doubtful")
     return (places.join(small_side(doubtful), "line")
             .where(F.coalesce("later", F.lit(False)) | (F.struct("document", "i") != F.col("first")))

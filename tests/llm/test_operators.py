@@ -121,18 +121,21 @@ def test_similar_lines_match_all_pairs(spark):
                 lines.add("".join(changed(draw, " ".join(base), count, lambda: draw.choice("abc "))))
     lines = sorted(lines)
     few = lambda line: len(line.split()) <= 5
+    times = {line: draw.choice([1, 1, 1, 2, 3]) for line in lines}
+    rows = spark.createDataFrame([(line,) for line in lines for _ in range(times[line])], "text string").repartition(3)
+    counts = rows.selectExpr("text", "xxhash64(text) AS line").groupBy("text", "line").count().withColumnRenamed("count", "n")
+    names = {r["line"]: r["text"] for r in counts.collect()}
+    ranks = {line: (-times[line], key) for key, line in names.items()}
     expected = set()
     for i, a in enumerate(lines):
         for b in lines[:i]:
             fewest = min(len(a.split()), len(b.split()))
             if (fewest >= 5 and edits(a.split(), b.split()) <= 1 + fewest // 20
                     or few(a) and few(b) and a.strip() and b.strip() and edits(a, b) <= min(len(a), len(b)) // 10):
-                expected.add((b, a))
-    rows = spark.createDataFrame([(line,) for line in lines], "text string").repartition(3)
-    names = {r["line"]: r["text"] for r in rows.selectExpr("text", "xxhash64(text) AS line").collect()}
-    found = {tuple(sorted((names[r["a"]], names[r["b"]]))) for r in line_dedup.similar_lines(rows).collect()}
-    assert len(expected) > 200
-    assert found == expected
+                expected.add(max(a, b, key=ranks.get))
+    found = [names[r["line"]] for r in line_dedup.lines_with_similar(rows, counts).collect()]
+    assert len(expected) > 100
+    assert sorted(found) == sorted(expected)
 
 
 def test_lines_that_differ_in_one_word(spark):
