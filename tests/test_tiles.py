@@ -36,3 +36,10 @@ def test_lists_per_day_equal_the_join(spark):
 def test_few_of_many_equal_curves_leave_a_tile(spark):
     table = curves(spark, 0, copies=200)
     assert closest_pairs(table, table, 1, 1, 6).count() == 200 * 6
+
+
+def test_count_closer_compares_rounded_values(spark):
+    rows = [("A", [0.0], [0.04, 0.25, 0.0]), ("B", [0.2], []), ("C", [0.2 + 1e-9], []), ("D", [0.5], []), ("E", [0.1], [])]
+    table = spark.createDataFrame(rows, "ticker string, ratios array<double>, limits array<double>")
+    found = count_closer(table.where("ticker = 'A'"), table, 1, 1).first()
+    assert (found.closer, found.n_candidates) == ([1, 3, 0], 4)
