@@ -43,3 +43,19 @@ def test_count_closer_compares_rounded_values(spark):
     table = spark.createDataFrame(rows, "ticker string, ratios array<double>, limits array<double>")
     found = count_closer(table.where("ticker = 'A'"), table, 1, 1).first()
     assert (found.closer, found.n_candidates) == ([1, 3, 0], 4)
+
+
+def test_requests_for_one_ticker_are_spread(spark):
+    requests = spark.range(4000).select(F.col("id").alias("request_id"), F.lit("QZX").alias("q"))
+    one = spark.createDataFrame([("QZX", "AB")], "target string, reply string")
+    settings = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    before = {key: spark.conf.get(key) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        replies = Q.web_replies(requests, one, one.select(F.col("target").alias("ticker")))
+        sizes = [r["count"] for r in replies.where("reply = 'AB'").groupBy(F.spark_partition_id()).count().collect()]
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert sum(sizes) == 4000 and max(sizes) < 2000
