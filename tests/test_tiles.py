@@ -26,6 +26,13 @@ def curves(spark, count, copies=0):
     return spark.createDataFrame(rows, "ticker string, ratios array<double>, norms array<double>, mean_close double").cache()
 
 
+def test_report_of_all_pairs_is_spread_and_equals_the_join(spark):
+    table = curves(spark, 40, copies=3)
+    report = all_pairs_report(table, 4)
+    assert report.count() == 43 * 42 and report.rdd.getNumPartitions() >= 20
+    assert_rows_match(spark_rows(report), spark_rows(pair_measures(tile_pairs(table, table, 1, 1)).select(*REPORT_COLUMNS)))
+
+
 def test_lists_per_day_equal_the_join(spark):
     days = curves(spark, 30, copies=12).drop("norms").withColumn("day", F.explode(F.array(F.lit(1), F.lit(2)))).where(
         "day = 1 OR ticker < 'T010'")
