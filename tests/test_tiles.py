@@ -66,3 +66,12 @@ def test_requests_for_one_ticker_are_spread(spark):
         for key, value in before.items():
             spark.conf.set(key, value)
     assert sum(sizes) == 4000 and max(sizes) < 2000
+
+
+def test_lists_are_written_by_several_tasks(spark, tmp_path):
+    lines = [line for i in range(12) for line in price_file(f"T{i:02}", [10 + (i + 1) * k % 7 for k in range(95)])]
+    tables = write_tables(spark, lines, [f"T{i:02}" for i in range(12)],
+                          [(i, None, None, f"T{i:02}", None, None, None) for i in range(12)])
+    assert lookup.recommendation_files(spark, tables, str(tmp_path)).count() == 12 * 6
+    files = glob.glob(f"{tmp_path}/run-*/target=*/part-*")
+    assert len(files) == 12 and len({os.path.basename(f).split("-")[1] for f in files}) > 1
