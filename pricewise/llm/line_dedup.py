@@ -9,12 +9,21 @@ inserted, removed or replaced, lines of up to five words if at most a tenth of
 their characters are (lines of five words by either).  The shorter line of a pair
 sets the number of edits.
 
-Similar lines are found by a segment-partition join: a line within ``edits`` edits
-of another holds one of its ``edits + 1`` segments unchanged, shifted by no more
-than the edits allow.  Each line is indexed by its segments and probes with its
-own substrings at those places, for each length that the other line can have.
-Pairs whose words (or characters) differ too much in parity are dropped inside the
-join, the others are verified by banded bit-parallel edit distance.
+Similar lines are found by keys that they share, each the hash of a run of words or
+characters that the edits leave unchanged:
+
+* ``edits`` edits leave one of the ``edits + 1`` even segments of a line whole, shifted by
+  no more than the edits allow.  Lines of few words are indexed by their segments and
+  probe with their own substrings at those places, for each length of the other line.
+* One edit leaves one half of a line whole, at the start or end of the other line.  So
+  lines of fewer than 20 words have the hashes of their halves as keys.
+* In longer lines the segments are long.  From every run of words as long as the
+  shortest of them, a line chooses the five words with the smallest hash.  Similar
+  lines share a whole segment, so they choose the same words from it.
+
+Nearly all keys belong to one line only and are dropped first.  Pairs whose lengths or
+words (or characters) differ too much in parity are dropped inside the join, the others
+are verified by banded bit-parallel edit distance.
 
 Defined cases: a null text stays null; rows with equal id and text lose the same
 lines.
@@ -22,8 +31,9 @@ lines.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -35,10 +45,13 @@ from pricewise.llm.storage import saved, small_side
 from pricewise.llm.words import Words, mixed, range_hashes, small_batches
 
 FEW_WORDS = 5
-GROUPS = 31
+MANY_WORDS = 20
+GRAM = 5
 LONG = 5_000
 SEGMENT_BASE = 0xA0761D6478BD642F
+GRAM_BASE = 0xE7037ED1A0B428DB
 Layout = tuple[np.ndarray, np.ndarray, np.ndarray]
+Keys = tuple[np.ndarray, np.ndarray, np.ndarray]  # numbers of lines, hashes, and whether these index the line
 
 
 def allowed_edits(length: int, by_words: bool) -> int:
@@ -101,29 +114,28 @@ def _seed(length: int, edits: int) -> int:
 
 
 @lru_cache(4096)
-def segments(length: int, by_words: bool) -> Layout:
-    """Starts, ends and seeds of the even segments by which a line is indexed."""
-    edits = allowed_edits(length, by_words)
+def segments(length: int) -> Layout:
+    """Starts, ends and seeds of the even segments of characters by which a line of few words is indexed."""
+    edits = allowed_edits(length, False)
     cuts = length * np.arange(edits + 2) // (edits + 1)
     return cuts[:-1], cuts[1:], np.full(edits + 1, _seed(length, edits))
 
 
-@lru_cache(4096)
-def probes(length: int, by_words: bool) -> Layout:
+def _probes(length: int) -> Layout:
     """Starts, ends and seeds of the substrings to look up for lines that are as long or shorter.
 
     Lines longer than ``LONG`` look up every place, as nearly all are needed.
     """
     shortest = length
-    while shortest > 1 and shortest - 1 + allowed_edits(shortest - 1, by_words) >= length:
+    while shortest > 1 and shortest - 1 + allowed_edits(shortest - 1, False) >= length:
         shortest -= 1
     if length > LONG:
-        sizes = {other // (allowed_edits(other, by_words) + 1) + more for other in range(shortest, length + 1) for more in (0, 1)}
+        sizes = {other // (allowed_edits(other, False) + 1) + more for other in range(shortest, length + 1) for more in (0, 1)}
         found = [(0, size, np.arange(length - size + 1)) for size in sizes]
     else:
         changes: dict[tuple[int, int], np.ndarray] = {}
         for other in range(shortest, length + 1):
-            starts, ends, seeds = segments(other, by_words)
+            starts, ends, seeds = segments(other)
             i, shift = np.arange(len(starts)), length - other
             after, sizes = len(starts) - 1 - i, ends - starts
             low = np.maximum(starts + np.maximum(-i, shift - after), 0)
@@ -138,61 +150,106 @@ def probes(length: int, by_words: bool) -> Layout:
             np.concatenate([np.full(len(starts), seed) for seed, _, starts in found]))
 
 
-def _among_segments(starts: np.ndarray, ends: np.ndarray, seeds: np.ndarray, length: int, by_words: bool) -> np.ndarray:
-    """Which of a line's substrings are segments by which it is indexed itself."""
-    first, last, seed = segments(length, by_words)
-    return np.isin(starts * (length + 1) + ends, first * (length + 1) + last) & (seeds == seed[0])
+@lru_cache(4096)
+def probes(length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """``_probes``, and which of them are segments by which the line is indexed itself."""
+    starts, ends, seeds = _probes(length)
+    first, last, seed = segments(length)
+    return starts, ends, seeds, np.isin(starts * (length + 1) + ends, first * (length + 1) + last) & (seeds == seed[0])
 
 
-def _keys(lines: list[int], units: np.ndarray, bounds: np.ndarray, chosen: np.ndarray, by_words: bool,
-          layout: Callable[[int, bool], Layout]) -> Iterator[pa.RecordBatch]:
-    """Hashes of the substrings that ``layout`` names for the ``chosen`` lines, given the hashes of all their units."""
-    parity = np.append(np.uint64(0), np.bitwise_xor.accumulate(np.uint64(1) << units % np.uint64(GROUPS)))
+def _character_keys(letters: np.ndarray, bounds: np.ndarray) -> Iterator[Keys]:
+    """Keys of lines of few words, given the hashes of all their characters."""
     parts: list[tuple[np.ndarray, ...]] = []
-    own: list[np.ndarray] = []
     held = 0
-    for n, i in enumerate(chosen):
-        starts, ends, seeds = layout(int(bounds[i + 1] - bounds[i]), by_words)
-        parts.append((starts + bounds[i], ends + bounds[i], seeds, np.full(len(starts), i)))
-        own.append(_among_segments(starts, ends, seeds, int(bounds[i + 1] - bounds[i]), by_words))
+    for i, (start, end) in enumerate(zip(bounds[:-1].tolist(), bounds[1:].tolist())):
+        starts, ends, seeds, indexed = probes(end - start)
+        parts.append((starts + start, ends + start, seeds, indexed, np.full(len(starts), i)))
         held += len(starts)
-        if held > 500_000 or n == len(chosen) - 1:
-            starts, ends, seeds, which = map(np.concatenate, zip(*parts))
-            hashes = mixed(range_hashes(units, starts, ends, SEGMENT_BASE) + seeds.astype(np.uint64))
-            bits = (parity[bounds[which + 1]] ^ parity[bounds[which]]).astype(np.int32)
-            edits = allowed_edits(bounds[which + 1] - bounds[which], by_words)
-            indexed = np.concatenate(own)
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), pa.array(np.array(lines, np.uint64).view(np.int64)[which]),
-                 pa.array(bits), pa.array(edits.astype(np.int32)), pa.array(indexed)],
-                names=["segment", "line", "bits", "edits", "indexed"])
-            parts, own, held = [], [], 0
-
-
-def _segment_keys(layout: Callable[[int, bool], Layout]):
-    """``_keys`` of the different lines of some texts; a line that comes again much later may be given again."""
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        seen: set[int] = set()
-        for batch in small_batches(batches):
-            fresh: dict[int, str] = {}
-            for text in batch["text"]:
-                for line in (text.as_py() or "").split("\n"):
-                    key = xxhash.xxh64_intdigest(line.encode("utf-8", "replace"), 42)
-                    if key not in seen:
-                        seen.add(key)
-                        fresh[key] = line
-            if len(seen) > 1_000_000:
-                seen.clear()
-            words = Words(list(fresh.values()))
-            counts = np.diff(words.bounds)
-            yield from _keys(list(fresh), words.hashes, words.bounds, np.flatnonzero(counts >= FEW_WORDS), True, layout)
-            short = [(key, line) for (key, line), n in zip(fresh.items(), counts)
-                     if 0 < n <= FEW_WORDS and allowed_edits(len(line), False)]
-            letters = np.frombuffer("".join(line for _, line in short).encode("utf-32-le", "replace"), np.uint32)
-            bounds = np.concatenate([[0], np.cumsum([len(line) for _, line in short])]).astype(np.int64)
-            yield from _keys([key for key, _ in short], mixed(letters.astype(np.uint64) + np.uint64(1)), bounds,
-                             np.arange(len(short)), False, layout)
-    return run
+        if held > 500_000 or i == len(bounds) - 2:
+            starts, ends, seeds, indexed, which = map(np.concatenate, zip(*parts))
+            yield which, mixed(range_hashes(letters, starts, ends, SEGMENT_BASE) + seeds.astype(np.uint64)), indexed
+            parts, held = [], 0
+
+
+def _half_keys(words: Words) -> Iterator[Keys]:
+    """Keys of lines that may be one edit from a line of fewer than 20 words that is as long or one word shorter."""
+    counts = np.diff(words.bounds)
+    for shorter in (0, 1):
+        other = counts - shorter
+        which = np.flatnonzero((other >= FEW_WORDS) & (other < MANY_WORDS))
+        other, starts, ends = other[which], words.bounds[which], words.bounds[which + 1]
+        for side, (start, end) in enumerate([(starts, starts + other // 2), (ends - (other - other // 2), ends)]):
+            seeds = (2 * other + side).astype(np.uint64)
+            yield which, mixed(range_hashes(words.hashes, start, end, SEGMENT_BASE) + seeds), np.full(len(which), shorter == 0)
+
+
+def _shortest_segment(counts: np.ndarray) -> np.ndarray:
+    """The fewest words in a segment of any line that is similar to one of ``counts`` words and no longer."""
+    size = lambda count: count // (allowed_edits(count, True) + 1)
+    shortest = np.maximum(MANY_WORDS, (counts - 1) * 20 // 21)
+    more_edits = -(-shortest // 20) * 20  # segments get longer up to here, and start shorter again
+    return np.minimum(size(shortest), size(np.where(more_edits <= counts, more_edits, shortest)))
+
+
+def _gram_keys(words: Words) -> Keys:
+    """Keys of lines of 20 or more words: the grams with the smallest hash in each run as long as a segment."""
+    counts = np.diff(words.bounds)
+    starts = np.arange(max(0, len(words.hashes) - GRAM + 1))
+    grams = range_hashes(words.hashes, starts, starts + GRAM, GRAM_BASE)
+    sizes = np.where(counts >= MANY_WORDS, _shortest_segment(counts) - GRAM + 1, 0)
+    last = np.repeat(words.bounds[1:] - GRAM + 1 - sizes, counts)[:len(starts)]
+    sizes = np.where(starts <= last, np.repeat(sizes, counts)[:len(starts)], 0)
+    place = np.uint64((1 << 31) - 1)
+    least = grams & ~place | starts.astype(np.uint64)  # of equal grams the first is chosen
+    chosen = np.zeros(len(starts), bool)
+    span = 1
+    while (sizes >= span).any():
+        here = np.flatnonzero((sizes >= span) & (sizes < 2 * span))
+        chosen[(np.minimum(least[here], least[here + sizes[here] - span]) & place).astype(np.int64)] = True
+        least = np.concatenate([np.minimum(least[:-span], least[span:]), least[-span:]])
+        span *= 2
+    found = np.flatnonzero(chosen)
+    order = found[np.lexsort((grams[found], words.texts[found]))]
+    which, hashes = words.texts[order], grams[order]
+    fresh = np.append(True, (which[1:] != which[:-1]) | (hashes[1:] != hashes[:-1]))[:len(which)]
+    return which[fresh], hashes[fresh], np.full(int(fresh.sum()), True)
+
+
+def _rows(lines: list[int], units: np.ndarray, bounds: np.ndarray, by_words: bool, keys: Iterable[Keys]) -> Iterator[pa.RecordBatch]:
+    """The ``keys`` of some lines, with what tells most pairs of lines apart: their lengths, edits and the parity of their units."""
+    parity = np.append(np.uint64(0), np.bitwise_xor.accumulate(np.uint64(1) << (units >> np.uint64(58))))
+    bits = (parity[bounds[1:]] ^ parity[bounds[:-1]]).view(np.int64)
+    names, length = np.array(lines, np.uint64).view(np.int64), np.diff(bounds)
+    edits = allowed_edits(length, by_words).astype(np.int32)
+    for which, hashes, indexed in keys:
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(hashes.view(np.int64)), pa.array(names[which]), pa.array(bits[which]),
+             pa.array(length[which].astype(np.int32)), pa.array(edits[which]), pa.array(indexed)],
+            names=["segment", "line", "bits", "length", "edits", "indexed"])
+
+
+def _line_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Keys of the different lines of some texts; a line that comes again much later may be given again."""
+    seen: set[int] = set()
+    for batch in small_batches(batches):
+        fresh: dict[int, str] = {}
+        for text in batch["text"].to_pylist():
+            for line in (text or "").split("\n"):
+                key = xxhash.xxh64_intdigest(line.encode("utf-8", "replace"), 42)
+                if key not in seen:
+                    seen.add(key)
+                    fresh[key] = line
+        if len(seen) > 1_000_000:
+            seen.clear()
+        words = Words(list(fresh.values()))
+        yield from _rows(list(fresh), words.hashes, words.bounds, True, chain(_half_keys(words), [_gram_keys(words)]))
+        short = [(key, line) for (key, line), n in zip(fresh.items(), np.diff(words.bounds))
+                 if 0 < n <= FEW_WORDS and allowed_edits(len(line), False)]
+        letters = np.frombuffer("".join(line for _, line in short).encode("utf-32-le", "replace"), np.uint32)
+        letters = mixed(letters.astype(np.uint64) + np.uint64(1))
+        bounds = np.concatenate([[0], np.cumsum([len(line) for _, line in short])]).astype(np.int64)
+        yield from _rows([key for key, _ in short], letters, bounds, False, _character_keys(letters, bounds))
 
 
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -225,22 +282,24 @@ def lines_with_similar(documents: DataFrame, counts: DataFrame, text: str = "tex
     compared with the segment's other lines.
     """
     texts = documents.select(F.col(text).alias("text"))
+    keys = saved(texts.mapInArrow(_line_keys, "segment long, line long, bits long, length int, edits int, indexed boolean"), "line-keys")
+    common = saved(keys.groupBy("segment").agg(F.min("line").alias("first"), F.max("line").alias("last"))
+                   .where("first <> last").select("segment"), "common-segments")
     often = saved(counts.where("n > 1").select("line", "n"), "frequent-lines")
-    ranked = lambda rows: (rows.join(small_side(often), "line", "left")
-                           .withColumn("rank", F.struct((-F.coalesce("n", F.lit(1))).alias("n"), "line")).drop("n"))
-    keys = lambda layout: texts.mapInArrow(_segment_keys(layout), "segment long, line long, bits int, edits int, indexed boolean")
-    near = lambda a, b: F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits"))) <= 2 * F.least(f"{a}.edits", f"{b}.edits")
-    leaders = ranked(keys(segments)).groupBy("segment").agg(
-        F.min(F.struct("rank", "bits", "edits")).alias("leader"), (F.min("line") != F.max("line")).alias("shared"))
-    found = saved(ranked(keys(probes).join(leaders, "segment").where("shared OR line <> leader.rank.line"))
-                  .select("segment", F.struct("rank", "bits", "edits").alias("own"), "indexed", "leader", "shared"), "line-matches")
+    own = F.struct(F.struct((-F.coalesce("n", F.lit(1))).alias("n"), "line").alias("rank"), "bits", "length", "edits")
+    shared = saved(keys.join(small_side(common), "segment", "left_semi").join(small_side(often), "line", "left")
+                   .select("segment", "line", own.alias("own"), "indexed").distinct(), "shared-keys")
+    fewest = lambda a, b: F.least(f"{a}.edits", f"{b}.edits")
+    near = lambda a, b: ((F.abs(F.col(f"{a}.length") - F.col(f"{b}.length")) <= fewest(a, b))
+                         & (F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits"))) <= 2 * fewest(a, b)))
+    leaders = shared.where("indexed").groupBy("segment").agg(F.min("own").alias("leader"))
+    found = saved(shared.join(leaders, "segment"), "line-matches")
     with_leader = found.where((F.col("own.rank") != F.col("leader.rank")) & near("own", "leader")).select(
         F.least("own.rank", "leader.rank")["line"].alias("a"), F.greatest("own.rank", "leader.rank")["line"].alias("b"))
     settled = saved(_verified_pairs(texts, with_leader).select(F.col("b").alias("line")).distinct(), "similar-lines")
-    shared = found.where("shared").select("segment", "own", "indexed", "leader", F.col("own.rank.line").alias("line"))
-    left = shared.join(small_side(settled), "line", "left_anti").select("segment", F.col("own").alias("later"), "indexed", "leader")
+    left = found.join(small_side(settled), "line", "left_anti").select("segment", F.col("own").alias("later"), "indexed", "leader")
     joined = lambda a, b: a.select("segment", "later", "leader").join(b.select("segment", "own"), "segment")
-    others = joined(left, shared.where("indexed")).union(joined(left.where("indexed"), shared.where("NOT indexed"))).where(
+    others = joined(left, found.where("indexed")).union(joined(left.where("indexed"), found.where("NOT indexed"))).where(
         (F.col("own.rank") < F.col("later.rank")) & (F.col("own.rank") != F.col("leader.rank")) & near("own", "later"))
     more = _verified_pairs(texts, others.select(F.col("own.rank.line").alias("a"), F.col("later.rank.line").alias("b")))
     return settled.union(more.select("b")).distinct()
@@ -248,8 +307,8 @@ def lines_with_similar(documents: DataFrame, counts: DataFrame, text: str = "tex
 
 def repeated_lines(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:
     """``document`` (hash of id and text) and ``gone``, the numbers of its lines to remove."""
-    places = (documents.select(_document(documents, id, text).alias("document"), F.posexplode(F.split(text, "\n")).alias("i", "text"))
-              .where(F.trim("text") != "").select("document", "i", F.xxhash64("text").alias("line")))
+    places = saved(documents.select(_document(documents, id, text).alias("document"), F.posexplode(F.split(text, "\n")).alias("i", "text"))
+                   .where(F.trim("text") != "").select("document", "i", F.xxhash64("text").alias("line")), "line-places")
     first = saved(places.groupBy("line").agg(F.min(F.struct("document", "i")).alias("first"), F.count(F.lit(1)).alias("n")),
                   "first-lines")
     later = lines_with_similar(documents, first, text).withColumn("later", F.lit(True))

@@ -4,6 +4,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from pricewise.llm import (cutting_stock, decontamination, fertility, line_dedup, main_text, near_duplicates, packing,
@@ -138,6 +139,18 @@ def test_similar_lines_match_all_pairs(spark):
     assert sorted(found) == sorted(expected)
 
 
+def test_long_lines_need_few_keys():
+    draw = random.Random(5)
+    lines = [" ".join(f"w{draw.randrange(10**6)}" for _ in range(length)) for length in range(20, 200)]
+    keys = line_dedup._line_keys(iter([pa.RecordBatch.from_pydict({"text": ["\n".join(lines), lines[0]]})]))
+    assert sum(batch.num_rows for batch in keys) < sum(len(line.split()) for line in lines) / 4
+
+
+def test_repeated_words_make_one_key():
+    batch = pa.RecordBatch.from_pydict({"text": ["word " * 5000]})
+    assert sum(keys.num_rows for keys in line_dedup._line_keys(iter([batch]))) == 1
+
+
 def test_lines_that_differ_in_one_word(spark):
     rows = spark.createDataFrame([(i, f"Posted in {month} by the editor\nown {i}") for i, month in
                                   enumerate(["January", "May", "September"])], "doc_id long, text string")
