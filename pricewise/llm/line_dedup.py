@@ -23,7 +23,9 @@ characters that the edits leave unchanged:
 
 Nearly all keys belong to one line only and are dropped first.  Pairs whose lengths or
 words (or characters) differ too much in parity are dropped inside the join, the others
-are verified by banded bit-parallel edit distance.
+are verified by banded bit-parallel edit distance.  Lines of segments that many lines share
+are told apart by the parity of their words in more bits, so that lines copied from one
+text, each with too many edits of its own, aren't verified pair by pair.
 
 Defined cases: a null text stays null; rows with equal id and text lose the same
 lines.
@@ -48,6 +50,8 @@ FEW_WORDS = 5
 MANY_WORDS = 20
 GRAM = 5
 LONG = 5_000
+CROWD = 16
+SKETCH = 8
 SEGMENT_BASE = 0xA0761D6478BD642F
 GRAM_BASE = 0xE7037ED1A0B428DB
 Layout = tuple[np.ndarray, np.ndarray, np.ndarray]
@@ -252,6 +256,40 @@ def _line_keys(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from _rows([key for key, _ in short], letters, bounds, False, _character_keys(letters, bounds))
 
 
+def _sketch(units: np.ndarray, bounds: np.ndarray) -> np.ndarray:
+    """Per line the parity of its units in ``64 * SKETCH`` bits; the first, second and later uses of a unit count apart.
+
+    An edit takes one unit away and adds one, so it changes at most two bits.
+    """
+    which = np.repeat(np.arange(len(bounds) - 1, dtype=np.uint64), np.diff(bounds))
+    keys = mixed(units + which * np.uint64(SEGMENT_BASE))
+    order, places = np.argsort(keys), np.arange(len(units))
+    fresh = np.append(True, keys[order[1:]] != keys[order[:-1]])[:len(units)]
+    uses = np.empty(len(units), np.uint64)
+    uses[order] = places - np.maximum.accumulate(np.where(fresh, places, 0))
+    hashes = mixed(units + uses * np.uint64(GRAM_BASE))
+    bits, part = np.uint64(1) << (hashes >> np.uint64(58)), hashes % np.uint64(SKETCH)
+    found = np.empty((len(bounds) - 1, SKETCH), np.uint64)
+    for i in range(SKETCH):
+        parity = np.append(np.uint64(0), np.bitwise_xor.accumulate(np.where(part == i, bits, np.uint64(0))))
+        found[:, i] = parity[bounds[1:]] ^ parity[bounds[:-1]]
+    return found.view(np.int64)
+
+
+def _sketches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Sketches of lines' words or, in lines of few words, characters; lines that are compared by both have none."""
+    for batch in small_batches(batches):
+        lines = batch["text"].to_pylist()
+        words = Words(lines)
+        counts = np.diff(words.bounds)
+        short = [line if n < FEW_WORDS else "" for line, n in zip(lines, counts)]
+        letters = np.frombuffer("".join(short).encode("utf-32-le", "replace"), np.uint32).astype(np.uint64)
+        bounds = np.concatenate([[0], np.cumsum([len(line) for line in short])]).astype(np.int64)
+        found = np.where((counts < FEW_WORDS)[:, None], _sketch(letters, bounds), _sketch(words.hashes, words.bounds))
+        sketches = pa.array([None if n == FEW_WORDS else sketch for n, sketch in zip(counts, found)], pa.list_(pa.int64()))
+        yield pa.RecordBatch.from_arrays([batch["line"], sketches], names=["line", "sketch"])
+
+
 def _verified(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         near = [similar(a.as_py(), b.as_py()) for a, b in zip(batch["a_text"], batch["b_text"])]
@@ -262,12 +300,16 @@ def _document(documents: DataFrame, id: str, text: str) -> Column:
     return F.xxhash64(documents[id], documents[text])
 
 
+def _texts_of(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``line`` and ``text`` of the lines whose hashes are ``wanted``."""
+    return (texts.select(F.explode(F.split("text", "\n")).alias("text")).withColumn("line", F.xxhash64("text"))
+            .join(small_side(wanted), "line", "left_semi").dropDuplicates(["line"]).select("line", "text"))
+
+
 def _verified_pairs(texts: DataFrame, pairs: DataFrame) -> DataFrame:
-    """Those of the ``pairs`` ``a``, ``b`` of hashes of lines that are similar."""
-    pairs = saved(pairs.distinct(), "line-pairs")
+    """Those of the saved ``pairs`` ``a``, ``b`` of hashes of lines that are similar."""
     wanted = saved(pairs.select(F.explode(F.array("a", "b")).alias("line")).distinct(), "lines")
-    lines = saved(texts.select(F.explode(F.split("text", "\n")).alias("text")).withColumn("line", F.xxhash64("text"))
-                  .join(small_side(wanted), "line", "left_semi").dropDuplicates(["line"]), "line-texts")
+    lines = saved(_texts_of(texts, wanted), "line-texts")
     return (pairs.join(lines.select(F.col("line").alias("a"), F.col("text").alias("a_text")), "a")
             .join(lines.select(F.col("line").alias("b"), F.col("text").alias("b_text")), "b")
             .mapInArrow(_verified, "a long, b long"))
@@ -279,7 +321,8 @@ def lines_with_similar(documents: DataFrame, counts: DataFrame, text: str = "tex
     ``counts`` says how often (``n``) each ``line`` occurs.  Every line is first
     compared with the most frequent line of each segment that they share.  This
     settles nearly all lines of a large group of similar ones; only those left are
-    compared with the segment's other lines.
+    compared with the segment's other lines, by sketches first where these are
+    more than ``CROWD``.
     """
     texts = documents.select(F.col(text).alias("text"))
     keys = saved(texts.mapInArrow(_line_keys, "segment long, line long, bits long, length int, edits int, indexed boolean"), "line-keys")
@@ -292,17 +335,28 @@ def lines_with_similar(documents: DataFrame, counts: DataFrame, text: str = "tex
     fewest = lambda a, b: F.least(f"{a}.edits", f"{b}.edits")
     near = lambda a, b: ((F.abs(F.col(f"{a}.length") - F.col(f"{b}.length")) <= fewest(a, b))
                          & (F.bit_count(F.col(f"{a}.bits").bitwiseXOR(F.col(f"{b}.bits"))) <= 2 * fewest(a, b)))
-    leaders = shared.where("indexed").groupBy("segment").agg(F.min("own").alias("leader"))
+    leaders = (shared.groupBy("segment").agg(F.min(F.when(F.col("indexed"), F.col("own"))).alias("leader"), F.count(F.lit(1)).alias("size"))
+               .where("leader IS NOT NULL AND size > 1"))
     found = saved(shared.join(leaders, "segment"), "line-matches")
-    with_leader = found.where((F.col("own.rank") != F.col("leader.rank")) & near("own", "leader")).select(
-        F.least("own.rank", "leader.rank")["line"].alias("a"), F.greatest("own.rank", "leader.rank")["line"].alias("b"))
+    with_leader = saved(found.where((F.col("own.rank") != F.col("leader.rank")) & near("own", "leader")).select(
+        F.least("own.rank", "leader.rank")["line"].alias("a"), F.greatest("own.rank", "leader.rank")["line"].alias("b")).distinct(), "line-pairs")
     settled = saved(_verified_pairs(texts, with_leader).select(F.col("b").alias("line")).distinct(), "similar-lines")
-    left = found.join(small_side(settled), "line", "left_anti").select("segment", F.col("own").alias("later"), "indexed", "leader")
-    joined = lambda a, b: a.select("segment", "later", "leader").join(b.select("segment", "own"), "segment")
-    others = joined(left, found.where("indexed")).union(joined(left.where("indexed"), found.where("NOT indexed"))).where(
-        (F.col("own.rank") < F.col("later.rank")) & (F.col("own.rank") != F.col("leader.rank")) & near("own", "later"))
-    more = _verified_pairs(texts, others.select(F.col("own.rank.line").alias("a"), F.col("later.rank.line").alias("b")))
-    return settled.union(more.select("b")).distinct()
+    unsettled = found.where("size > 2 AND own.rank > leader.rank").join(small_side(settled), "line", "left_anti")
+    crowded = saved(unsettled.where(F.col("size") > CROWD).groupBy("segment").agg(F.max("own.rank").alias("last")), "crowded-segments")
+    rivals = saved(found.join(small_side(crowded), "segment").where("own.rank <= last").drop("last"), "rivals")
+    sketches = saved(_texts_of(texts, saved(rivals.select("line").distinct(), "lines"))
+                     .mapInArrow(_sketches, "line long, sketch array<long>"), "line-sketches")
+    keys = saved(found.where(F.col("size").between(3, CROWD)).withColumn("sketch", F.lit(None).cast("array<long>"))
+                 .unionByName(rivals.join(sketches, "line")), "open-keys")
+    later = (keys.where("own.rank > leader.rank").join(small_side(settled), "line", "left_anti")
+             .select("segment", F.col("own").alias("later"), "indexed", "leader", F.col("sketch").alias("later_sketch")))
+    own = keys.select("segment", "own", F.col("indexed").alias("own_indexed"), "sketch")
+    changed = sum((F.bit_count(F.col("sketch")[i].bitwiseXOR(F.col("later_sketch")[i])) for i in range(SKETCH)), F.lit(0))
+    others = later.join(own, "segment").where(
+        (F.col("indexed") | F.col("own_indexed")) & (F.col("own.rank") < F.col("later.rank")) & (F.col("own.rank") != F.col("leader.rank"))
+        & near("own", "later") & F.coalesce(changed <= 2 * fewest("own", "later"), F.lit(True)))
+    more = saved(others.select(F.col("own.rank.line").alias("a"), F.col("later.rank.line").alias("b")).distinct(), "line-pairs")
+    return settled.union(_verified_pairs(texts, more).select("b")).distinct()
 
 
 def repeated_lines(documents: DataFrame, id: str = "doc_id", text: str = "text") -> DataFrame:

@@ -139,6 +139,41 @@ def test_similar_lines_match_all_pairs(spark):
     assert sorted(found) == sorted(expected)
 
 
+def test_edits_change_few_bits_of_a_sketch():
+    draw = random.Random(3)
+    for _ in range(300):
+        line = [draw.randrange(20) for _ in range(draw.randint(5, 80))]
+        count = draw.randint(0, 6)
+        units = [line, changed(draw, line, count, lambda: draw.randrange(20))]
+        bounds = np.cumsum([0, *map(len, units)])
+        a, b = line_dedup._sketch(np.array(sum(units, []), np.uint64), bounds).view(np.uint64)
+        assert np.bitwise_count(a ^ b).sum() <= 2 * count
+
+
+def test_copies_with_many_edits_are_not_verified_pair_by_pair(spark, monkeypatch):
+    draw = random.Random(4)
+    base = [f"word{i}" for i in range(300)]
+    lines = []
+    for i in range(300):
+        line = list(base)
+        for place in draw.sample(range(300), 14):
+            line[place] = f"own{i}at{place}"
+        lines.append(" ".join(line))
+    pairs = []
+    save = line_dedup.saved
+
+    def counted(df, name):
+        table = save(df, name)
+        if name == "line-pairs":
+            pairs.append(table.count())
+        return table
+
+    monkeypatch.setattr(line_dedup, "saved", counted)
+    rows = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string")
+    assert line_dedup.without_repeated_lines(rows).where("lines_removed > 0").count() == 0
+    assert sum(pairs) < 10 * len(lines)
+
+
 def test_long_lines_need_few_keys():
     draw = random.Random(5)
     lines = [" ".join(f"w{draw.randrange(10**6)}" for _ in range(length)) for length in range(20, 200)]
